@@ -113,9 +113,13 @@ def exact_double_sum(c: str, dtype: str = "decimal(38,6)") -> Column:
     return F.coalesce(F.sum(F.col(c).cast(dtype)), F.lit(0)).cast("double")
 
 
-def exact_double_mean(c: str, dtype: str = "decimal(38,10)") -> Column:
-    """Mean of a double column through exact decimals."""
-    return F.avg(F.col(c).cast(dtype)).cast("double")
+def exact_double_mean(c: str, dtype: str = "decimal(18,10)") -> Column:
+    """Mean of a double column from an exact decimal sum, rounded once to the nearest double.
+
+    The decimal quotient keeps 20 places, so the result does not depend on
+    row order and equals the correctly rounded mean. Null when no values.
+    """
+    return F.try_divide(F.sum(F.col(c).cast(dtype)), F.count(c)).cast("double")
 
 
 def category_measures(df: DataFrame) -> DataFrame:
