@@ -640,3 +640,11 @@ UNION ALL SELECT 'price', count(*), count(*) FILTER (WHERE m_price),
   count(*) FILTER (WHERE NOT m_price AND {Q.num("replace(price, '$', '')")} IS NULL AND price <> 'Free') FROM M
 UNION ALL SELECT 'last_updated', count(*), count(*) FILTER (WHERE m_last_updated),
   count(*) FILTER (WHERE NOT m_last_updated AND {Q.last_updated('last_updated')} IS NULL) FROM M"""
+
+
+def dashboard_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Filter once under the page defaults, write every report table, return (report, n_rows)."""
+    from applens.plans.bundle import bundle_status, write_reports
+
+    out = out_dir or run_folder(spark, "dashboard")
+    return bundle_status(spark, write_reports(spark, user_filtered(spark, tables_dir), out))
