@@ -20,6 +20,7 @@ def local_session(app_name: str = "applens", cores: int = 8, shuffle_partitions:
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -38,7 +39,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from the session's `spark.checkpoint.dir`; only a local session
     that has none gets a new temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    conf_root = spark.conf.get("spark.checkpoint.dir", None)
+    context_root = spark.sparkContext.getCheckpointDir()
+    if conf_root and not context_root:
+        spark.sparkContext.setCheckpointDir(conf_root)
+    root = conf_root or context_root
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master

@@ -13,8 +13,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Keys by which tables are spread when their scan is too narrow (see `spread`).
+SPREAD_KEYS = {"app_listings": ["src_file", "src_line"], "dashboard_requests": ["request_id"]}
+
+
+def spread(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Spread a batch input that has fewer scan partitions than the cluster has cores.
+
+    A table stored as one small file (one parquet row group) scans in a
+    single task, which would then clean every row alone. Such an input is
+    hash-partitioned on its line key, which is also the partitioning the
+    collapse of landed copies needs, so that later step adds no exchange.
+    Large inputs already split into at least as many tasks as there are
+    cores and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *key) if key else df.repartition(cores)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)), SPREAD_KEYS.get(name))
 
 
 def scan_or_empty(spark: SparkSession, path: str) -> DataFrame:
