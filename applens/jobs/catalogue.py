@@ -254,7 +254,7 @@ def filter_no_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_no_digits(d, "app"))
 
 
-FILTER_NO_DIGITS_SQL = _keys_sql("app IS NULL OR NOT regexp_matches(app, '\\pN')".replace("\\pN", "\\p{Nd}"))
+FILTER_NO_DIGITS_SQL = _keys_sql("app IS NULL OR NOT regexp_matches(app, '\\p{Nd}')")
 
 
 def filter_not_contains_s(spark: SparkSession, tables_dir: str) -> DataFrame:
