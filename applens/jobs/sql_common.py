@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference statements of the jobs.
+"""DuckDB SQL fragments shared by the SQL restatements of the jobs.
 
 They restate the cleaning rules in SQL so that tests can check the Spark
 plans against an independent engine. Nothing here runs on Spark.

@@ -1,4 +1,4 @@
-"""Each catalogue job equals its DuckDB reference statement, on two data sets."""
+"""Each catalogue job equals its SQL restatement run by DuckDB, on two data sets."""
 
 import pytest
 
@@ -14,7 +14,7 @@ JOBS = sorted(
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_reference(spark, job, folder):
+def test_job_matches_sql(spark, job, folder):
     tables_dir = tables(folder)
     con = duck(tables_dir)
     df = getattr(catalogue, job)(spark, tables_dir)
