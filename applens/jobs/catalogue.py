@@ -648,3 +648,13 @@ def dashboard_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     out = out_dir or run_folder(spark, "dashboard")
     return bundle_status(spark, write_reports(spark, user_filtered(spark, tables_dir), out))
+
+
+def category_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How ratings spread within each category: the distribution behind the mean-rating tile."""
+    return AG.rating_histogram(listings(spark, tables_dir), 0.5)
+
+
+CATEGORY_RATING_HISTOGRAM_SQL = f"""WITH {LISTINGS_CTE}
+SELECT category, CAST(floor(rating / 0.5) * 0.5 AS DOUBLE) AS rating_bucket, count(*) AS n_listings
+FROM L WHERE category IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2"""

@@ -154,3 +154,13 @@ def round_rating(df: DataFrame) -> DataFrame:
         .agg(F.sum(FMT.exact_rating(F.col("rating"))).alias("s"), F.count("rating").alias("n"))
     )
     return sums.select("category", FMT.mean_half_even(F.col("s"), F.col("n")).alias("avg_rating"))
+
+
+def rating_histogram(df: DataFrame, step: float = 0.5) -> DataFrame:
+    """Listings per non-null category and rating bucket [b, b + step); unrated listings are left out."""
+    bucket = (F.floor(F.col("rating") / step) * step).cast("double")
+    return (
+        df.where(F.col("category").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("category", bucket.alias("rating_bucket"))
+        .agg(F.count(F.lit(1)).alias("n_listings"))
+    )
