@@ -28,6 +28,11 @@ from applens.jobs.sql_common import FILTERED_CTE, LISTINGS_CTE, half_even_mean,
 from applens.jobs import sql_common as Q
 
 
+# Cleaned columns some jobs need, besides the line key.
+KPI_COLUMNS = ("rating", "installs", "reviews")
+SERIES_COLUMNS = ("category", "last_updated", "installs")
+
+
 def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "app_listings")
 
@@ -37,16 +42,22 @@ def cleaned_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.clean_listings(raw_listings(spark, tables_dir))
 
 
-def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """L: one cleaned row per file line."""
-    return CL.listings_table(raw_listings(spark, tables_dir))
+def listings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """L: one cleaned row per file line, with the line key and `columns` (all when none are named)."""
+    return CL.listings_table(raw_listings(spark, tables_dir), columns)
 
 
 def user_filtered(
-    spark: SparkSession, tables_dir: str, min_rating: float = PAGE_MIN_RATING, min_installs: int = PAGE_MIN_INSTALLS
+    spark: SparkSession, tables_dir: str, *columns: str,
+    min_rating: float = PAGE_MIN_RATING, min_installs: int = PAGE_MIN_INSTALLS,
 ) -> DataFrame:
-    """U: the user filter applied before copies are collapsed, so only passing rows are shuffled."""
-    return CL.collapse_copies(FL.filter_minimums(cleaned_rows(spark, tables_dir), min_rating, min_installs))
+    """U: the user filter applied before copies are collapsed, so only passing rows are shuffled.
+
+    `columns` names the cleaned columns the caller needs (all when none are
+    named); only they and the line key take part in the shuffle.
+    """
+    passing = FL.filter_minimums(cleaned_rows(spark, tables_dir), min_rating, min_installs)
+    return CL.collapse_copies(passing, columns)
 
 
 def _passing_keys(spark: SparkSession, tables_dir: str, keep) -> DataFrame:
@@ -284,7 +295,7 @@ FILTER_TARGET_CATEGORIES_SQL = _keys_sql(
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AG.kpi_summary(user_filtered(spark, tables_dir))
+    return AG.kpi_summary(user_filtered(spark, tables_dir, *KPI_COLUMNS))
 
 
 KPI_SUMMARY_SQL = f"""WITH {FILTERED_CTE}
@@ -295,7 +306,7 @@ FROM U"""
 
 
 def kpi_by_category_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AG.kpi_by(user_filtered(spark, tables_dir), "category", "country")
+    return AG.kpi_by(user_filtered(spark, tables_dir, "category", "country", *KPI_COLUMNS), "category", "country")
 
 
 KPI_BY_CATEGORY_COUNTRY_SQL = f"""WITH {FILTERED_CTE}
@@ -305,7 +316,7 @@ FROM U WHERE category IS NOT NULL AND country IS NOT NULL GROUP BY category, cou
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    top = AG.top_groups(user_filtered(spark, tables_dir), "category", "installs", 10)
+    top = AG.top_groups(user_filtered(spark, tables_dir, "category", "installs"), "category", "installs", 10)
     return top.select("category", F.col("total").alias("total_installs"), "rank")
 
 
@@ -316,7 +327,7 @@ FROM T ORDER BY total_installs DESC, category LIMIT 10"""
 
 
 def keep_top_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AG.keep_top_groups(user_filtered(spark, tables_dir), "category", "installs", 3).select("src_file", "src_line")
+    return AG.keep_top_groups(user_filtered(spark, tables_dir, "category", "installs"), "category", "installs", 3).select("src_file", "src_line")
 
 
 KEEP_TOP_GROUPS_SQL = f"""WITH {FILTERED_CTE}, T AS (
@@ -326,7 +337,7 @@ SELECT src_file, src_line FROM U WHERE category IN (SELECT category FROM T)"""
 
 
 def installs_by_country_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.installs_by_country_all(user_filtered(spark, tables_dir))
+    return RP.installs_by_country_all(user_filtered(spark, tables_dir, "country", "installs"))
 
 
 INSTALLS_BY_COUNTRY_ALL_SQL = f"""WITH {FILTERED_CTE}
@@ -334,7 +345,7 @@ SELECT country, CAST(sum(installs) AS BIGINT) AS total_installs FROM U WHERE cou
 
 
 def category_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AG.category_measures(user_filtered(spark, tables_dir))
+    return AG.category_measures(user_filtered(spark, tables_dir, "category", "installs", "rating", "reviews", "revenue"))
 
 
 CATEGORY_MEASURES_SQL = f"""WITH {FILTERED_CTE}
@@ -345,7 +356,7 @@ FROM U WHERE category IS NOT NULL GROUP BY category"""
 
 
 def type_install_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AG.share_of_total(user_filtered(spark, tables_dir), "type", "installs")
+    return AG.share_of_total(user_filtered(spark, tables_dir, "type", "installs"), "type", "installs")
 
 
 TYPE_INSTALL_SHARE_SQL = f"""WITH {FILTERED_CTE}, T AS (
@@ -356,7 +367,7 @@ FROM T"""
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.preview_rows(user_filtered(spark, tables_dir), 20)
+    return RP.preview_rows(user_filtered(spark, tables_dir, "loaded_at", *RP.PREVIEW_COLUMNS), 20)
 
 
 PREVIEW_ROWS_SQL = f"""WITH {FILTERED_CTE}
@@ -392,7 +403,7 @@ def dashboard_page_init(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.monthly_totals(listings(spark, tables_dir))
+    return TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS))
 
 
 _SERIES_CTE = f"""{LISTINGS_CTE}, S AS (
@@ -410,28 +421,28 @@ MONTHLY_TOTALS_SQL = f"WITH {_SERIES_CTE} SELECT category, month, installs FROM
 
 
 def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.running_total(TR.monthly_totals(listings(spark, tables_dir)))
+    return TR.running_total(TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS)))
 
 
 RUNNING_TOTAL_SQL = f"WITH {_SERIES_CTE} SELECT category, month, installs, cumulative_installs FROM GR"
 
 
 def period_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.period_growth(TR.monthly_totals(listings(spark, tables_dir)))
+    return TR.period_growth(TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS)))
 
 
 PERIOD_GROWTH_SQL = f"WITH {_SERIES_CTE} SELECT category, month, installs, growth FROM GR"
 
 
 def high_growth_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.high_growth_points(TR.monthly_totals(listings(spark, tables_dir)), 0.25)
+    return TR.high_growth_points(TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS)), 0.25)
 
 
 HIGH_GROWTH_POINTS_SQL = f"WITH {_SERIES_CTE} SELECT category, month, cumulative_installs FROM GR WHERE growth > 0.25"
 
 
 def high_growth_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.high_growth_intervals(TR.monthly_totals(listings(spark, tables_dir)), 0.20, 30)
+    return TR.high_growth_intervals(TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS)), 0.20, 30)
 
 
 HIGH_GROWTH_INTERVALS_SQL = f"""WITH {_SERIES_CTE}
@@ -468,7 +479,7 @@ FROM (SELECT DISTINCT last_updated FROM L WHERE last_updated IS NOT NULL)"""
 
 
 def format_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AG.format_counts(listings(spark, tables_dir))
+    return AG.format_counts(listings(spark, tables_dir, "category", "installs", "reviews"))
 
 
 FORMAT_COUNTS_SQL = f"""WITH {LISTINGS_CTE}
@@ -478,7 +489,7 @@ FROM L WHERE category IS NOT NULL GROUP BY category"""
 
 
 def round_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AG.round_rating(listings(spark, tables_dir))
+    return AG.round_rating(listings(spark, tables_dir, "category", "rating"))
 
 
 ROUND_RATING_SQL = f"""WITH {LISTINGS_CTE}
@@ -490,7 +501,7 @@ FROM L WHERE category IS NOT NULL AND rating IS NOT NULL GROUP BY category"""
 
 
 def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.category_performance(user_filtered(spark, tables_dir), 10)
+    return RP.category_performance(user_filtered(spark, tables_dir, *RP.CATEGORY_PERFORMANCE_COLUMNS), 10)
 
 
 _C1_CTE = f"""{FILTERED_CTE}, K AS (
@@ -513,7 +524,7 @@ SELECT category, avg_rating, CAST(row_number() OVER (ORDER BY avg_rating, catego
 
 
 def free_vs_paid_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.free_vs_paid_share(user_filtered(spark, tables_dir))
+    return RP.free_vs_paid_share(user_filtered(spark, tables_dir, *RP.FREE_VS_PAID_COLUMNS))
 
 
 _C2_WHERE = (
@@ -530,7 +541,7 @@ FROM T"""
 
 
 def free_vs_paid_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.free_vs_paid_top_categories(user_filtered(spark, tables_dir), 3, 30)
+    return RP.free_vs_paid_top_categories(user_filtered(spark, tables_dir, "app", "category", *RP.FREE_VS_PAID_COLUMNS), 3, 30)
 
 
 FREE_VS_PAID_TOP_CATEGORIES_SQL = f"""WITH {FILTERED_CTE}, K AS (SELECT * FROM U WHERE {_C2_WHERE} AND length(app) <= 30),
@@ -540,7 +551,7 @@ FROM K WHERE category IN (SELECT category FROM T) AND type IS NOT NULL GROUP BY
 
 
 def installs_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.installs_by_country(user_filtered(spark, tables_dir), 5)
+    return RP.installs_by_country(user_filtered(spark, tables_dir, "category", "country", "installs"), 5)
 
 
 INSTALLS_BY_COUNTRY_SQL = f"""WITH {FILTERED_CTE}, K AS (
@@ -564,7 +575,7 @@ GR AS (
 
 
 def cumulative_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.cumulative_installs(user_filtered(spark, tables_dir), 0.25)
+    return RP.cumulative_installs(user_filtered(spark, tables_dir, *RP.CUMULATIVE_COLUMNS), 0.25)
 
 
 CUMULATIVE_INSTALLS_SQL = f"""WITH {FILTERED_CTE}, {_series_sql(
@@ -575,7 +586,7 @@ SELECT category, month, installs, cumulative_installs, growth, growth > 0.25 AS
 
 
 def size_vs_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.size_vs_rating(user_filtered(spark, tables_dir))
+    return RP.size_vs_rating(user_filtered(spark, tables_dir, *RP.SIZE_VS_RATING_COLUMNS))
 
 
 SIZE_VS_RATING_SQL = f"""WITH {FILTERED_CTE}
@@ -587,7 +598,7 @@ FROM U WHERE rating > 3.5 AND reviews > 500 AND sentiment_subjectivity > 0.5 AND
 
 
 def growth_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.growth_trends(user_filtered(spark, tables_dir), 0.20, 30)
+    return RP.growth_trends(user_filtered(spark, tables_dir, *RP.GROWTH_TRENDS_COLUMNS), 0.20, 30)
 
 
 GROWTH_TRENDS_SQL = f"""WITH {FILTERED_CTE}, {_series_sql(
@@ -606,11 +617,11 @@ def approx_distinct_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_install_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SK.approx_quantiles_per_group(listings(spark, tables_dir), "category", "installs")
+    return SK.approx_quantiles_per_group(listings(spark, tables_dir, "category", "installs"), "category", "installs")
 
 
 def approx_top_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SK.approx_top_values(listings(spark, tables_dir), "app", 20)
+    return SK.approx_top_values(listings(spark, tables_dir, "app"), "app", 20)
 
 
 DASHBOARD_PAGE_INIT_SQL = f"""WITH {LISTINGS_CTE}
@@ -652,7 +663,7 @@ def dashboard_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def category_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How ratings spread within each category: the distribution behind the mean-rating tile."""
-    return AG.rating_histogram(listings(spark, tables_dir), 0.5)
+    return AG.rating_histogram(listings(spark, tables_dir, "category", "rating"), 0.5)
 
 
 CATEGORY_RATING_HISTOGRAM_SQL = f"""WITH {LISTINGS_CTE}

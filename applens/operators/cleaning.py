@@ -1,10 +1,13 @@
 """Turn text listings into the typed, cleaned listings table.
 
 `clean_listings` is one narrow projection (no shuffle). `collapse_copies`
-removes landed copies of a file line with one shuffle on the line key.
-Copies are whole-row equal, so cleaning commutes with collapsing, and
-queries filter and prune first so that only the rows and columns they
-need are shuffled.
+removes landed copies of a file line. Copies are whole-row equal, so
+cleaning commutes with collapsing and a plain `distinct` over the line key
+plus any other columns collapses them. `distinct` runs as a hash
+aggregate with map-side dedup, whereas `dropDuplicates(key)` keeps the
+other columns with `first()`, which over strings forces a sort-based
+aggregate. Queries therefore filter, then project the line key and the
+columns they need, then collapse: only those rows and columns shuffle.
 """
 
 from __future__ import annotations
@@ -17,16 +20,29 @@ from applens.functions import synthetic as S
 from applens.schema import LISTING_KEY
 
 
-def cleaned_fields(raw: DataFrame, file_col: Column, line_col: Column) -> list[Column]:
-    """Cleaned listing columns of text listings keyed by (file_col, line_col).
+# Cleaning expressions by input shape. Columns are unresolved, name-based and
+# immutable, so one list serves every DataFrame of that shape; building it
+# costs about a thousand JVM calls, which would otherwise be paid per query.
+_FIELDS_BY_SHAPE: dict[tuple[bool, bool, str, str], list[Column]] = {}
+
+
+def cleaned_fields(raw: DataFrame, file_col: str = "src_file", line_col: str = "src_line") -> list[Column]:
+    """Cleaned listing columns of text listings keyed by the columns named file_col and line_col.
 
     A null raw sentiment_subjectivity or country means the file had no such
     column, so a seeded value is synthesized; a missing token in a file that
     has the column stays null.
     """
-    c = raw.columns
-    subj = F.col("sentiment_subjectivity") if "sentiment_subjectivity" in c else F.lit(None).cast("string")
-    country = F.col("country") if "country" in c else F.lit(None).cast("string")
+    shape = ("sentiment_subjectivity" in raw.columns, "country" in raw.columns, file_col, line_col)
+    if shape not in _FIELDS_BY_SHAPE:
+        _FIELDS_BY_SHAPE[shape] = _build_fields(*shape)
+    return list(_FIELDS_BY_SHAPE[shape])
+
+
+def _build_fields(has_subj: bool, has_country: bool, file_name: str, line_name: str) -> list[Column]:
+    file_col, line_col = F.col(file_name), F.col(line_name)
+    subj = F.col("sentiment_subjectivity") if has_subj else F.lit(None).cast("string")
+    country = F.col("country") if has_country else F.lit(None).cast("string")
     installs = P.parse_installs("installs")
     price = P.parse_price("price")
     return [
@@ -55,19 +71,24 @@ def cleaned_fields(raw: DataFrame, file_col: Column, line_col: Column) -> list[C
 
 def clean_listings(raw: DataFrame) -> DataFrame:
     """Clean landed text listings row by row; keeps every row, copies included."""
-    return raw.select(
-        "src_file", "src_line", "loaded_at", *cleaned_fields(raw, F.col("src_file"), F.col("src_line"))
-    )
+    return raw.select("src_file", "src_line", "loaded_at", *cleaned_fields(raw, "src_file", "src_line"))
+
 
+def collapse_copies(df: DataFrame, columns: list[str] | tuple[str, ...] = (), key: list[str] | None = None) -> DataFrame:
+    """One row per file line, keeping the line key and `columns` (all columns when empty).
 
-def collapse_copies(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per file line: landed copies of a line are whole-row equal, keep one."""
-    return df.dropDuplicates(key or LISTING_KEY)
+    Landed copies of a line are whole-row equal, so the distinct rows of
+    (key, columns) are exactly one per line.
+    """
+    if not columns:
+        return df.distinct()
+    keep = list(key or LISTING_KEY) + [c for c in columns if c not in (key or LISTING_KEY)]
+    return df.select(*keep).distinct()
 
 
-def listings_table(raw: DataFrame) -> DataFrame:
+def listings_table(raw: DataFrame, columns: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """The cleaned listings table: one row per distinct (src_file, src_line)."""
-    return collapse_copies(clean_listings(raw))
+    return collapse_copies(clean_listings(raw), columns)
 
 
 def distinct_keys(df: DataFrame, key: list[str] | None = None) -> DataFrame:

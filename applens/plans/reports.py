@@ -19,6 +19,14 @@ from applens.operators import filters as FL
 from applens.operators import trends as TR
 
 
+# Cleaned columns each chart reads from U.
+CATEGORY_PERFORMANCE_COLUMNS = ("category", "rating", "size_mb", "last_updated", "installs", "reviews")
+FREE_VS_PAID_COLUMNS = ("type", "installs", "revenue", "android_ver", "size_mb", "content_rating")
+CUMULATIVE_COLUMNS = ("app", "category", "rating", "reviews", "size_mb", "last_updated", "installs")
+SIZE_VS_RATING_COLUMNS = ("app", "category", "rating", "reviews", "sentiment_subjectivity", "installs", "size_mb")
+GROWTH_TRENDS_COLUMNS = ("app", "category", "reviews", "last_updated", "installs")
+
+
 def category_performance(u: DataFrame, k: int = 10) -> DataFrame:
     """Chart 1: top k categories by installs among rating >= 4.0, size >= 10 MB, updated in January.
 

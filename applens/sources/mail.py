@@ -115,6 +115,7 @@ def attachment_listings(records: DataFrame) -> DataFrame:
     Mailed exports carry no optional columns, so subjectivity and country
     are always synthesized from (filename, record_no + 1).
     """
-    good = records.where(F.col("status") == "ok").select("filename", "record_no", *LISTING_TEXT_FIELDS)
-    line = F.col("record_no") + 1
-    return good.select("record_no", *cleaned_fields(good, F.col("filename"), line))
+    good = records.where(F.col("status") == "ok").select(
+        "filename", "record_no", (F.col("record_no") + 1).alias("src_line"), *LISTING_TEXT_FIELDS
+    )
+    return good.select("record_no", *cleaned_fields(good, "filename", "src_line"))
