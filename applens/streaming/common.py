@@ -15,6 +15,14 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def run(writer: DataStreamWriter, every_seconds: int | None = None) -> StreamingQuery:
+    """Run to the end of the available input (every_seconds None), or keep running with a
+    micro-batch every `every_seconds` seconds and return the running query."""
+    if every_seconds is None:
+        return run_available(writer)
+    return writer.trigger(processingTime=f"{int(every_seconds)} seconds").start()
+
+
 def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink that replaces the table at `path` with each batch (for complete-mode results)."""
 

@@ -18,7 +18,7 @@ from applens.operators import cleaning as CL
 from applens.operators import filters as FL
 from applens.operators import trends as TR
 from applens.schema import LISTING_KEY, PAGE_MIN_INSTALLS, PAGE_MIN_RATING, RAW_LISTINGS_SCHEMA
-from applens.streaming.common import overwrite_sink, run_available
+from applens.streaming.common import overwrite_sink, run
 
 DEFAULT_DELAY = "1 day"
 
@@ -35,27 +35,33 @@ def once_per_line(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(LISTING_KEY)
 
 
-def incremental_clean(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY) -> StreamingQuery:
+def incremental_clean(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, every_seconds: int | None = None
+) -> StreamingQuery:
     """Append each new file line, cleaned, to the table at out_dir (exactly once via the file sink log)."""
     cleaned = CL.clean_listings(once_per_line(stream, delay))
     writer = cleaned.writeStream.format("parquet").option("path", out_dir).option(
         "checkpointLocation", checkpoint_dir
     ).outputMode("append")
-    return run_available(writer)
+    return run(writer, every_seconds)
 
 
-def _complete_to_table(result: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def _complete_to_table(
+    result: DataFrame, out_dir: str, checkpoint_dir: str, every_seconds: int | None = None
+) -> StreamingQuery:
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
         overwrite_sink(out_dir)
     )
-    return run_available(writer)
+    return run(writer, every_seconds)
 
 
-def kpi_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY) -> StreamingQuery:
+def kpi_stream(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, every_seconds: int | None = None
+) -> StreamingQuery:
     """Keep the four KPI tiles (page-default filter) current; state is one row of partial sums."""
     passing = FL.filter_minimums(CL.clean_listings(once_per_line(stream, delay)), PAGE_MIN_RATING, PAGE_MIN_INSTALLS)
     sums = passing.agg(*AG.kpi_columns())
-    return _complete_to_table(sums, out_dir, checkpoint_dir)
+    return _complete_to_table(sums, out_dir, checkpoint_dir, every_seconds)
 
 
 def kpi_table(sums: DataFrame) -> DataFrame:
@@ -63,16 +69,20 @@ def kpi_table(sums: DataFrame) -> DataFrame:
     return AG.kpi_tiles(sums)
 
 
-def category_installs_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY) -> StreamingQuery:
+def category_installs_stream(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, every_seconds: int | None = None
+) -> StreamingQuery:
     """Installs and file lines per non-null category, kept current."""
     cleaned = CL.clean_listings(once_per_line(stream, delay)).where(F.col("category").isNotNull())
     result = cleaned.groupBy("category").agg(
         F.sum("installs").cast("long").alias("total_installs"), F.count(F.lit(1)).cast("long").alias("n_apps")
     )
-    return _complete_to_table(result, out_dir, checkpoint_dir)
+    return _complete_to_table(result, out_dir, checkpoint_dir, every_seconds)
 
 
-def monthly_totals_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY) -> StreamingQuery:
+def monthly_totals_stream(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, every_seconds: int | None = None
+) -> StreamingQuery:
     """Installs per category and update month, kept current."""
     result = TR.monthly_totals(CL.clean_listings(once_per_line(stream, delay)))
-    return _complete_to_table(result, out_dir, checkpoint_dir)
+    return _complete_to_table(result, out_dir, checkpoint_dir, every_seconds)

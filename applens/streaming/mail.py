@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from applens.sources import mail as ML
-from applens.streaming.common import overwrite_sink, run_available
+from applens.streaming.common import overwrite_sink, run
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -33,10 +33,12 @@ def message_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def attachment_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def attachment_stream(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, every_seconds: int | None = None
+) -> StreamingQuery:
     """Keep, per file name, the CSV attachment of the latest unread message."""
     latest = ML.latest_attachments(ML.csv_attachments(ML.unread(stream)))
     writer = latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
         overwrite_sink(out_dir)
     )
-    return run_available(writer)
+    return run(writer, every_seconds)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from applens.functions import formatting as FMT
-from applens.streaming.common import overwrite_sink, run_available
+from applens.streaming.common import overwrite_sink, run
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -31,7 +31,8 @@ def request_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def requests_by_hour_stream(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "1 day", zone: str = FMT.INDIA_ZONE
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "1 day", zone: str = FMT.INDIA_ZONE,
+    every_seconds: int | None = None,
 ) -> StreamingQuery:
     """Distinct requests per front end and local hour; a request logged twice counts once."""
     once = stream.withWatermark("requested_at", delay).dropDuplicatesWithinWatermark(["request_id"])
@@ -40,4 +41,4 @@ def requests_by_hour_stream(
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
         overwrite_sink(out_dir)
     )
-    return run_available(writer)
+    return run(writer, every_seconds)

@@ -21,7 +21,7 @@ from applens.operators.cleaning import collapse_copies
 from applens.plans.bundle import write_reports
 from applens.schema import PAGE_MIN_INSTALLS, PAGE_MIN_RATING
 from applens.sources import snapshots as SN
-from applens.streaming.common import run_available
+from applens.streaming.common import run
 
 DROP_SCHEMA = T.StructType(
     [
@@ -100,8 +100,9 @@ def publish_newest(out_dir: str):
     return publish
 
 
-def refresh_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def refresh_stream(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, every_seconds: int | None = None
+) -> StreamingQuery:
+    """Publish newer snapshots as they land (every_seconds=300 keeps the dashboard within five minutes)."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish_newest(out_dir))
-    return run_available(writer)
-
-
+    return run(writer, every_seconds)

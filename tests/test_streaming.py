@@ -67,3 +67,17 @@ def test_snapshot_refresh_ignores_late_older_files(spark, scratch):
     assert [(r.path, r.app) for r in published] == [("s3.csv", "Three")]
     current = SS.published(spark, out)
     assert os.path.exists(f"{current[2]}/reports/kpi_summary".replace("file:", ""))
+
+
+def test_continuous_trigger_picks_up_new_files(spark, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    land(spark, f"{landing}/b0", [listing("f1", 2, T0)])
+    query = SL.category_installs_stream(SL.listing_stream(spark, f"{landing}/*"), out, ck, every_seconds=1)
+    try:
+        query.processAllAvailable()
+        land(spark, f"{landing}/b1", [listing("f2", 2, T0 + dt.timedelta(hours=1)), listing("f1", 2, T0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = [(r.category, r.total_installs, r.n_apps) for r in spark.read.parquet(out).collect()]
+    assert rows == [("GAME", 20000, 2)]
