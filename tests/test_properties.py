@@ -41,3 +41,13 @@ def test_partitioning_changes_nothing(spark, report):
         return rows_of_spark(report(u))
 
     assert run(1) == run(13) == run(64)
+
+
+def test_quality_counts_written_with_the_table_equal_the_report(spark, scratch):
+    from applens.operators import quality as QA
+
+    d = tables("odd")
+    catalogue.clean_listings_table(spark, d, scratch)
+    written = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/quality").collect())
+    computed = sorted(tuple(r) for r in QA.listing_quality_report(catalogue.raw_listings(spark, d)).collect())
+    assert written == computed
