@@ -51,3 +51,20 @@ def test_quality_counts_written_with_the_table_equal_the_report(spark, scratch):
     written = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/quality").collect())
     computed = sorted(tuple(r) for r in QA.listing_quality_report(catalogue.raw_listings(spark, d)).collect())
     assert written == computed
+
+
+def test_a_line_copied_into_a_third_of_all_rows(spark):
+    from applens.schema import RAW_LISTINGS_SCHEMA
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+
+    def row(line, installs):
+        return ("f.csv", line, t, "App", "GAME", "4.5", "10", "1M", installs, "Free", "0", "Everyone", "Game",
+                "May 1, 2023", "1", "4.1 and up", None, None)
+
+    rows = [row(1, "1,000,000+")] * 1000 + [row(i, "10,000+") for i in range(2, 2002)]
+    raw = spark.createDataFrame(rows, RAW_LISTINGS_SCHEMA).repartition(16)
+    u = CL.collapse_copies(FL.filter_minimums(CL.clean_listings(raw), 3.5, 10000), catalogue.KPI_COLUMNS)
+    got = AG.kpi_summary(u).first()
+    assert (got.total_apps, got.total_installs, got.avg_rating, got.total_reviews) == (2001, 1_000_000 + 2000 * 10_000, 4.5, 20010)
