@@ -40,18 +40,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     that has none gets a new temporary folder of its own.
     """
     conf_root = spark.conf.get("spark.checkpoint.dir", None)
-    context_root = spark.sparkContext.getCheckpointDir()
-    if conf_root and not context_root:
-        spark.sparkContext.setCheckpointDir(conf_root)
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext; the conf decides
+        context = None
+    context_root = context.getCheckpointDir() if context is not None else None
+    if conf_root and context is not None and not context_root:
+        context.setCheckpointDir(conf_root)
     root = conf_root or context_root
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running applens jobs on a cluster")
     root = tempfile.mkdtemp(prefix="applens-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 

@@ -27,8 +27,14 @@ def spread(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     Large inputs already split into at least as many tasks as there are
     cores and are returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
+        return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD API (Spark Connect) keep the scan as it is
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, *key) if key else df.repartition(cores)
 
