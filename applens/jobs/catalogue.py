@@ -637,7 +637,7 @@ SELECT COALESCE(list_sort(list(DISTINCT category) FILTER (WHERE category IS NOT
 EXACT_DISTINCT_APPS_SQL = f"""WITH {LISTINGS_CTE}
 SELECT category, CAST(count(DISTINCT app) AS DOUBLE) AS approx_apps FROM L WHERE category IS NOT NULL GROUP BY category"""
 
-EXACT_TOP_APPS_SQL = f"""WITH {LISTINGS_CTE}
+APPROX_TOP_APPS_SQL = f"""WITH {LISTINGS_CTE}
 SELECT app, count(*) AS approx_rows FROM L WHERE app IS NOT NULL GROUP BY app ORDER BY approx_rows DESC, app LIMIT 20"""
 
 LISTING_QUALITY_REPORT_SQL = f"""WITH D AS (SELECT DISTINCT src_file, src_line, rating, reviews, size, installs, price, last_updated FROM app_listings),
@@ -675,3 +675,20 @@ def category_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame
 CATEGORY_RATING_HISTOGRAM_SQL = f"""WITH {LISTINGS_CTE}
 SELECT category, CAST(floor(rating / 0.5) * 0.5 AS DOUBLE) AS rating_bucket, count(*) AS n_listings
 FROM L WHERE category IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2"""
+
+
+# The bundle's row counts: each report's restatement, counted.
+DASHBOARD_BUNDLE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql})"
+    for name, sql in [
+        ("kpi_summary", KPI_SUMMARY_SQL),
+        ("category_performance", CATEGORY_PERFORMANCE_SQL),
+        ("free_vs_paid_share", FREE_VS_PAID_SHARE_SQL),
+        ("free_vs_paid_top_categories", FREE_VS_PAID_TOP_CATEGORIES_SQL),
+        ("installs_by_country", INSTALLS_BY_COUNTRY_SQL),
+        ("cumulative_installs", CUMULATIVE_INSTALLS_SQL),
+        ("size_vs_rating", SIZE_VS_RATING_SQL),
+        ("growth_trends", GROWTH_TRENDS_SQL),
+        ("preview_rows", PREVIEW_ROWS_SQL),
+    ]
+)
