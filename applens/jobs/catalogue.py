@@ -86,6 +86,7 @@ CLEAN_LISTINGS_TABLE_SQL = f"WITH {LISTINGS_CTE} SELECT * FROM L"
 
 
 def scan_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned listings, or an empty table of the same shape when the landed table is missing."""
     return _scan_or_empty(spark, table_path(tables_dir, "app_listings"))
 
 
@@ -97,6 +98,7 @@ def _distinct_raw(spark: SparkSession, tables_dir: str, column: str) -> DataFram
 
 
 def clean_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each distinct install text is read: the bucket as a whole number, 0 when unreadable."""
     return _distinct_raw(spark, tables_dir, "installs").select("raw", P.parse_installs("raw").alias("installs"))
 
 
@@ -104,6 +106,7 @@ CLEAN_INSTALLS_SQL = f"SELECT raw, {Q.installs('raw')} AS installs FROM (SELECT
 
 
 def clean_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each distinct size text is read in megabytes (M, k or bare numbers), null otherwise."""
     return _distinct_raw(spark, tables_dir, "size").select("raw", P.parse_size_mb("raw").alias("size_mb"))
 
 
@@ -111,6 +114,7 @@ CLEAN_SIZE_SQL = f"SELECT raw, {Q.size_mb('raw')} AS size_mb FROM (SELECT DISTIN
 
 
 def clean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each distinct rating text is read as a number, with no range check."""
     return _distinct_raw(spark, tables_dir, "rating").select("raw", P.parse_rating("raw").alias("rating"))
 
 
@@ -118,6 +122,7 @@ CLEAN_RATING_SQL = f"SELECT raw, {Q.rating('raw')} AS rating FROM (SELECT DISTIN
 
 
 def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each distinct review-count text is read as a whole number, 0 when unreadable."""
     return _distinct_raw(spark, tables_dir, "reviews").select("raw", P.parse_reviews("raw").alias("reviews"))
 
 
@@ -125,6 +130,7 @@ CLEAN_REVIEWS_SQL = f"SELECT raw, {Q.reviews('raw')} AS reviews FROM (SELECT DIS
 
 
 def clean_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each distinct price text is read in dollars, 0.0 for free or unreadable prices."""
     return _distinct_raw(spark, tables_dir, "price").select("raw", P.parse_price("raw").alias("price"))
 
 
@@ -132,6 +138,7 @@ CLEAN_PRICE_SQL = f"SELECT raw, {Q.price('raw')} AS price FROM (SELECT DISTINCT
 
 
 def clean_last_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each distinct last-update text is read as a date (long English form or ISO), null otherwise."""
     return _distinct_raw(spark, tables_dir, "last_updated").select(
         "raw", P.parse_last_updated("raw").alias("last_updated")
     )
@@ -143,6 +150,7 @@ CLEAN_LAST_UPDATED_SQL = (
 
 
 def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Android-version and content-rating texts as stored, with missing values written as nan."""
     raw = raw_listings(spark, tables_dir)
     parts = [
         raw.select(F.lit(name).alias("field"), F.col(name).alias("raw")).distinct()
@@ -168,6 +176,7 @@ DERIVE_REVENUE_SQL = f"WITH {LISTINGS_CTE} SELECT DISTINCT price, installs, reve
 
 
 def fill_subjectivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentiment subjectivity of every file line, seeded from the line key where its file had none."""
     return cleaned_rows(spark, tables_dir).select("src_file", "src_line", "sentiment_subjectivity").distinct()
 
 
@@ -175,6 +184,7 @@ FILL_SUBJECTIVITY_SQL = f"WITH {LISTINGS_CTE} SELECT src_file, src_line, sentime
 
 
 def fill_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country of every file line, seeded from the line key where its file had no country column."""
     return cleaned_rows(spark, tables_dir).select("src_file", "src_line", "country").distinct()
 
 
@@ -182,10 +192,12 @@ FILL_COUNTRY_SQL = f"WITH {LISTINGS_CTE} SELECT src_file, src_line, country FROM
 
 
 def listing_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parsed field: lines, lines missing the field, and lines whose text cannot be read."""
     return QA.listing_quality_report(raw_listings(spark, tables_dir))
 
 
 def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines landed more than once, with their number of copies."""
     return QA.duplicate_listings(raw_listings(spark, tables_dir))
 
 
@@ -198,6 +210,7 @@ GROUP BY src_file, src_line HAVING count(*) > 1"""
 
 
 def filter_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines in the categories GAME, FAMILY or TOOLS, matched exactly."""
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_categories(d, ["GAME", "FAMILY", "TOOLS"]))
 
 
@@ -209,6 +222,7 @@ FILTER_CATEGORIES_SQL = _keys_sql("category IN ('GAME', 'FAMILY', 'TOOLS')")
 
 
 def filter_minimums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines passing the page-default user filter (rating >= 3.5, installs >= 10,000)."""
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_minimums(d, PAGE_MIN_RATING, PAGE_MIN_INSTALLS))
 
 
@@ -216,6 +230,7 @@ FILTER_MINIMUMS_SQL = _keys_sql("rating >= 3.5 AND installs >= 10000")
 
 
 def filter_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines with rating above 3.5, over 500 reviews and over 50,000 installs."""
     return _passing_keys(
         spark, tables_dir,
         lambda d: FL.filter_thresholds(d, ("rating", ">", 3.5), ("reviews", ">", 500), ("installs", ">", 50000)),
@@ -226,6 +241,7 @@ FILTER_THRESHOLDS_SQL = _keys_sql("rating > 3.5 AND reviews > 500 AND installs >
 
 
 def filter_installs_or_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines with at least 10,000 installs or 10,000 in revenue."""
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_installs_or_revenue(d, 10000))
 
 
@@ -233,6 +249,7 @@ FILTER_INSTALLS_OR_REVENUE_SQL = _keys_sql("installs >= 10000 OR revenue >= 1000
 
 
 def filter_size_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines between 20 and 80 MB, both ends included."""
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_size_between(d, 20, 80))
 
 
@@ -240,6 +257,7 @@ FILTER_SIZE_BETWEEN_SQL = _keys_sql("size_mb BETWEEN 20 AND 80")
 
 
 def filter_update_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines last updated in January of any year."""
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_update_month(d, 1))
 
 
@@ -247,6 +265,7 @@ FILTER_UPDATE_MONTH_SQL = _keys_sql("month(last_updated) = 1")
 
 
 def filter_android_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines whose minimum Android version starts with 4 to 9."""
     return _passing_keys(spark, tables_dir, FL.filter_android_version)
 
 
@@ -254,6 +273,7 @@ FILTER_ANDROID_VERSION_SQL = _keys_sql("regexp_matches(android_ver, '^[4-9]')")
 
 
 def filter_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines whose category starts with T or P."""
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_prefix(d, "category", ["T", "P"]))
 
 
@@ -261,6 +281,7 @@ FILTER_PREFIX_SQL = _keys_sql("(starts_with(category, 'T') OR starts_with(catego
 
 
 def filter_not_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines whose category starts with none of A, C, G and S (no category passes)."""
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_not_prefix(d, "category", ["A", "C", "G", "S"]))
 
 
@@ -268,6 +289,7 @@ FILTER_NOT_PREFIX_SQL = _keys_sql("category IS NULL OR NOT regexp_matches(catego
 
 
 def filter_no_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines whose app name holds no digit of any script."""
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_no_digits(d, "app"))
 
 
@@ -275,6 +297,7 @@ FILTER_NO_DIGITS_SQL = _keys_sql("app IS NULL OR NOT regexp_matches(app, '\\p{Nd
 
 
 def filter_not_contains_s(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines whose app name holds no letter s in either case."""
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_not_contains_s(d, "app"))
 
 
@@ -282,6 +305,7 @@ FILTER_NOT_CONTAINS_S_SQL = _keys_sql("app IS NULL OR NOT regexp_matches(app, '[
 
 
 def filter_name_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines whose app name has at most 30 code points."""
     return _passing_keys(spark, tables_dir, lambda d: FL.filter_name_length(d, 30))
 
 
@@ -289,6 +313,7 @@ FILTER_NAME_LENGTH_SQL = _keys_sql("length(app) <= 30")
 
 
 def filter_target_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines in the nine categories of the size-versus-rating chart."""
     return _passing_keys(spark, tables_dir, FL.filter_target_categories)
 
 
@@ -301,6 +326,7 @@ FILTER_TARGET_CATEGORIES_SQL = _keys_sql(
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four KPI tiles (apps, installs, mean rating, reviews) under the page-default user filter."""
     return AG.kpi_summary(user_filtered(spark, tables_dir, *KPI_COLUMNS))
 
 
@@ -312,6 +338,7 @@ FROM U"""
 
 
 def kpi_by_category_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four KPI tiles per category and country, for drill-down."""
     return AG.kpi_by(user_filtered(spark, tables_dir, "category", "country", *KPI_COLUMNS), "category", "country")
 
 
@@ -322,6 +349,7 @@ FROM U WHERE category IS NOT NULL AND country IS NOT NULL GROUP BY category, cou
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten categories of U with most installs, ranked."""
     top = AG.top_groups(user_filtered(spark, tables_dir, "category", "installs"), "category", "installs", 10)
     return top.select("category", F.col("total").alias("total_installs"), "rank")
 
@@ -333,6 +361,7 @@ FROM T ORDER BY total_installs DESC, category LIMIT 10"""
 
 
 def keep_top_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lines of U in the three categories with most installs."""
     return AG.keep_top_groups(user_filtered(spark, tables_dir, "category", "installs"), "category", "installs", 3).select("src_file", "src_line")
 
 
@@ -343,6 +372,7 @@ SELECT src_file, src_line FROM U WHERE category IN (SELECT category FROM T)"""
 
 
 def installs_by_country_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installs per country over U."""
     return RP.installs_by_country_all(user_filtered(spark, tables_dir, "country", "installs"))
 
 
@@ -351,6 +381,7 @@ SELECT country, CAST(sum(installs) AS BIGINT) AS total_installs FROM U WHERE cou
 
 
 def category_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category of U: listings, installs sum and mean, mean rating, review and revenue sums."""
     return AG.category_measures(user_filtered(spark, tables_dir, "category", "installs", "rating", "reviews", "revenue"))
 
 
@@ -362,6 +393,7 @@ FROM U WHERE category IS NOT NULL GROUP BY category"""
 
 
 def type_install_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installs and install share per app type over U."""
     return AG.share_of_total(user_filtered(spark, tables_dir, "type", "installs"), "type", "installs")
 
 
@@ -373,6 +405,7 @@ FROM T"""
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty rows of U in file order, as the dashboard preview shows them."""
     return RP.preview_rows(user_filtered(spark, tables_dir, "loaded_at", *RP.PREVIEW_COLUMNS), 20)
 
 
@@ -396,6 +429,7 @@ FROM (SELECT DISTINCT category FROM L WHERE category IS NOT NULL)"""
 
 
 def installs_upper_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest installs value, which bounds the installs slider."""
     return AG.installs_upper_bound(cleaned_rows(spark, tables_dir))
 
 
@@ -403,12 +437,14 @@ INSTALLS_UPPER_BOUND_SQL = f"WITH {LISTINGS_CTE} SELECT CAST(COALESCE(max(instal
 
 
 def dashboard_page_init(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the page needs before any filter: the category choices and the top of the installs slider."""
     from applens.plans.page import page_init
 
     return page_init(cleaned_rows(spark, tables_dir))
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installs per category and month of last update, the series behind the trend charts."""
     return TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS))
 
 
@@ -427,6 +463,7 @@ MONTHLY_TOTALS_SQL = f"WITH {_SERIES_CTE} SELECT category, month, installs FROM
 
 
 def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative installs per category across update months."""
     return TR.running_total(TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS)))
 
 
@@ -434,6 +471,7 @@ RUNNING_TOTAL_SQL = f"WITH {_SERIES_CTE} SELECT category, month, installs, cumul
 
 
 def period_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month install growth per category, against the previous month with data."""
     return TR.period_growth(TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS)))
 
 
@@ -441,6 +479,7 @@ PERIOD_GROWTH_SQL = f"WITH {_SERIES_CTE} SELECT category, month, installs, growt
 
 
 def high_growth_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months whose installs grew more than 25%, with the running total at that month."""
     return TR.high_growth_points(TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS)), 0.25)
 
 
@@ -448,6 +487,7 @@ HIGH_GROWTH_POINTS_SQL = f"WITH {_SERIES_CTE} SELECT category, month, cumulative
 
 
 def high_growth_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty-day intervals starting at months whose installs grew more than 20%."""
     return TR.high_growth_intervals(TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS)), 0.20, 30)
 
 
@@ -456,6 +496,7 @@ SELECT category, month AS start_date, CAST(month + INTERVAL 30 DAY AS DATE) AS e
 
 
 def translate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display labels of every category under the trend and bubble charts' label maps."""
     cats = cleaned_rows(spark, tables_dir).select("category").distinct()
     return cats.select(
         "category",
@@ -475,6 +516,7 @@ FROM (SELECT DISTINCT category FROM L)"""
 
 
 def month_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct update date with the first day of its month."""
     dates = cleaned_rows(spark, tables_dir).select("last_updated").where(F.col("last_updated").isNotNull()).distinct()
     return dates.select("last_updated", TR.month_start(F.col("last_updated")).alias("month"))
 
@@ -485,6 +527,7 @@ FROM (SELECT DISTINCT last_updated FROM L WHERE last_updated IS NOT NULL)"""
 
 
 def format_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: summed installs and reviews as the dashboard prints them (1,234,567 and 1,234 Reviews)."""
     return AG.format_counts(listings(spark, tables_dir, "category", "installs", "reviews"))
 
 
@@ -495,6 +538,7 @@ FROM L WHERE category IS NOT NULL GROUP BY category"""
 
 
 def round_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating per category, exact and rounded half to even to two places."""
     return AG.round_rating(listings(spark, tables_dir, "category", "rating"))
 
 
@@ -507,6 +551,7 @@ FROM L WHERE category IS NOT NULL AND rating IS NOT NULL GROUP BY category"""
 
 
 def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart 1: mean rating and reviews of the ten categories with most installs among well-rated, larger apps updated in January."""
     return RP.category_performance(user_filtered(spark, tables_dir, *RP.CATEGORY_PERFORMANCE_COLUMNS), 10)
 
 
@@ -522,6 +567,7 @@ SELECT category, avg_rating, total_reviews, format('{{:,}}', total_reviews) || '
 
 
 def sort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart 1 ordered by mean rating, numbered, as the bar chart draws it."""
     return RP.sort_report(category_performance(spark, tables_dir), "avg_rating", "category")
 
 
@@ -530,6 +576,7 @@ SELECT category, avg_rating, CAST(row_number() OVER (ORDER BY avg_rating, catego
 
 
 def free_vs_paid_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart 2 (page): installs, revenue and install share of free versus paid apps among larger, broadly rated apps."""
     return RP.free_vs_paid_share(user_filtered(spark, tables_dir, *RP.FREE_VS_PAID_COLUMNS))
 
 
@@ -547,6 +594,7 @@ FROM T"""
 
 
 def free_vs_paid_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart 2 (app): mean installs and revenue of free versus paid apps within the three leading categories."""
     return RP.free_vs_paid_top_categories(user_filtered(spark, tables_dir, "app", "category", *RP.FREE_VS_PAID_COLUMNS), 3, 30)
 
 
@@ -557,6 +605,7 @@ FROM K WHERE category IN (SELECT category FROM T) AND type IS NOT NULL GROUP BY
 
 
 def installs_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart 3: installs per country for the five leading categories not starting with A, C, G or S."""
     return RP.installs_by_country(user_filtered(spark, tables_dir, "category", "country", "installs"), 5)
 
 
@@ -581,6 +630,7 @@ GR AS (
 
 
 def cumulative_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart 4: monthly installs, running totals and growth of T and P categories, with high-growth months flagged."""
     return RP.cumulative_installs(user_filtered(spark, tables_dir, *RP.CUMULATIVE_COLUMNS), 0.25)
 
 
@@ -592,6 +642,7 @@ SELECT category, month, installs, cumulative_installs, growth, growth > 0.25 AS
 
 
 def size_vs_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart 5: size, rating and installs of well-rated, popular apps in nine categories, one row per app line."""
     return RP.size_vs_rating(user_filtered(spark, tables_dir, *RP.SIZE_VS_RATING_COLUMNS))
 
 
@@ -604,6 +655,7 @@ FROM U WHERE rating > 3.5 AND reviews > 500 AND sentiment_subjectivity > 0.5 AND
 
 
 def growth_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart 6: monthly installs of E, C and B categories, growth, and 30-day intervals where growth tops 20%."""
     return RP.growth_trends(user_filtered(spark, tables_dir, *RP.GROWTH_TRENDS_COLUMNS), 0.20, 30)
 
 
@@ -619,14 +671,17 @@ SELECT category, month, installs, growth, growth > 0.20 AS high_growth,
 
 
 def approx_distinct_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of different app names per category (HyperLogLog++, about 1% error)."""
     return SK.approx_distinct_per_group(cleaned_rows(spark, tables_dir), "category", "app")
 
 
 def approx_install_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: listings, and the approximate median and 90th percentile of installs."""
     return SK.approx_quantiles_per_group(listings(spark, tables_dir, "category", "installs"), "category", "installs")
 
 
 def approx_top_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent app names over the cleaned listings, with their line counts."""
     return SK.approx_top_values(listings(spark, tables_dir, "app"), "app", 20)
 
 

@@ -17,6 +17,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mail_csv_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every CSV attachment in the exported mail, with its decoded bytes."""
     return ML.csv_attachments(messages(spark, tables_dir))
 
 
@@ -28,6 +29,7 @@ def mail_latest_attachments(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def mail_attachment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text listing records of the latest mailed attachment per file name; bad payloads are set aside."""
     latest = ML.latest_attachments(ML.csv_attachments(messages(spark, tables_dir)))
     return ML.attachment_rows(ML.attachment_records(latest))
 

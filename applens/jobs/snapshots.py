@@ -18,6 +18,7 @@ def drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every well-formed record of every CSV snapshot file, matched to columns by header name."""
     return SN.scan_records(SN.split_snapshots(drops(spark, tables_dir)))
 
 
