@@ -28,10 +28,21 @@ def mail_latest_attachments(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(out)
 
 
-def mail_attachment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text listing records of the latest mailed attachment per file name; bad payloads are set aside."""
+def mail_attachment_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Text listing records of the latest mailed attachment per file name; bad payloads are set aside.
+
+    The attachments are split once and written; the records and a
+    quarantine of undecodable payloads and malformed records are written
+    beside them, so one bad attachment never stops the others and nothing
+    is dropped silently.
+    """
+    out = out_dir or run_folder(spark, "attachment-rows")
     latest = ML.latest_attachments(ML.csv_attachments(messages(spark, tables_dir)))
-    return ML.attachment_rows(ML.attachment_records(latest))
+    ML.attachment_records(latest).write.mode("overwrite").parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    ML.attachment_quarantine(records).write.mode("overwrite").parquet(f"{out}/quarantine")
+    ML.attachment_rows(records).write.mode("overwrite").parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows")
 
 
 def mail_attachments_to_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
