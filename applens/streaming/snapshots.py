@@ -4,13 +4,13 @@ Snapshots replace each other; they are never appended. Each micro-batch
 picks its newest file by (snapshot_at, path) and publishes it only if it
 is newer than the one published now, so a late-arriving older export
 never brings back old data. Every publication goes to its own version
-folder; a small pointer table names the current version, and is written
-last, so readers never see a half-written table.
+folder; then one row naming it is appended to a small pointer table, whose
+newest row names the current version. Appending never removes the row a
+reader relies on, so readers never see a half-written or missing table.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,17 +41,18 @@ def drop_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
 
 
 def _pointer_path(out_dir: str) -> str:
-    return f"{out_dir}/current"
+    return f"{out_dir}/pointers"
 
 
 def published(spark: SparkSession, out_dir: str) -> tuple[object, str, str] | None:
     """(snapshot_at, path, version folder) of the published snapshot, or None."""
     try:
-        rows = spark.read.parquet(_pointer_path(out_dir)).collect()
-    except Exception as err:  # no pointer yet
+        pointers = spark.read.parquet(_pointer_path(out_dir))
+    except Exception as err:  # nothing published yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+    rows = pointers.orderBy(F.desc("snapshot_at"), F.desc("path")).limit(1).collect()
     return (rows[0]["snapshot_at"], rows[0]["path"], rows[0]["version"]) if rows else None
 
 
@@ -95,7 +96,7 @@ def publish_newest(out_dir: str):
         filtered = collapse_copies(FL.filter_minimums(listings, PAGE_MIN_RATING, PAGE_MIN_INSTALLS))
         write_reports(spark, filtered, version)
         pointer = spark.createDataFrame([(snap_at, path, version)], "snapshot_at timestamp, path string, version string")
-        pointer.coalesce(1).write.mode("overwrite").parquet(_pointer_path(out_dir))
+        pointer.coalesce(1).write.mode("append").parquet(_pointer_path(out_dir))
 
     return publish
 
