@@ -16,3 +16,15 @@ def test_registry_names_every_job():
 def test_command_line_writes_a_result(spark, scratch):
     assert main(["kpi_summary", tables("sf0.001"), "--out", f"{scratch}/kpis"]) == 0
     assert spark.read.parquet(f"{scratch}/kpis").count() == 1
+
+
+def test_sql_views_match_the_jobs(spark):
+    from applens.jobs import catalogue
+    from applens.jobs.views import register_views
+
+    d = tables("sf0.001")
+    assert register_views(spark, d, "t_") == ["t_listings", "t_filtered_listings", "t_request_params"]
+    got = spark.sql("SELECT count(*) AS n, sum(installs) AS i FROM t_filtered_listings").first()
+    want = catalogue.kpi_summary(spark, d).first()
+    assert (got.n, got.i) == (want.total_apps, want.total_installs)
+    assert spark.sql("SELECT count(*) FROM t_listings").first()[0] == catalogue.listings(spark, d).count()
