@@ -56,3 +56,9 @@ def snapshot_kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("rating_sum"), F.lit(0).cast("decimal(28,10)")).alias("rating_sum"),
     )
     return AG.kpi_tiles(filled)
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the catalogue changed between consecutive exports: listing records added and removed per snapshot file."""
+    files = drops(spark, tables_dir)
+    return SN.snapshot_changes(files, SN.split_snapshots(files))

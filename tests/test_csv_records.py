@@ -56,3 +56,26 @@ def test_snapshot_scan_quarantine_and_landing(spark):
     # b.csv lacks them: seeded values from (path, record_no)
     assert 0.0 <= landed["b.csv"].sentiment_subjectivity < 1.0 and landed["b.csv"].country is not None
     assert (landed["b.csv"].price, landed["b.csv"].size_mb, landed["b.csv"].last_updated) == (1.99, 1 / 1024, dt.date(2018, 1, 7))
+
+
+def test_snapshot_changes_against_multiset_differences(spark):
+    from collections import Counter
+
+    header = "App,Category,Rating"
+    files = [
+        ("a.csv", 1, ["A,GAME,4.5", "B,TOOLS,4.0", "B,TOOLS,4.0"]),
+        ("b.csv", 2, ["A,GAME,4.5", "B,TOOLS,4.0", "C,GAME,3.0", "bad,row"]),
+        ("c.csv", 3, ["C,GAME,3.0"]),
+    ]
+    rows = [(p, dt.datetime(2024, 1, h), dt.datetime(2024, 1, h), bytearray(("\n".join([header] + lines) + "\n").encode()))
+            for p, h, lines in files]
+    rows.append(("x.csv", dt.datetime(2024, 1, 4), dt.datetime(2024, 1, 4), bytearray(b"App\n\xff\n")))
+    drops = spark.createDataFrame(rows, "path string, snapshot_at timestamp, arrived_at timestamp, content binary")
+    got = {r.path: (r.previous_path, r.n_records, r.n_added, r.n_removed)
+           for r in SN.snapshot_changes(drops, SN.split_snapshots(drops)).collect()}
+    want, prev_path, prev = {}, None, Counter()
+    for path, _, lines in files:
+        cur = Counter(l for l in lines if l.count(",") == 2)
+        want[path] = (prev_path, sum(cur.values()), sum((cur - prev).values()), sum((prev - cur).values()))
+        prev_path, prev = path, cur
+    assert got == want
