@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from applens.operators import aggregates as AG
 from applens.operators import cleaning as CL
 from applens.operators import filters as FL
+from applens.operators import quality as QA
 from applens.operators import trends as TR
 from applens.schema import LISTING_KEY, PAGE_MIN_INSTALLS, PAGE_MIN_RATING, RAW_LISTINGS_SCHEMA
 from applens.streaming.common import overwrite_sink, run
@@ -35,15 +36,42 @@ def once_per_line(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(LISTING_KEY)
 
 
+QUALITY_METRICS = "listing_quality"
+
+
 def incremental_clean(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, every_seconds: int | None = None
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, every_seconds: int | None = None,
+    quality_dir: str | None = None,
 ) -> StreamingQuery:
-    """Append each new file line, cleaned, to the table at out_dir (exactly once via the file sink log)."""
-    cleaned = CL.clean_listings(once_per_line(stream, delay))
+    """Append each new file line, cleaned, to the table at out_dir (exactly once via the file sink log).
+
+    With `quality_dir`, the field-quality counts of every micro-batch are
+    observed on its new lines in the same pass as the append and, when the
+    run over the available input ends, appended to the table at quality_dir
+    with the batch id.
+    """
+    lines = once_per_line(stream, delay)
+    if quality_dir:
+        lines = lines.observe(QUALITY_METRICS, *QA.quality_metrics())
+    cleaned = CL.clean_listings(lines)
     writer = cleaned.writeStream.format("parquet").option("path", out_dir).option(
         "checkpointLocation", checkpoint_dir
     ).outputMode("append")
-    return run(writer, every_seconds)
+    query = run(writer, every_seconds)
+    if quality_dir and every_seconds is None:
+        publish_batch_quality(stream.sparkSession, query, quality_dir)
+    return query
+
+
+def publish_batch_quality(spark: SparkSession, query: StreamingQuery, quality_dir: str) -> None:
+    """Append the observed per-batch quality counts of a finished run (a few numbers per batch)."""
+    rows = []
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(QUALITY_METRICS)
+        if metrics is not None and metrics["n_rows"]:  # batches that only advance the watermark see no lines
+            rows += [(progress.batchId, *r) for r in QA.quality_rows(metrics.asDict())]
+    if rows:
+        spark.createDataFrame(rows, "batch_id bigint, " + QA.QUALITY_SCHEMA).write.mode("append").parquet(quality_dir)
 
 
 def _complete_to_table(

@@ -81,3 +81,23 @@ def test_continuous_trigger_picks_up_new_files(spark, scratch):
         query.stop()
     rows = [(r.category, r.total_installs, r.n_apps) for r in spark.read.parquet(out).collect()]
     assert rows == [("GAME", 20000, 2)]
+
+
+def test_incremental_clean_publishes_quality_per_batch(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from applens.operators import quality as QA
+
+    landing, out, ck, quality = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", f"{scratch}/quality"
+    first = [listing("f1", 2, T0, rating="NaN"), listing("f1", 3, T0, installs="Free")]
+    second = [listing("f1", 3, T0, installs="Free"), listing("f2", 2, T0 + dt.timedelta(hours=1), rating="4,5")]
+    land(spark, f"{landing}/b0", first)
+    land(spark, f"{landing}/b1", second)
+    SL.incremental_clean(SL.listing_stream(spark, f"{landing}/*", 1), out, ck, quality_dir=quality)
+    per_batch = spark.read.parquet(quality)
+    assert per_batch.select("batch_id").distinct().count() == 2
+    totals = {r.field: (r.n, r.m, r.i) for r in per_batch.groupBy("field").agg(
+        F.sum("n_rows").alias("n"), F.sum("n_missing").alias("m"), F.sum("n_invalid").alias("i")).collect()}
+    want = {r.field: (r.n_rows, r.n_missing, r.n_invalid)
+            for r in QA.listing_quality_report(spark.createDataFrame(first + second, RAW_LISTINGS_SCHEMA)).collect()}
+    assert totals == want
