@@ -70,3 +70,24 @@ def test_attachment_listings_synthesize_optional_fields(spark):
     rows = ML.attachment_listings(records.where("filename = 'apps_data.csv'")).collect()
     assert len(rows) == 1 and rows[0].record_no == 1 and rows[0].country is not None
     assert [(r.filename, r.reason) for r in ML.attachment_quarantine(records).collect()] == [("bad.csv", "encoding")]
+
+
+def test_attachments_match_an_independent_parse_of_the_export(spark):
+    """The exported mailbox, walked again with the standard library's modern API, gives the same attachments."""
+    import email
+    from email import policy
+
+    from tests.conftest import tables
+
+    messages = spark.read.parquet(f"{tables('sf0.01')}/mail_messages.parquet").select("uid", "raw").collect()
+    want = set()
+    for m in messages:
+        msg = email.message_from_bytes(bytes(m.raw), policy=policy.default)
+        leaves = [p for p in msg.walk() if not p.is_multipart()]
+        for no, part in enumerate(leaves, start=1):
+            name = part.get_filename()
+            if name and name.endswith(".csv"):
+                want.add((m.uid, no, name, part.get_payload(decode=True)))
+    got = {(r.uid, r.part_no, r.filename, bytes(r.payload))
+           for r in ML.csv_attachments(spark.read.parquet(f"{tables('sf0.01')}/mail_messages.parquet")).collect()}
+    assert got == want and len(got) > 0
