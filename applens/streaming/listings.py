@@ -21,7 +21,9 @@ from applens.operators import trends as TR
 from applens.schema import LISTING_KEY, PAGE_MIN_INSTALLS, PAGE_MIN_RATING, RAW_LISTINGS_SCHEMA
 from applens.streaming.common import overwrite_sink, run
 
-DEFAULT_DELAY = "1 day"
+# How far behind the newest loaded_at a landed line may arrive and still be counted. loaded_at is the landing
+# time, so lines arrive almost in order; Spark drops lines later than this, and keeps line keys this long.
+DEFAULT_DELAY = "7 days"
 
 
 def listing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

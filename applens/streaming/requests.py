@@ -30,8 +30,13 @@ def request_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
+# requested_at is the request's own time and log shipping can lag by weeks; Spark drops requests later than
+# this behind the newest one seen, and keeps request ids this long to count repeats once.
+DEFAULT_DELAY = "45 days"
+
+
 def requests_by_hour_stream(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "1 day", zone: str = FMT.INDIA_ZONE,
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, zone: str = FMT.INDIA_ZONE,
     every_seconds: int | None = None,
 ) -> StreamingQuery:
     """Distinct requests per front end and local hour; a request logged twice counts once."""

@@ -101,3 +101,20 @@ def test_incremental_clean_publishes_quality_per_batch(spark, scratch):
     want = {r.field: (r.n_rows, r.n_missing, r.n_invalid)
             for r in QA.listing_quality_report(spark.createDataFrame(first + second, RAW_LISTINGS_SCHEMA)).collect()}
     assert totals == want
+
+
+def test_requests_stream_counts_late_requests_once(spark, scratch):
+    from applens.streaming import requests as SR
+
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    utc = dt.timezone.utc
+
+    def req(rid, when):
+        return (rid, when, "api", "s-1", None, None, None)
+
+    newer = dt.datetime(2024, 3, 11, 4, 0, tzinfo=utc)   # 09:30 in India
+    older = dt.datetime(2024, 3, 1, 4, 0, tzinfo=utc)    # ten days earlier, arrives later
+    for i, rows in enumerate([[req(1, newer)], [req(2, older)], [req(2, older)]]):
+        spark.createDataFrame(rows, SR.REQUEST_SCHEMA).coalesce(1).write.parquet(f"{landing}/b{i}")
+    SR.requests_by_hour_stream(SR.request_stream(spark, f"{landing}/*", 1), out, ck)
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("api", 9, 2)]
