@@ -12,27 +12,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from applens.functions.parsing import missing_to_null
 from applens.schema import HEADER_TO_COLUMN, LISTING_TEXT_FIELDS, OPTIONAL_TEXT_FIELDS
 
 
-def read_listing_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Text listings of the CSV files at `path`, columns named as in applens, missing tokens as null.
+CORRUPT = "_corrupt_record"
 
-    src_file is the file each row came from and loaded_at its modification
-    time. An optional column absent from the header is null, so cleaning
-    synthesizes it.
+
+def _read(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """All-text rows under the header of the first file, with Spark's malformed-row column.
+
+    In permissive mode a row with too few or too many fields keeps its raw
+    text in `_corrupt_record`, so it can be set aside instead of being padded
+    or cut silently.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
+    options = {"header": True, "quote": '"', "escape": '"', "multiLine": multi_line}
+    header = spark.read.options(**options, inferSchema=False).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in header] + [T.StructField(CORRUPT, T.StringType())])
+    return (
+        spark.read.options(**options, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
+        .schema(schema)
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_mtime"))
     )
+
+
+def _fields(raw: DataFrame) -> list:
     present = {HEADER_TO_COLUMN[c]: c for c in raw.columns if c in HEADER_TO_COLUMN}
     fields = []
     for name in LISTING_TEXT_FIELDS + OPTIONAL_TEXT_FIELDS:
@@ -41,4 +48,28 @@ def read_listing_csv(spark: SparkSession, path: str, multi_line: bool = False) -
             fields.append((value if name in OPTIONAL_TEXT_FIELDS else missing_to_null(value)).alias(name))
         else:
             fields.append(F.lit(None).cast("string").alias(name))
-    return raw.select(F.col("_file").alias("src_file"), F.col("_mtime").alias("loaded_at"), *fields)
+    return fields
+
+
+def read_listing_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Text listings of the CSV files at `path`, columns named as in applens, missing tokens as null.
+
+    src_file is the file each row came from and loaded_at its modification
+    time. An optional column absent from the header is null, so cleaning
+    synthesizes it. Malformed rows are left out; `malformed_csv_rows` lists them.
+    """
+    raw = _read(spark, path, multi_line)
+    good = raw.where(F.col(CORRUPT).isNull())
+    return good.select(F.col("_file").alias("src_file"), F.col("_mtime").alias("loaded_at"), *_fields(raw))
+
+
+def malformed_csv_rows(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Rows of the CSV files at `path` whose field count differs from the header's: raw text and readable fields.
+
+    Spark checks a row's field count against the columns a query reads, so
+    this reads every header column.
+    """
+    raw = _read(spark, path, multi_line)
+    every = [F.col(f"`{c}`") for c in raw.columns if c not in (CORRUPT, "_file", "_mtime")]
+    bad = raw.where(F.col(CORRUPT).isNotNull() & F.concat_ws("", *every).isNotNull())
+    return bad.select(F.col("_file").alias("src_file"), F.col(CORRUPT).alias("record"), *_fields(raw))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from applens.schema import CLEANED_LISTINGS_SCHEMA
-from applens.sources.csv_files import read_listing_csv
+from applens.sources.csv_files import malformed_csv_rows, read_listing_csv
 from applens.sources.tables import scan_or_empty
 
 HEADER = ["App", "Category", "Rating", "Reviews", "Size", "Installs", "Type", "Price", "Content Rating", "Genres",
@@ -30,6 +30,22 @@ def test_csv_round_trip(spark, scratch):
     assert got.where("src_file is null or loaded_at is null").count() == 0
 
 
+def test_csv_malformed_rows_are_set_aside(spark, scratch):
+    folder = f"{scratch}/bad"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/apps.csv", "w") as f:
+        f.write(",".join(HEADER) + "\n")
+        f.write("Good,GAME,4.5,10,1M,100+,Free,0,Everyone,Game,\"May 1, 2023\",1,4.1 and up\n")
+        f.write("Short,GAME,4.5\n")
+        f.write("Long,GAME,4.5,10,1M,100+,Free,0,Everyone,Game,\"May 1, 2023\",1,4.1 and up,extra\n")
+    assert [r.app for r in read_listing_csv(spark, folder).collect()] == ["Good"]
+    bad = malformed_csv_rows(spark, folder).collect()
+    assert sorted(r.app for r in bad) == ["Long", "Short"]
+    assert all(r.record.startswith(r.app) for r in bad)
+
+
 def test_scan_or_empty_on_missing_path(spark, scratch):
     empty = scan_or_empty(spark, f"{scratch}/no-such-table.parquet")
     assert empty.count() == 0 and empty.schema == CLEANED_LISTINGS_SCHEMA
