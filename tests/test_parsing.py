@@ -60,3 +60,22 @@ def test_every_missing_token_is_null(spark, token):
 
 def test_near_tokens_are_kept(spark):
     assert parse(spark, P.missing_to_null, ["none", "Null", " NaN", "N/a"]) == ["none", "Null", " NaN", "N/a"]
+
+
+def test_num_agrees_with_a_plain_statement_of_the_rule(spark):
+    """Random texts over digits, signs, points, exponents, spaces and letters, checked in one Spark job."""
+    import random
+    import re
+
+    rule = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+
+    def expected(text):
+        stripped = text.strip(" \t")
+        return float(stripped) if rule.fullmatch(stripped) else None
+
+    rnd = random.Random(11)
+    alphabet = "0123456789+-.eE \tdfx,"
+    texts = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 7))) for _ in range(3000)})
+    got = dict(spark.createDataFrame([(t,) for t in texts], "raw string").select("raw", P.num(F.col("raw"))).collect())
+    wrong = [(t, got[t], expected(t)) for t in texts if got[t] != expected(t)]
+    assert not wrong, wrong[:10]
