@@ -35,7 +35,7 @@ def num(c: Column | str) -> Column:
 
 
 def whole(c: Column | str) -> Column:
-    """num truncated toward zero as a whole number, 0 when unreadable."""
+    """num truncated toward zero as a whole number, 0 when unreadable or beyond the BIGINT range."""
     return F.coalesce(num(c).try_cast("long"), F.lit(0).cast("long"))
 
 

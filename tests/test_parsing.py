@@ -79,3 +79,46 @@ def test_num_agrees_with_a_plain_statement_of_the_rule(spark):
     got = dict(spark.createDataFrame([(t,) for t in texts], "raw string").select("raw", P.num(F.col("raw"))).collect())
     wrong = [(t, got[t], expected(t)) for t in texts if got[t] != expected(t)]
     assert not wrong, wrong[:10]
+
+
+def test_field_parsers_agree_with_plain_statements(spark):
+    import random
+    import re
+
+    from applens.schema import MISSING_TOKENS
+
+    rule = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+
+    def num(text):
+        s = text.strip(" \t")
+        return float(s) if rule.fullmatch(s) else None
+
+    def size(text):
+        if text is None or text in MISSING_TOKENS:
+            return None
+        u = text.upper()
+        if "M" in u:
+            return num(u.replace("M", ""))
+        if "K" in u:
+            v = num(u.replace("K", ""))
+            return None if v is None else v / 1024
+        return None if "VARIES WITH DEVICE" in u else num(u)
+
+    def installs(text):
+        # a count beyond the BIGINT range is unreadable as a whole number, like any junk text
+        v = None if text is None or text in MISSING_TOKENS else num(text.replace("+", "").replace(",", ""))
+        return 0 if v is None or not -(2**63) <= int(v) < 2**63 else int(v)
+
+    def price(text):
+        v = None if text is None or text in MISSING_TOKENS else num(text.replace("$", ""))
+        return 0.0 if v is None else v
+
+    rnd = random.Random(5)
+    pieces = ["1", "9", "0", ",", "+", ".", "5", "M", "m", "k", "K", "$", " ", "Free", "Varies with device", "e3", "G", "NaN"]
+    texts = sorted({"".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 5))) for _ in range(3000)})
+    df = spark.createDataFrame([(t,) for t in texts], "raw string").select(
+        "raw", P.parse_size_mb(F.col("raw")).alias("s"), P.parse_installs(F.col("raw")).alias("i"), P.parse_price(F.col("raw")).alias("p")
+    )
+    wrong = [(r.raw, (r.s, r.i, r.p), (size(r.raw), installs(r.raw), price(r.raw)))
+             for r in df.collect() if (r.s, r.i, r.p) != (size(r.raw), installs(r.raw), price(r.raw))]
+    assert not wrong, wrong[:10]
