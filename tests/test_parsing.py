@@ -122,3 +122,33 @@ def test_field_parsers_agree_with_plain_statements(spark):
     wrong = [(r.raw, (r.s, r.i, r.p), (size(r.raw), installs(r.raw), price(r.raw)))
              for r in df.collect() if (r.s, r.i, r.p) != (size(r.raw), installs(r.raw), price(r.raw))]
     assert not wrong, wrong[:10]
+
+
+def test_dates_agree_with_python_strptime(spark):
+    import random
+    import re
+
+    long_form, iso_form = re.compile(r"[A-Za-z]+ [0-9]{1,2}, [0-9]{4}"), re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
+    def expected(text):
+        try:
+            if long_form.fullmatch(text):
+                return dt.datetime.strptime(text, "%B %d, %Y").date()
+            if iso_form.fullmatch(text):
+                return dt.datetime.strptime(text, "%Y-%m-%d").date()
+        except ValueError:
+            return None
+        return None
+
+    rnd = random.Random(3)
+    months = ["January", "february", "MARCH", "Apr", "May", "June", "Sept", "December", "Decembe"]
+    texts = set()
+    for _ in range(3000):
+        if rnd.random() < 0.6:
+            texts.add(f"{rnd.choice(months)} {rnd.randint(0, 35)}, {rnd.randint(1, 2999):04d}")
+        else:
+            texts.add(f"{rnd.randint(0, 2999):04d}-{rnd.randint(0, 13):02d}-{rnd.randint(0, 32):02d}")
+    texts = sorted(texts)
+    got = dict(spark.createDataFrame([(t,) for t in texts], "raw string").select("raw", P.parse_last_updated(F.col("raw"))).collect())
+    wrong = [(t, got[t], expected(t)) for t in texts if got[t] != expected(t)]
+    assert not wrong, wrong[:10]
