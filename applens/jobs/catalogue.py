@@ -362,7 +362,8 @@ FROM T ORDER BY total_installs DESC, category LIMIT 10"""
 
 def keep_top_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File lines of U in the three categories with most installs."""
-    return AG.keep_top_groups(user_filtered(spark, tables_dir, "category", "installs"), "category", "installs", 3).select("src_file", "src_line")
+    u = user_filtered(spark, tables_dir, "category", "installs")
+    return AG.keep_top_groups(u, "category", "installs", 3).select("src_file", "src_line")
 
 
 KEEP_TOP_GROUPS_SQL = f"""WITH {FILTERED_CTE}, T AS (
@@ -448,9 +449,10 @@ def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.monthly_totals(listings(spark, tables_dir, *SERIES_COLUMNS))
 
 
-_SERIES_CTE = f"""{LISTINGS_CTE}, S AS (
+def _series_sql(kept_select: str) -> str:
+    return f"""S AS (
   SELECT category, CAST(date_trunc('month', last_updated) AS DATE) AS month, CAST(sum(installs) AS BIGINT) AS installs
-  FROM L WHERE category IS NOT NULL AND last_updated IS NOT NULL GROUP BY 1, 2),
+  FROM ({kept_select}) WHERE last_updated IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2),
 G AS (
   SELECT *, lag(installs) OVER (PARTITION BY category ORDER BY month) AS prev,
     CAST(sum(installs) OVER (PARTITION BY category ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_installs
@@ -459,6 +461,9 @@ GR AS (
   SELECT *, CASE WHEN prev IS NULL THEN 0.0 WHEN prev = 0 THEN (CASE WHEN installs = 0 THEN 0.0 ELSE 'infinity'::DOUBLE END)
     ELSE installs::DOUBLE / prev::DOUBLE - 1.0 END AS growth FROM G)"""
 
+
+_SERIES_CTE = f"""{LISTINGS_CTE}, {_series_sql("SELECT category, last_updated, installs FROM L")}"""
+
 MONTHLY_TOTALS_SQL = f"WITH {_SERIES_CTE} SELECT category, month, installs FROM S"
 
 
@@ -616,19 +621,6 @@ SELECT country, CAST(sum(installs) AS BIGINT) AS total_installs
 FROM K WHERE category IN (SELECT category FROM T) AND country IS NOT NULL GROUP BY country"""
 
 
-def _series_sql(kept_select: str) -> str:
-    return f"""S AS (
-  SELECT category, CAST(date_trunc('month', last_updated) AS DATE) AS month, CAST(sum(installs) AS BIGINT) AS installs
-  FROM ({kept_select}) WHERE last_updated IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2),
-G AS (
-  SELECT *, lag(installs) OVER (PARTITION BY category ORDER BY month) AS prev,
-    CAST(sum(installs) OVER (PARTITION BY category ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_installs
-  FROM S),
-GR AS (
-  SELECT *, CASE WHEN prev IS NULL THEN 0.0 WHEN prev = 0 THEN (CASE WHEN installs = 0 THEN 0.0 ELSE 'infinity'::DOUBLE END)
-    ELSE installs::DOUBLE / prev::DOUBLE - 1.0 END AS growth FROM G)"""
-
-
 def cumulative_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart 4: monthly installs, running totals and growth of T and P categories, with high-growth months flagged."""
     return RP.cumulative_installs(user_filtered(spark, tables_dir, *RP.CUMULATIVE_COLUMNS), 0.25)
