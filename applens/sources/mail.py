@@ -56,19 +56,29 @@ def csv_parts(raw: bytes) -> list[tuple[int, str, bytes]]:
     return out
 
 
+# Decoded payloads are handed back to Spark once this many bytes have gathered.
+FLUSH_BYTES = 64 << 20
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows: dict[str, list] = {"uid": [], "part_no": [], "filename": [], "payload": []}
+    held = 0
     for batch in batches:
         uids = batch.column("uid").to_pylist()
         raws = batch.column("raw")
-        rows = {"uid": [], "part_no": [], "filename": [], "payload": []}
         for i, uid in enumerate(uids):
             for part_no, name, payload in csv_parts(raws[i].as_py()):
                 rows["uid"].append(uid)
                 rows["part_no"].append(part_no)
                 rows["filename"].append(name)
                 rows["payload"].append(payload)
-        if rows["uid"]:
-            yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
+                held += len(payload)
+            if held >= FLUSH_BYTES:
+                yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
+                rows = {k: [] for k in rows}
+                held = 0
+    if rows["uid"]:
+        yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
 
 
 def csv_attachments(messages: DataFrame) -> DataFrame:
