@@ -35,3 +35,18 @@ def test_user_filter_runs_before_the_line_shuffle(spark):
     lines = text.splitlines()
     first_exchange = max(i for i, l in enumerate(lines) if "Exchange hashpartitioning(src_file" in l)
     assert any("Filter" in l for l in lines[first_exchange:])
+
+
+@pytest.mark.parametrize("job, columns", [
+    (catalogue.category_performance, {"src_file", "src_line", "category", "rating", "reviews", "size", "installs", "last_updated"}),
+    (catalogue.installs_by_country, {"src_file", "src_line", "category", "rating", "installs", "country"}),
+    (catalogue.top_categories, {"src_file", "src_line", "category", "rating", "installs"}),
+], ids=lambda v: getattr(v, "__name__", "columns"))
+def test_scans_read_only_used_columns(spark, job, columns):
+    import re
+
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = job(spark, tables("sf0.001"))._jdf.queryExecution().explainString(mode)
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
+    read = {field.split(":")[0] for schema in schemas for field in schema.split(",")}
+    assert read == columns
