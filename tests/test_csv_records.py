@@ -79,3 +79,19 @@ def test_snapshot_changes_against_multiset_differences(spark):
         want[path] = (prev_path, sum(cur.values()), sum((cur - prev).values()), sum((prev - cur).values()))
         prev_path, prev = path, cur
     assert got == want
+
+
+def test_every_record_is_scanned_or_quarantined_once(spark):
+    from applens.jobs import snapshots as jobs
+    from tests.conftest import tables
+
+    d = tables("odd")
+    records = SN.split_snapshots(jobs.drops(spark, d))
+    good = SN.scan_records(records).select("path", "record_no")
+    bad = SN.quarantine_records(records).where("record_no is not null").select("path", "record_no")
+    both = good.unionByName(bad)
+    assert both.count() == both.distinct().count()
+    per_file = both.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.max("record_no").alias("last"), F.min("record_no").alias("first"))
+    assert per_file.where("n != last or first != 1").count() == 0
+    undecodable = SN.quarantine_records(records).where("reason = 'encoding'").select("path")
+    assert undecodable.join(both, "path").count() == 0
