@@ -44,6 +44,31 @@ def arrow_map(df: DataFrame, make_rows: Callable[[Iterator[pa.RecordBatch]], Ite
     return df.mapInArrow(run, types)
 
 
+#: Parts of arrays from many partitions: where a part begins, and its bytes.
+BLOCKS = "block long, data binary"
+
+
+def merged_blocks(parts: DataFrame, add: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type) -> Iterator[tuple[int, np.ndarray]]:
+    """The sum, by `add`, of all parts with the same place, for arrays whose size doesn't depend on the data.
+
+    Parts meet sorted by place and are added up one after the other, so a task holds few of them at a time.
+    """
+
+    def merge(batches):
+        at, total = None, None
+        for batch in batches:
+            for block, data in zip(batch.column("block").to_pylist(), batch.column("data").to_pylist(), strict=True):
+                data = np.frombuffer(data, kind)
+                if block != at and total is not None:
+                    yield {"block": [at], "data": [total.tobytes()]}
+                at, total = block, data if block != at else add(total, data)
+        if total is not None:
+            yield {"block": [at], "data": [total.tobytes()]}
+
+    for row in arrow_map(parts.repartition("block").sortWithinPartitions("block"), merge, BLOCKS).toLocalIterator():
+        yield row["block"], np.frombuffer(row["data"], kind)
+
+
 def texts_of(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text is empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
@@ -58,6 +83,20 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"))
 
 
+#: Groups of keys by a part of their hash; a broadcast of one row for each stays small whatever the tables hold.
+KEY_GROUPS = 1 << 20
+
+
+def may_have_key(docs: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parts `docs` into rows whose `key` may be in `keyed`, and rows whose key certainly isn't.
+
+    A join of the first part moves few of the other rows, unless `keyed` has a great many keys.
+    """
+    group = F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS))
+    groups = F.broadcast(keyed.select(group.alias("key_group")).distinct())
+    return tuple(docs.withColumn("key_group", group).join(groups, "key_group", how).drop("key_group") for how in ("left_semi", "left_anti"))
+
+
 def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """An order-dependent 64-bit hash of two 64-bit hashes, element by element."""
     x = a * np.uint64(0x9E3779B97F4A7C15)

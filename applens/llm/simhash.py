@@ -104,5 +104,4 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Da
     """
     dropped = near_copies(docs, shingle, distance).where("key <> first").select("key").distinct()
     rows = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
-    same = rows["key.id"].eqNullSafe(dropped["key.id"]) & (rows["key.text_hash"] == dropped["key.text_hash"])
-    return rows.join(dropped, same, "left_anti").select("doc.*")
+    return rows.join(dropped, "key", "left_anti").select("doc.*")
