@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applens.llm.common import arrow_map
+from applens.llm.common import arrow_map, doc_field
 
 #: Texts are cut into these pieces, which are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -190,11 +190,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pat
     def run(batches):
         merger, cut = merger_for(shared.value), regex.compile(pattern)
         for batch in batches:
-            for part in _chunks(batch, pc.binary_length(batch.column("text")), CHUNK_BYTES):
-                texts = [t or "" for t in part.column("text").to_pylist()]
+            for part in _chunks(batch, pc.binary_length(doc_field(batch, text_col)), CHUNK_BYTES):
+                texts = [t or "" for t in doc_field(part, text_col).to_pylist()]
                 yield {"doc": part.column("doc"), "ids": merger.encode(texts, cut)}
 
-    return arrow_map(docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text")), run, f"doc {docs.schema.simpleString()}, ids array<int>")
+    return arrow_map(docs.select(F.struct("*").alias("doc")), run, f"doc {docs.schema.simpleString()}, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") -> DataFrame:
@@ -210,7 +210,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") ->
     def run(batches):
         merger = merger_for(shared.value)
         for batch in batches:
-            for part in _chunks(batch, pc.list_value_length(batch.column("ids")), CHUNK_BYTES // 4):
-                yield {"doc": part.column("doc"), "decoded": merger.decode(part.column("ids"))}
+            for part in _chunks(batch, pc.list_value_length(doc_field(batch, ids_col)), CHUNK_BYTES // 4):
+                yield {"doc": part.column("doc"), "decoded": merger.decode(doc_field(part, ids_col))}
 
-    return arrow_map(encoded.select(F.struct("*").alias("doc"), F.col(ids_col).alias("ids")), run, f"doc {encoded.schema.simpleString()}, decoded binary")
+    return arrow_map(encoded.select(F.struct("*").alias("doc")), run, f"doc {encoded.schema.simpleString()}, decoded binary")

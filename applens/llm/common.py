@@ -74,6 +74,11 @@ def texts_of(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def doc_field(batch: pa.RecordBatch, name: str = "text") -> pa.Array:
+    """A column within the struct `doc`."""
+    return batch.column("doc").field(name)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
@@ -107,18 +112,28 @@ def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
+class Runs:
+    """Hashes of runs of consecutive symbols; those of long runs are made from those of runs half as long."""
+
+    def __init__(self, symbols: np.ndarray):
+        self.levels = [symbols]
+
+    def at(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the run of `length` symbols from each of `starts`, which must all lie within the symbols."""
+        if not len(starts):
+            return np.empty(0, np.uint64)
+        result, done = None, 0
+        for level in range(length.bit_length()):
+            if level == len(self.levels):
+                half, size = self.levels[-1], 1 << level - 1
+                self.levels.append(mix(half[:-size], half[size:]))
+            if length >> level & 1:
+                part = self.levels[level][starts + done]
+                result = part if result is None else mix(result, part)
+                done += 1 << level
+        return mix(result, np.uint64(length))
+
+
 def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """Hash every run of `length` consecutive symbols, by joining the hashes of ever longer runs."""
-    count = len(symbols) - length + 1
-    if count <= 0:
-        return np.empty(0, np.uint64)
-    size, current, done, result = 1, symbols, 0, None
-    while True:
-        if length & size:
-            part = current[done : done + count]
-            result = part if result is None else mix(result, part)
-            done += size
-        if done == length:
-            return mix(result, np.uint64(length))
-        current = mix(current[: len(current) - size], current[size:])
-        size *= 2
+    """The hash of every run of `length` consecutive symbols."""
+    return Runs(symbols).at(np.arange(len(symbols) - length + 1), length)

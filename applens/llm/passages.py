@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applens.llm.common import BLOCKS, arrow_map, merged_blocks, row_key, run_hashes, stored
+from applens.llm.common import BLOCKS, arrow_map, merged_blocks, row_key, stored
 from applens.llm.repeats import Windows, cut, repeated_spans, stretch_rows, symbol_chunks
 
 #: Rows of a sketch, and the smallest and largest number of its counters in a row, as powers of two.
@@ -48,9 +48,8 @@ def sketch(docs: DataFrame, windows: Windows, bits: int) -> np.ndarray:
     def fill(batches):
         packed = np.zeros((ROWS, 1 << bits - 2), np.uint8)
         for batch in batches:
-            for _, symbols, ends in symbol_chunks(batch, windows):
-                anchor, _, _ = windows.stretches(symbols, ends)
-                core = run_hashes(symbols, windows.core)[anchor]
+            for _, runs, ends in symbol_chunks(batch, windows):
+                core = runs.at(windows.stretches(runs, ends)[0], windows.core)
                 for row in range(ROWS):
                     cell, times = np.unique(counters(core, row, bits), return_counts=True)
                     mine, at = np.minimum(times, 2).astype(np.uint8) << (2 * (cell & 3)).astype(np.uint8), cell >> 2
@@ -93,5 +92,5 @@ def remove_passages(docs: DataFrame, length: int = 35) -> DataFrame:
             seen &= shared.value[row, cell >> 2] >> (2 * (cell & 3)).astype(np.uint8) & 3 >= 2
         return seen
 
-    likely = stored(stretch_rows(docs, windows, repeated), "likely-repeats")
+    likely = stored(stretch_rows(docs, windows, repeated).withColumnRenamed("part0", "core"), "likely-repeats")
     return cut(docs, repeated_spans(docs, likely, windows), length, bytes.split, b" ")

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applens.llm.common import BLOCKS, arrow_map, merged_blocks, texts_of
+from applens.llm.common import BLOCKS, arrow_map, doc_field, merged_blocks, texts_of
 
 #: Words are told apart by `GROUPS` groups of as many members: frequent ones each by itself, the rest by their ends and length.
 GROUPS = 32
@@ -160,7 +160,7 @@ def score(docs: DataFrame, known: dict[bytes, int], net: dict[str, np.ndarray])
         known, net = shared.value
         for batch in batches:
             sizes, sums = [], []
-            for texts in text_chunks(texts_of(batch.column("text")), known):
+            for texts in text_chunks(texts_of(doc_field(batch)), known):
                 scores = np.concatenate([np.zeros(1), *(predict(net, texts.tokens, texts.at[k : k + BATCH]) for k in range(0, len(texts.at), BATCH))]).cumsum()
                 ends = texts.sizes.cumsum()
                 sizes.append(texts.sizes)
@@ -170,4 +170,4 @@ def score(docs: DataFrame, known: dict[bytes, int], net: dict[str, np.ndarray])
             yield {"doc": batch.column("doc"), "n_words": n.astype(np.int64), "log_likelihood": total, "mean_log_likelihood": mean}
 
     schema = f"doc {docs.schema.simpleString()}, n_words long, log_likelihood double, mean_log_likelihood double"
-    return arrow_map(docs.select(F.struct("*").alias("doc"), "text"), run, schema)
+    return arrow_map(docs.select(F.struct("*").alias("doc")), run, schema)

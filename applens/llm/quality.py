@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applens.llm.boosting import Forest, fit
-from applens.llm.common import arrow_map, mix, run_hashes, texts_of
+from applens.llm.common import arrow_map, doc_field, mix, run_hashes, texts_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: What the trees see, and how the score may change with it: +1 only upwards, -1 only downwards, 0 freely.
@@ -129,9 +129,9 @@ def judge(docs: DataFrame, model: tuple[Forest, float] | None) -> DataFrame:
     def apply(batches):
         for batch in batches:
             doc = batch.column("doc")
-            counts, features = statistics(texts_of(batch.column("text")))
+            counts, features = statistics(texts_of(doc_field(batch)))
             fine = passes_limits(counts)
             score = model[0].score(features) if model else [None] * len(fine)
             yield {"doc": doc, **counts, "base_failed": ~fine, "score": score, "kept": fine & (score >= model[1]) if model else fine}
 
-    return arrow_map(docs.select(F.struct("*").alias("doc"), "text"), apply, schema)
+    return arrow_map(docs.select(F.struct("*").alias("doc")), apply, schema)

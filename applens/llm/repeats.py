@@ -15,10 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applens.llm.common import arrow_map, may_have_key, mix, row_key, run_hashes, stored, texts_of
+from applens.llm.common import Runs, arrow_map, doc_field, may_have_key, mix, row_key, stored, texts_of
 
 #: Symbols that are hashed at a time at most, unless one text has more.
-CHUNK = 2_000_000
+CHUNK = 1 << 18
 PLACE_BITS = 30
 
 
@@ -38,13 +38,13 @@ class Windows:
     def core(self) -> int:
         return self.length - self.reach + 1
 
-    def stretches(self, symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def stretches(self, runs: Runs, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Anchor, first start and last start of each stretch of windows; `ends` has where the texts end."""
-        count = len(symbols) - self.length + 1
+        count = len(runs.levels[0]) - self.length + 1
         if count <= 0:
             return (np.empty(0, np.int64),) * 3
         low = np.uint64((1 << PLACE_BITS) - 1)
-        least = run_hashes(symbols, self.gram)
+        least = runs.at(np.arange(len(runs.levels[0]) - self.gram + 1), self.gram)
         least = least & ~low | np.arange(len(least), dtype=np.uint64)
         size = 1
         while size * 2 <= self.reach:
@@ -59,50 +59,50 @@ class Windows:
 
 
 def symbol_chunks(batch, windows: Windows, text: str = "text"):
-    """For groups of rows of a batch: the first row, their symbols in one array, and where each row's symbols end."""
+    """For groups of rows of a batch: the first row, the runs of their joint symbols, and where each row's symbols end."""
     held, size, first = [], 0, 0
     for row, value in enumerate(texts_of(batch.column(text))):
         held.append(windows.symbols(value))
         size += len(held[-1])
         if size >= CHUNK:
-            yield first, np.concatenate(held), np.cumsum([len(h) for h in held])
+            yield first, Runs(np.concatenate(held)), np.cumsum([len(h) for h in held])
             held, size, first = [], 0, row + 1
     if held:
-        yield first, np.concatenate(held), np.cumsum([len(h) for h in held])
+        yield first, Runs(np.concatenate(held)), np.cumsum([len(h) for h in held])
 
 
-def stretch_rows(docs: DataFrame, windows: Windows, wanted: Callable[[np.ndarray], np.ndarray] | None = None, cuts: tuple[int, ...] = ()) -> DataFrame:
-    """A row for each stretch of windows: `key`, `start`, `windows`, the hash `core` and the hash `span` of all its symbols.
+def stretch_rows(docs: DataFrame, windows: Windows, wanted: Callable[[np.ndarray], np.ndarray] | None = None, parts: int = 1) -> DataFrame:
+    """A row for each stretch of windows: `key`, `start`, `windows`, the hash `span` of all its symbols, and its core.
 
-    With `wanted`, only stretches whose core hashes it picks. For each length in `cuts`, the hash of so many symbols
-    from the anchor, less those of the lengths before, is added as `part0`, `part1` and so on.
+    The hash of the core comes in as many equal parts as asked for, `part0` and so on. With `wanted`, there are rows only
+    for cores that it picks by the hash of the first part.
     """
 
     def run(batches):
         for batch in batches:
             keys = batch.column("key")
-            for first, symbols, ends in symbol_chunks(batch, windows):
-                anchor, start, last = windows.stretches(symbols, ends)
-                core = run_hashes(symbols, windows.core)[anchor]
+            for first, runs, ends in symbol_chunks(batch, windows):
+                anchor, start, last = windows.stretches(runs, ends)
                 if wanted is not None:
-                    picked = wanted(core)
-                    anchor, start, last, core = anchor[picked], start[picked], last[picked], core[picked]
-                whole = run_hashes(symbols, windows.length)
-                span = mix(mix(whole[start], whole[last]), ((last - start) << 32 | (anchor - start)).astype(np.uint64)) if len(start) else core
+                    picked = wanted(runs.at(anchor, windows.core // parts))
+                    anchor, start, last = anchor[picked], start[picked], last[picked]
+                shape = ((last - start) << 32 | (anchor - start)).astype(np.uint64)
+                span = mix(mix(runs.at(start, windows.length), runs.at(last, windows.length)), shape)
                 row = np.searchsorted(ends, start, side="right")
-                parts = {f"part{k}": run_hashes(symbols, b - a)[anchor + a].view(np.int64) for k, (a, b) in enumerate(zip((0, *cuts), cuts))}
+                cuts = [windows.core * k // parts for k in range(parts + 1)]
+                core = {f"part{k}": runs.at(anchor + cuts[k], cuts[k + 1] - cuts[k]).view(np.int64) for k in range(parts)}
                 begin = np.append(0, ends)[row]
-                yield {"key": keys.take(row + first), "start": start - begin, "windows": last - start + 1, "core": core.view(np.int64), "span": span.view(np.int64), **parts}
+                yield {"key": keys.take(row + first), "start": start - begin, "windows": last - start + 1, "span": span.view(np.int64), **core}
 
     rows = docs.select(row_key().alias("key"), "text")
-    extra = "".join(f", part{k} long" for k in range(len(cuts)))
-    return arrow_map(rows, run, f"key {rows.schema['key'].dataType.simpleString()}, start int, windows int, core long, span long{extra}")
+    core = "".join(f", part{k} long" for k in range(parts))
+    return arrow_map(rows, run, f"key {rows.schema['key'].dataType.simpleString()}, start int, windows int, span long{core}")
 
 
 def repeated_spans(docs: DataFrame, stretches: DataFrame, windows: Windows) -> DataFrame:
     """The repeated windows of each document, as `key` and `spans`, an array of the first and last start of windows.
 
-    `stretches` must hold all stretches whose core occurs twice or more; others do no harm. Stretches that are equal as a
+    `stretches` has the columns of `stretch_rows`, with the hash of the whole core as `core`. It must hold all stretches whose core occurs twice or more; others do no harm. Stretches that are equal as a
     whole repeat as a whole. Where the stretches with one core differ, one of each kind is taken apart into its windows,
     which are then counted. Counts are summed before each shuffle, and no step needs all stretches of a core together.
     """
@@ -115,12 +115,12 @@ def repeated_spans(docs: DataFrame, stretches: DataFrame, windows: Windows) -> D
     def take_apart(batches):
         for batch in batches:
             stretches = batch.column("stretches").to_pylist()
-            for first, symbols, ends in symbol_chunks(batch, windows):
-                hashes, out = run_hashes(symbols, windows.length), {"row": [], "start": [], "core": [], "window": [], "lone": []}
+            for first, runs, ends in symbol_chunks(batch, windows):
+                out = {"row": [], "start": [], "core": [], "window": [], "lone": []}
                 for row, begin in enumerate(np.append(0, ends[:-1]).tolist(), first):
                     for s in stretches[row]:
                         starts = np.arange(s["start"], s["start"] + s["windows"])
-                        for name, value in (("row", row), ("start", starts), ("core", s["core"]), ("lone", s["lone"]), ("window", hashes[begin + starts].view(np.int64))):
+                        for name, value in (("row", row), ("start", starts), ("core", s["core"]), ("lone", s["lone"]), ("window", runs.at(begin + starts, windows.length).view(np.int64))):
                             out[name].append(np.broadcast_to(value, len(starts)))
                 columns = {k: np.concatenate(v) for k, v in out.items()}
                 yield {"key": batch.column("key").take(columns.pop("row"))} | columns
@@ -145,7 +145,7 @@ def cut(docs: DataFrame, spans: DataFrame, length: int, parts: Callable[[bytes],
     def run(batches):
         for batch in batches:
             out = {"n_symbols": [], "n_removed": [], "n_spans": [], "kept": []}
-            for text, spans in zip(texts_of(batch.column("text")), batch.column("spans").to_pylist(), strict=True):
+            for text, spans in zip(texts_of(doc_field(batch)), batch.column("spans").to_pylist(), strict=True):
                 symbols = parts(text)
                 edges = np.zeros(len(symbols) + 1, np.int64)
                 np.add.at(edges, [s["start"] for s in spans or []], 1)
@@ -158,8 +158,8 @@ def cut(docs: DataFrame, spans: DataFrame, length: int, parts: Callable[[bytes],
                     out[name].append(value)
             yield {"doc": batch.column("doc")} | out
 
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("doc"), "text")
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
     spans = stored(spans, "repeated-spans")
     touched, rest = may_have_key(rows, spans)
     whole = rest.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    return arrow_map(touched.join(spans, "key", "left").unionByName(whole).select("doc", "text", "spans"), run, schema)
+    return arrow_map(touched.join(spans, "key", "left").unionByName(whole).select("doc", "spans"), run, schema)

@@ -22,19 +22,22 @@ def byte_windows(length: int) -> Windows:
     return Windows(byte_hashes, length, reach, min(24, length - reach + 1))
 
 
-def repeated_positions(positions: DataFrame, rounds: int) -> DataFrame:
-    """The rows of `positions` whose string is found twice or more, by prefix doubling.
+#: Ranks that a position gets from the text itself, each for a string as long as all before it.
+PARTS = 2
 
-    A position's first rank stands for the string of some length that begins there (`part0`). Each round sorts positions
-    by rank and drops those whose rank is unique. The others are ranked anew by the pair of their rank and that of the
-    string behind it (`part1` and so on), which doubles the length.
+
+def rank_repeated(positions: DataFrame, parts: int) -> DataFrame:
+    """Ranks text positions by prefix doubling, and drops those that turn out to be unique.
+
+    A position's first rank (`part0`) stands for the string that begins there. Each round sorts the positions by rank and
+    drops those whose rank no other has. The rest are ranked anew by the pair of their rank and that of the string
+    behind it (`part1` and so on). The last rank, not yet compared, is returned as `core`.
     """
-    ranked = positions.withColumn("rank", F.col("part0"))
-    for k in range(rounds):
-        if k:
-            ranked = ranked.withColumn("rank", F.xxhash64("rank", f"part{k}"))
-        again = ranked.groupBy("rank").count().where("count > 1").select("rank")
-        ranked = stored(ranked.join(again, "rank"), f"repeated-positions-{k}")
+    ranked = positions.withColumnRenamed("part0", "core")
+    for k in range(1, parts):
+        again = ranked.groupBy("core").count().where("count > 1").select("core")
+        ranked = ranked.join(again, "core").withColumn("core", F.xxhash64("core", f"part{k}")).drop(f"part{k}")
+        ranked = stored(ranked, f"repeated-positions-{k}")
     return ranked
 
 
@@ -51,8 +54,6 @@ def remove_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     have it in the same place.
     """
     windows = byte_windows(length)
-    first = max(1, windows.core // 4)
-    lengths = (first, 2 * first) if windows.core >= 4 else (windows.core,)
-    positions = stored(stretch_rows(docs, windows, cuts=lengths), "text-positions")
-    again = repeated_positions(positions, len(lengths))
-    return cut(docs, repeated_spans(docs, again.select("key", "start", "windows", "core", "span"), windows), length, bytes, b"")
+    parts = min(PARTS, windows.core)
+    positions = stored(stretch_rows(docs, windows, parts=parts), "text-positions")
+    return cut(docs, repeated_spans(docs, rank_repeated(positions, parts), windows), length, bytes, b"")
