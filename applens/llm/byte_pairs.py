@@ -22,7 +22,9 @@ SHORT = 48
 #: Steps that a query for a longer piece takes before the next one goes on, to bound the steps held in memory.
 STEPS = 32
 #: Pieces whose tokens a worker remembers, and bytes of text that it cuts at a time.
-REMEMBERED, CHUNK_BYTES = 600_000, 4_000_000
+REMEMBERED, CHUNK_BYTES = 300_000, 1_500_000
+#: Pieces that one query merges.
+GROUP = 8_000
 
 # Each row is a token with the one behind it (-1 at the end of a word); `pos` counts without gaps.
 MERGE_SHORT = """
@@ -118,8 +120,8 @@ class Merger:
         in_bytes = lambda p: self.byte[np.frombuffer(p.encode(), np.uint8)]
         rest = [p for p, token in whole.items() if token is None]
         short = [p for p in rest if len(p) <= SHORT]
-        for first in range(0, len(short), 20_000):
-            group = short[first : first + 20_000]
+        for first in range(0, len(short), GROUP):
+            group = short[first : first + GROUP]
             tokens = self._merge([in_bytes(p) for p in group], MERGE_SHORT)["tokens"].combine_chunks()
             self._keep(group, tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy())
         for piece in [p for p in rest if len(p) > SHORT]:
