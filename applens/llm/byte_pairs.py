@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applens.llm.common import arrow_map, doc_field
+from applens.llm.common import arrow_map, doc_field, slices
 
 #: Texts are cut into these pieces, which are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -168,16 +168,6 @@ def merger_for(ranks: dict[bytes, int]) -> Merger:
     return _mergers[key]
 
 
-def _chunks(batch: pa.RecordBatch, size_of: pa.Array, most: int):
-    """Slices of a batch whose rows add up to about `most`, at least one row each."""
-    ends, first = np.cumsum(size_of.fill_null(0).to_numpy()), 0
-    while first < len(ends):
-        before = ends[first - 1] if first else 0
-        after = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
-        yield batch.slice(first, after - first)
-        first = after
-
-
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """All columns of `docs` as the struct `doc`, and its text's token ids as the array `ids`.
 
@@ -192,7 +182,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pat
     def run(batches):
         merger, cut = merger_for(shared.value), regex.compile(pattern)
         for batch in batches:
-            for part in _chunks(batch, pc.binary_length(doc_field(batch, text_col)), CHUNK_BYTES):
+            for part in slices(batch, pc.binary_length(doc_field(batch, text_col)), CHUNK_BYTES):
                 texts = [t or "" for t in doc_field(part, text_col).to_pylist()]
                 yield {"doc": part.column("doc"), "ids": merger.encode(texts, cut)}
 
@@ -212,7 +202,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") ->
     def run(batches):
         merger = merger_for(shared.value)
         for batch in batches:
-            for part in _chunks(batch, pc.list_value_length(doc_field(batch, ids_col)), CHUNK_BYTES // 4):
+            for part in slices(batch, pc.list_value_length(doc_field(batch, ids_col)), CHUNK_BYTES // 4):
                 yield {"doc": part.column("doc"), "decoded": merger.decode(doc_field(part, ids_col))}
 
     return arrow_map(encoded.select(F.struct("*").alias("doc")), run, f"doc {encoded.schema.simpleString()}, decoded binary")

@@ -79,6 +79,16 @@ def doc_field(batch: pa.RecordBatch, name: str = "text") -> pa.Array:
     return batch.column("doc").field(name)
 
 
+def slices(batch: pa.RecordBatch, size_of: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose rows add up to about `most`, at least one row each."""
+    ends, first = np.cumsum(size_of.fill_null(0).to_numpy()), 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        after = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield batch.slice(first, after - first)
+        first = after
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

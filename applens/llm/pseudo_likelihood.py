@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import chain, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -56,10 +57,12 @@ class Texts:
         pad, tail = max(map(abs, CONTEXT)), TOKENS - FREQUENT
         words = [t.split() for t in texts]
         self.sizes = np.array([len(w) for w in words], np.int64)
-        of = lambda w: known[w] if w in known else FREQUENT + (w[0] * 31 + w[-1] * 7 + len(w) * 101) % tail
-        flat = np.fromiter((of(w) for ws in words for w in ws), np.int64, self.sizes.sum())
+        found = map(known.get, chain.from_iterable(words), repeat(-1))
+        flat = np.fromiter(found, np.int64, self.sizes.sum())
+        rare = [w for w, k in zip(chain.from_iterable(words), flat.tolist()) if k < 0]
+        flat[flat < 0] = [FREQUENT + (w[0] * 31 + w[-1] * 7 + len(w) * 101) % tail for w in rare]
         self.at = np.arange(len(flat)) + pad * (1 + np.repeat(np.arange(len(texts)), self.sizes))
-        self.tokens = np.full(len(flat) + pad * (len(texts) + 1), TOKENS)
+        self.tokens = np.full(len(flat) + pad * (len(texts) + 1), TOKENS, np.uint16)  # numbers of 16 bits are sorted fast
         self.tokens[self.at] = flat
 
 
@@ -73,8 +76,10 @@ def text_chunks(texts: list[bytes], known: dict[bytes, int]):
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x / x.sum(1, keepdims=True)
+    """Shares of exponentials; the limits keep them and their sum within the range of 32-bit numbers."""
+    x = np.exp(np.clip(x, -80, 80, out=x), out=x)
+    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
+    return x
 
 
 def predict(net: dict[str, np.ndarray], tokens: np.ndarray, at: np.ndarray, gradient: bool = False):

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applens.llm.boosting import Forest, fit
-from applens.llm.common import arrow_map, doc_field, mix, run_hashes, texts_of
+from applens.llm.common import arrow_map, doc_field, mix, run_hashes, slices, texts_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: What the trees see, and how the score may change with it: +1 only upwards, -1 only downwards, 0 freely.
@@ -28,6 +29,8 @@ SYMBOLS, DIGITS, UPPER, PUNCTUATION = b"#*$%&|<>", b"0123456789", bytes(range(65
 MAX_LABELLED = 20_000
 #: Share of good documents with labels that the score's threshold lets pass.
 KEEP_GOOD = 0.995
+#: Bytes of text that a task takes statistics of at a time, unless one text has more.
+CHUNK_BYTES = 1 << 20
 
 
 def repeated_words(words: list[list[bytes]], window: int = 5) -> np.ndarray:
@@ -82,6 +85,12 @@ def statistics(texts: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
     return counts, features
 
 
+def text_slices(batches, texts):
+    """Parts of the batches with about `CHUNK_BYTES` of text, as the words of all texts of a part are held at once."""
+    for batch in batches:
+        yield from slices(batch, pc.binary_length(texts(batch)), CHUNK_BYTES)
+
+
 def passes_limits(counts: dict[str, np.ndarray]) -> np.ndarray:
     """At least 10 words, of which at most a fifth lie in repeated runs."""
     return (counts["n_words"] >= 10) & (100 * counts["n_repeat_words"] <= 20 * counts["n_words"])
@@ -98,7 +107,7 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
     def measure(batches):
-        for batch in batches:
+        for batch in text_slices(batches, lambda b: b.column("text")):
             counts, features = statistics(texts_of(batch.column("text")))
             fine = passes_limits(counts)
             yield {"doc_id": batch.column("doc_id").filter(fine), "quality": batch.column("quality").filter(fine), "features": list(features[fine])}
@@ -127,7 +136,7 @@ def judge(docs: DataFrame, model: tuple[Forest, float] | None) -> DataFrame:
     schema = f"doc {docs.schema.simpleString()}, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, score double, kept boolean"
 
     def apply(batches):
-        for batch in batches:
+        for batch in text_slices(batches, doc_field):
             doc = batch.column("doc")
             counts, features = statistics(texts_of(doc_field(batch)))
             fine = passes_limits(counts)
