@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from applens.functions import formatting as FMT
 from applens.operators import aggregates as AG
 from applens.operators import filters as FL
 from applens.schema import PAGE_MIN_INSTALLS, PAGE_MIN_RATING
@@ -53,7 +54,7 @@ def snapshot_kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     filled = joined.select(
         "path", "snapshot_at",
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("total_apps", "total_installs", "total_reviews", "rated_rows")],
-        F.coalesce(F.col("rating_sum"), F.lit(0).cast("decimal(28,10)")).alias("rating_sum"),
+        F.coalesce(F.col("rating_sum"), F.lit(0).cast(FMT.RATING_SUM_DECIMAL)).alias("rating_sum"),
     )
     return AG.kpi_tiles(filled)
 

@@ -95,6 +95,17 @@ def keep_top_groups(df: DataFrame, key: str = "category", measure: str = "instal
     return df.join(F.broadcast(top), on=key, how="left_semi")
 
 
+def keep_top_cells(cells: DataFrame, key: str, measure: str, k: int) -> DataFrame:
+    """Of a table already summed by `key` and another column, the rows of the top k non-null keys.
+
+    Ranks as `top_groups` does, but in one pass: the windows only see one row for each pair of values.
+    """
+    total = F.coalesce(F.sum(measure).over(Window.partitionBy(key)), F.lit(0))
+    ranked = cells.where(F.col(key).isNotNull()).withColumn("key_total", total)
+    ranked = ranked.withColumn("key_rank", F.dense_rank().over(Window.orderBy(F.desc("key_total"), F.asc(key))))
+    return ranked.where(F.col("key_rank") <= k).drop("key_total", "key_rank")
+
+
 def share_of_total(df: DataFrame, key: str, measure: str = "installs") -> DataFrame:
     """Per non-null key: total and its share of the sum over all keys (null when that sum is 0).
 
@@ -113,13 +124,14 @@ def exact_double_sum(c: str, dtype: str = "decimal(38,6)") -> Column:
     return F.coalesce(F.sum(F.col(c).cast(dtype)), F.lit(0)).cast("double")
 
 
-def exact_double_mean(c: str, dtype: str = "decimal(18,10)") -> Column:
-    """Mean of a double column from an exact decimal sum, rounded once to the nearest double.
+def exact_rating_mean(c: str) -> Column:
+    """Mean of a rating column from an exact decimal sum, rounded once to the nearest double.
 
-    The decimal quotient keeps 20 places, so the result does not depend on
-    row order and equals the correctly rounded mean. Null when no values.
+    The quotient keeps 20 places (fewer for sums beyond 18 digits), so the result does not depend on row order and
+    equals the correctly rounded mean. Null when no values.
     """
-    return F.try_divide(F.sum(F.col(c).cast(dtype)), F.count(c)).cast("double")
+    total = F.sum(FMT.exact_rating(F.col(c)))
+    return F.coalesce(F.try_divide(total.try_cast("decimal(28,10)"), F.count(c)).cast("double"), F.try_divide(total, F.count(c)).cast("double"))
 
 
 def category_measures(df: DataFrame) -> DataFrame:
@@ -131,7 +143,7 @@ def category_measures(df: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_apps"),
             _long_sum("installs").alias("total_installs"),
             F.avg("installs").alias("avg_installs"),
-            exact_double_mean("rating").alias("avg_rating"),
+            exact_rating_mean("rating").alias("avg_rating"),
             _long_sum("reviews").alias("total_reviews"),
             exact_double_sum("revenue").alias("total_revenue"),
         )

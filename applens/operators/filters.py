@@ -106,5 +106,5 @@ def filter_local_hours(
     df: DataFrame, ts_column: str, start: int = 9, end: int = 17, zone: str = FMT.INDIA_ZONE
 ) -> DataFrame:
     """start <= local hour < end on `zone`'s clock; the range does not wrap past midnight."""
-    h = FMT.local_hour(F.col(ts_column), zone, df.sparkSession)
+    h = FMT.local_hour(F.col(ts_column), zone)
     return df.where((h >= start) & (h < end))

@@ -37,7 +37,7 @@ def category_performance(u: DataFrame, k: int = 10) -> DataFrame:
     ).where(F.col("category").isNotNull())
     per_cat = kept.groupBy("category").agg(
         F.coalesce(F.sum("installs"), F.lit(0)).cast("long").alias("total"),
-        AG.exact_double_mean("rating").alias("avg_rating"),
+        AG.exact_rating_mean("rating").alias("avg_rating"),
         F.coalesce(F.sum("reviews"), F.lit(0)).cast("long").alias("total_reviews"),
     )
     top = per_cat.orderBy(F.desc("total"), F.asc("category")).limit(k)
@@ -77,17 +77,20 @@ def free_vs_paid_share(u: DataFrame) -> DataFrame:
 def free_vs_paid_top_categories(u: DataFrame, k: int = 3, max_name: int = 30) -> DataFrame:
     """Chart 2, app version: mean installs and revenue per type within the top k categories."""
     kept = FL.filter_name_length(_broad_free_vs_paid(u), max_name)
-    in_top = AG.keep_top_groups(kept, "category", "installs", k).where(F.col("type").isNotNull())
+    cells = kept.groupBy("category", "type").agg(
+        F.sum("installs").alias("installs"), F.count("installs").alias("n"), F.sum(F.col("revenue").cast("decimal(38,6)")).alias("revenue")
+    )
+    in_top = AG.keep_top_cells(cells, "category", "installs", k).where(F.col("type").isNotNull())
     return in_top.groupBy("type").agg(
-        F.avg("installs").alias("avg_installs"), AG.exact_double_sum("revenue").alias("total_revenue")
+        F.try_divide(F.sum("installs"), F.sum("n")).alias("avg_installs"), AG.exact_double_sum("revenue").alias("total_revenue")
     )
 
 
 def installs_by_country(u: DataFrame, k: int = 5, excluded_prefixes: tuple[str, ...] = ("A", "C", "G", "S")) -> DataFrame:
     """Chart 3: installs per country for the top k categories not starting with the excluded letters."""
     kept = FL.filter_not_prefix(u, "category", list(excluded_prefixes))
-    in_top = AG.keep_top_groups(kept, "category", "installs", k)
-    return AG.group_sum(in_top, "country", "installs", "total_installs")
+    cells = kept.groupBy("category", "country").agg(F.sum("installs").alias("installs"))
+    return AG.group_sum(AG.keep_top_cells(cells, "category", "installs", k), "country", "installs", "total_installs")
 
 
 def installs_by_country_all(u: DataFrame) -> DataFrame:

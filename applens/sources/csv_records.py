@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,6 +37,8 @@ RECORD_SCHEMA = T.StructType(
     + [T.StructField(name, T.StringType()) for name in RECORD_FIELDS]
 )
 
+# The largest field size that the parser can be told.
+MAX_FIELD = 2 ** (8 * struct.calcsize("l") - 1) - 1
 _BOM = "﻿"
 
 
@@ -50,7 +54,10 @@ def split_file(source: str, content: bytes) -> list[dict]:
         return [{"source": source, "record_no": None, "status": "encoding", "n_fields": None, "n_header": None}]
     if text.startswith(_BOM):
         text = text[1:]
-    rows = list(csv.reader(io.StringIO(text, newline="")))
+    # Records end at a line feed; a carriage return elsewhere is data, which the parser sees as an unused character.
+    mark = next(chr(c) for c in range(0xFDD0, 0xFDF0) if chr(c) not in text)
+    lines = io.StringIO(re.sub(r"\r(?!\n)", mark, text), newline="\n")
+    rows = [[field.replace(mark, "\r") for field in row] for row in csv.reader(lines)]
     while rows and rows[-1] == []:
         rows.pop()
     if not rows:
@@ -83,7 +90,7 @@ _ARROW_SCHEMA = pa.schema(
 
 
 def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(1 << 30)
+    csv.field_size_limit(MAX_FIELD)
     for batch in batches:
         sources = batch.column("source").to_pylist()
         contents = batch.column("content")

@@ -10,6 +10,7 @@ no file path is ever built from one.
 from __future__ import annotations
 
 import email
+import email.utils
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,10 +50,11 @@ def csv_parts(raw: bytes) -> list[tuple[int, str, bytes]]:
         if part.is_multipart():
             continue
         leaf_no += 1
-        name = part.get_filename()
-        if name is not None and str(name).endswith(".csv"):
+        # get_filename() would trim the name
+        name = part.get_param("filename", part.get_param("name"), "content-disposition")
+        if name is not None and (name := email.utils.collapse_rfc2231_value(name)).endswith(".csv"):
             payload = part.get_payload(decode=True)
-            out.append((leaf_no, str(name), payload if isinstance(payload, bytes) else b""))
+            out.append((leaf_no, name, payload if isinstance(payload, bytes) else b""))
     return out
 
 

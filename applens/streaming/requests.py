@@ -41,7 +41,7 @@ def requests_by_hour_stream(
 ) -> StreamingQuery:
     """Distinct requests per front end and local hour; a request logged twice counts once."""
     once = stream.withWatermark("requested_at", delay).dropDuplicatesWithinWatermark(["request_id"])
-    hour = FMT.local_hour(F.col("requested_at"), zone, stream.sparkSession).cast("int")
+    hour = FMT.local_hour(F.col("requested_at"), zone).cast("int")
     counts = once.groupBy("front_end", hour.alias("hour")).agg(F.count(F.lit(1)).cast("long").alias("n_requests"))
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
         overwrite_sink(out_dir)

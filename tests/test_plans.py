@@ -1,5 +1,7 @@
 """Plan shapes: no cartesian products, no row-at-a-time Python, pruned scans, early filters."""
 
+import re
+
 import pytest
 
 from applens.jobs import catalogue, requests
@@ -33,7 +35,7 @@ def test_kpi_scan_reads_only_needed_columns(spark):
 def test_user_filter_runs_before_the_line_shuffle(spark):
     text = catalogue.kpi_summary(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     lines = text.splitlines()
-    first_exchange = max(i for i, l in enumerate(lines) if "Exchange hashpartitioning(src_file" in l)
+    first_exchange = max(i for i, l in enumerate(lines) if re.search(r"Exchange hashpartitioning\([^)]*src_file", l))
     assert any("Filter" in l for l in lines[first_exchange:])
 
 
@@ -43,8 +45,6 @@ def test_user_filter_runs_before_the_line_shuffle(spark):
     (catalogue.top_categories, {"src_file", "src_line", "category", "rating", "installs"}),
 ], ids=lambda v: getattr(v, "__name__", "columns"))
 def test_scans_read_only_used_columns(spark, job, columns):
-    import re
-
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     text = job(spark, tables("sf0.001"))._jdf.queryExecution().explainString(mode)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
