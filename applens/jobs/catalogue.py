@@ -70,16 +70,10 @@ def _passing_keys(spark: SparkSession, tables_dir: str, keep) -> DataFrame:
 def clean_listings_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write L and, from the same pass, its field-quality counts beside it; return the written table.
 
-    Copies are collapsed on the raw text (a whole-row distinct), the quality
-    counts are observed on those distinct lines while they are cleaned and
-    written, and only the eighteen counts reach the driver.
+    Copies are collapsed on the raw text (a whole-row distinct).
     """
-    out = out_dir or run_folder(spark, "listings")
     lines = raw_listings(spark, tables_dir).distinct()
-    observed, quality = QA.observe_quality(lines)
-    CL.clean_listings(observed).write.mode("overwrite").parquet(f"{out}/listings")
-    spark.createDataFrame(QA.quality_rows(quality.get), QA.QUALITY_SCHEMA).write.mode("overwrite").parquet(f"{out}/quality")
-    return spark.read.parquet(f"{out}/listings")
+    return QA.write_listings(lines, CL.clean_listings, out_dir or run_folder(spark, "listings"))
 
 
 CLEAN_LISTINGS_TABLE_SQL = f"WITH {LISTINGS_CTE} SELECT * FROM L"

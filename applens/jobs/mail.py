@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from applens.operators import quality as QA
 from applens.session import run_folder
 from applens.sources import mail as ML
 from applens.sources.tables import read_table
@@ -46,7 +47,7 @@ def mail_attachment_rows(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def mail_attachments_to_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the latest mailed apps_data.csv into listings; write them and a quarantine beside them.
+    """Clean the latest mailed apps_data.csv into listings; write them, their quality counts and a quarantine.
 
     The quarantine holds malformed records, an undecodable payload
     ('encoding') or, when no such attachment exists, one 'absent' row.
@@ -65,5 +66,4 @@ def mail_attachments_to_listings(spark: SparkSession, tables_dir: str, out_dir:
         F.lit(None).cast("int").alias("n_fields"), F.lit(None).cast("int").alias("n_header"),
     )
     ML.attachment_quarantine(records).unionByName(absent).write.mode("overwrite").parquet(f"{out}/quarantine")
-    ML.attachment_listings(records).write.mode("overwrite").parquet(f"{out}/listings")
-    return spark.read.parquet(f"{out}/listings")
+    return QA.write_listings(records.where(F.col("status") == "ok"), ML.attachment_listings, out)

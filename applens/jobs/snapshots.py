@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from applens.functions import formatting as FMT
 from applens.operators import aggregates as AG
 from applens.operators import filters as FL
+from applens.operators import quality as QA
 from applens.schema import PAGE_MIN_INSTALLS, PAGE_MIN_RATING
 from applens.session import run_folder
 from applens.sources import snapshots as SN
@@ -31,7 +32,7 @@ def quarantine_malformed_rows(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def land_snapshot_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split every file once, write cleaned listings and the quarantine side by side, return the listings.
+    """Split every file once, write cleaned listings, their quality counts and the quarantine side by side, return the listings.
 
     The split records are written first, so the Python split runs once
     per file and both outputs read its result.
@@ -40,8 +41,7 @@ def land_snapshot_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     SN.split_snapshots(drops(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     SN.quarantine_records(records).write.mode("overwrite").parquet(f"{out}/quarantine")
-    SN.land_records(records).write.mode("overwrite").parquet(f"{out}/listings")
-    return spark.read.parquet(f"{out}/listings")
+    return QA.write_listings(records.where(F.col("status") == "ok"), SN.land_records, out)
 
 
 def snapshot_kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,30 @@
-"""Shared pieces of the streaming jobs."""
+"""Shared pieces of the streaming jobs.
+
+Every stream writes what it takes from a micro-batch to folders named
+after the stream and the batch. A batch that is run again after a crash
+replaces its own folders and touches nothing else, and a published table
+is the sum of its parts, so readers never find it missing.
+
+Landed copies count once however late they arrive: a batch is compared
+with the keys taken before, on the days that the batch itself holds.
+Copies are whole-row equal and so fall on the same day; keys are stored by
+day, and a batch reads only the days it needs. No row is ever too late.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+DAY_MICROS = 86_400_000_000
+# Folder levels of a table written by a stream: the batch that wrote the rows, and the day of their key.
+PART, DAY = "part", "key_day"
+
 
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Process all input available now, in as many micro-batches as the source limits ask for, then stop."""
@@ -23,10 +41,45 @@ def run(writer: DataStreamWriter, every_seconds: int | None = None) -> Streaming
     return writer.trigger(processingTime=f"{int(every_seconds)} seconds").start()
 
 
-def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink that replaces the table at `path` with each batch (for complete-mode results)."""
+def part_name(spark: SparkSession, batch_id: int) -> str:
+    """A name for the running micro-batch, the same when it is run again and unlike that of any other stream.
+
+    Spark keeps the stream's id in its checkpoint, so a new checkpoint starts new names.
+    """
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:09d}"
+
+
+def written(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The rows that streams have written under `path`, with their part and day; empty before the first batch."""
+    empty = spark.createDataFrame([], schema).select("*", F.lit("").alias(PART), F.lit(0).alias(DAY))
+    try:
+        return spark.read.schema(empty.schema).parquet(path)
+    except AnalysisException as err:
+        if (err.getCondition() or "") == "PATH_NOT_FOUND":
+            return empty
+        raise
+
+
+def _day(at: str) -> Column:
+    return F.coalesce(F.floor(F.unix_micros(at) / F.lit(DAY_MICROS)), F.lit(-1)).cast("int")
+
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def take_new(
+    batch: DataFrame, path: str, part: str, key: list[str], at: str, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame | None:
+    """Write the rows of `batch` whose key no other part under `path` has, as `keep` gives them; return them.
 
-    return write
+    `at` is the timestamp that copies of a row share; `keep` must leave it and the key in place. Gives None for an
+    empty batch. Only the batch's distinct days come to the driver, one small number for each calendar day.
+    """
+    spark = batch.sparkSession
+    days = [r[0] for r in batch.select(_day(at)).distinct().collect()]
+    if not days:
+        return None
+    taken = written(spark, path, T.StructType([batch.schema[name] for name in key]))
+    taken = taken.where(F.col(DAY).isin(days) & (F.col(PART) != part)).select(DAY, *key)
+    fresh = keep(batch.distinct().withColumn(DAY, _day(at)).join(taken, [DAY, *key], "left_anti"))
+    # Files follow the days; the hint splits a large day over tasks and joins small ones.
+    out = fresh.withColumn(DAY, _day(at)).hint("rebalance", DAY)
+    out.write.mode("overwrite").partitionBy(DAY).parquet(f"{path}/{PART}={part}")
+    return spark.read.schema(out.schema).parquet(f"{path}/{PART}={part}").select(*fresh.columns)

@@ -1,29 +1,32 @@
 """Streams over landed listing files: incremental cleaning and live measures.
 
-Landed copies of a file line are whole-row equal, so they share loaded_at.
-With a watermark on loaded_at, `dropDuplicatesWithinWatermark` remembers
-each line key only until the stream has moved `delay` past it: copies that
-land in a later micro-batch are still dropped, while the dedup state stays
-bounded instead of growing with every line ever seen.
+Landed copies of a file line are whole-row equal and count once, in
+whatever micro-batch they arrive. Live measures keep partial sums for each
+micro-batch; a reader adds them up, which takes a few rows per batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from applens.functions import formatting as FMT
 from applens.operators import aggregates as AG
 from applens.operators import cleaning as CL
 from applens.operators import filters as FL
 from applens.operators import quality as QA
 from applens.operators import trends as TR
-from applens.schema import LISTING_KEY, PAGE_MIN_INSTALLS, PAGE_MIN_RATING, RAW_LISTINGS_SCHEMA
-from applens.streaming.common import overwrite_sink, run
+from applens.schema import CLEANED_LISTINGS_SCHEMA, LISTING_KEY, PAGE_MIN_INSTALLS, PAGE_MIN_RATING, RAW_LISTINGS_SCHEMA
+from applens.streaming.common import PART, part_name, run, take_new, written
 
-# How far behind the newest loaded_at a landed line may arrive and still be counted. loaded_at is the landing
-# time, so lines arrive almost in order; Spark drops lines later than this, and keeps line keys this long.
-DEFAULT_DELAY = "7 days"
+KPI_SUMS = (
+    f"total_apps bigint, total_installs bigint, total_reviews bigint, rating_sum {FMT.RATING_SUM_DECIMAL}, rated_rows bigint"
+)
+CATEGORY_SUMS = "category string, total_installs bigint, n_apps bigint"
+MONTHLY_SUMS = "category string, month date, installs bigint"
 
 
 def listing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,86 +36,105 @@ def listing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def once_per_line(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop landed copies of a file line, across micro-batches."""
-    return stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(LISTING_KEY)
+def incremental_clean(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, every_seconds: int | None = None
+) -> StreamingQuery:
+    """Append each new file line, cleaned, to the table that `cleaned_listings` reads.
 
+    The field-quality counts of each micro-batch's new lines are observed in
+    the same pass as the append and written beside them (`quality_counts`).
+    """
 
-QUALITY_METRICS = "listing_quality"
+    def take(batch: DataFrame, batch_id: int) -> None:
+        part, counts = part_name(batch.sparkSession, batch_id), Observation()
 
+        def clean(new: DataFrame) -> DataFrame:
+            return CL.clean_listings(new.observe(counts, *QA.quality_metrics()))
 
-def incremental_clean(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, every_seconds: int | None = None,
-    quality_dir: str | None = None,
-) -> StreamingQuery:
-    """Append each new file line, cleaned, to the table at out_dir (exactly once via the file sink log).
+        if take_new(batch, f"{out_dir}/listings", part, LISTING_KEY, "loaded_at", clean) is not None:
+            rows = batch.sparkSession.createDataFrame(QA.quality_rows(counts.get), QA.QUALITY_SCHEMA)
+            rows.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/quality/{PART}={part}")
 
-    With `quality_dir`, the field-quality counts of every micro-batch are
-    observed on its new lines in the same pass as the append and, when the
-    run over the available input ends, appended to the table at quality_dir
-    with the batch id.
-    """
-    lines = once_per_line(stream, delay)
-    if quality_dir:
-        lines = lines.observe(QUALITY_METRICS, *QA.quality_metrics())
-    cleaned = CL.clean_listings(lines)
-    writer = cleaned.writeStream.format("parquet").option("path", out_dir).option(
-        "checkpointLocation", checkpoint_dir
-    ).outputMode("append")
-    query = run(writer, every_seconds)
-    if quality_dir and every_seconds is None:
-        publish_batch_quality(stream.sparkSession, query, quality_dir)
-    return query
-
-
-def publish_batch_quality(spark: SparkSession, query: StreamingQuery, quality_dir: str) -> None:
-    """Append the observed per-batch quality counts of a finished run (a few numbers per batch)."""
-    rows = []
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(QUALITY_METRICS)
-        if metrics is not None and metrics["n_rows"]:  # batches that only advance the watermark see no lines
-            rows += [(progress.batchId, *r) for r in QA.quality_rows(metrics.asDict())]
-    if rows:
-        spark.createDataFrame(rows, "batch_id bigint, " + QA.QUALITY_SCHEMA).write.mode("append").parquet(quality_dir)
-
-
-def _complete_to_table(
-    result: DataFrame, out_dir: str, checkpoint_dir: str, every_seconds: int | None = None
+    return run(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(take), every_seconds)
+
+
+def cleaned_listings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The listings that `incremental_clean` has written so far."""
+    return written(spark, f"{out_dir}/listings", CLEANED_LISTINGS_SCHEMA).select(*CLEANED_LISTINGS_SCHEMA.names)
+
+
+def quality_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per micro-batch and field: new lines, lines missing the field, lines whose text the cleaning cannot read."""
+    rows = written(spark, f"{out_dir}/quality", QA.QUALITY_SCHEMA)
+    return rows.select(PART, "field", "n_rows", "n_missing", "n_invalid")
+
+
+def _sums_stream(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, every_seconds: int | None, columns: tuple[str, ...],
+    sums: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        overwrite_sink(out_dir)
-    )
-    return run(writer, every_seconds)
+    """Write `sums` of the new lines of each micro-batch; the lines keep their key and `columns`."""
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        part = part_name(batch.sparkSession, batch_id)
+
+        def clean(new: DataFrame) -> DataFrame:
+            return CL.clean_listings(new).select(*LISTING_KEY, "loaded_at", *columns)
+
+        lines = take_new(batch, f"{out_dir}/lines", part, LISTING_KEY, "loaded_at", clean)
+        if lines is not None:
+            sums(lines).write.mode("overwrite").parquet(f"{out_dir}/sums/{PART}={part}")
+
+    return run(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(take), every_seconds)
 
 
 def kpi_stream(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, every_seconds: int | None = None
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep the four KPI tiles (page-default filter) current; state is one row of partial sums."""
-    passing = FL.filter_minimums(CL.clean_listings(once_per_line(stream, delay)), PAGE_MIN_RATING, PAGE_MIN_INSTALLS)
-    sums = passing.agg(*AG.kpi_columns())
-    return _complete_to_table(sums, out_dir, checkpoint_dir, every_seconds)
+    """Keep the four KPI tiles (page-default filter) current."""
+
+    def sums(lines: DataFrame) -> DataFrame:
+        return FL.filter_minimums(lines, PAGE_MIN_RATING, PAGE_MIN_INSTALLS).agg(*AG.kpi_columns())
+
+    return _sums_stream(stream, out_dir, checkpoint_dir, every_seconds, ("rating", "installs", "reviews"), sums)
 
 
-def kpi_table(sums: DataFrame) -> DataFrame:
-    """Tiles from the partial sums a kpi_stream publishes (0s before any row passes)."""
-    return AG.kpi_tiles(sums)
+def kpis(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The tiles that a `kpi_stream` keeps (0s before any row passes)."""
+    parts = written(spark, f"{out_dir}/sums", KPI_SUMS)
+    counts = ("total_apps", "total_installs", "total_reviews", "rated_rows")
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts]
+    return AG.kpi_tiles(parts.agg(*totals, F.sum("rating_sum").cast(FMT.RATING_SUM_DECIMAL).alias("rating_sum")))
 
 
 def category_installs_stream(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, every_seconds: int | None = None
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """Installs and file lines per non-null category, kept current."""
-    cleaned = CL.clean_listings(once_per_line(stream, delay)).where(F.col("category").isNotNull())
-    result = cleaned.groupBy("category").agg(
-        F.sum("installs").cast("long").alias("total_installs"), F.count(F.lit(1)).cast("long").alias("n_apps")
+    """Keep installs and file lines per non-null category current."""
+
+    def sums(lines: DataFrame) -> DataFrame:
+        return lines.where(F.col("category").isNotNull()).groupBy("category").agg(
+            F.sum("installs").alias("total_installs"), F.count(F.lit(1)).alias("n_apps")
+        )
+
+    return _sums_stream(stream, out_dir, checkpoint_dir, every_seconds, ("category", "installs"), sums)
+
+
+def category_installs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The totals that a `category_installs_stream` keeps."""
+    return written(spark, f"{out_dir}/sums", CATEGORY_SUMS).groupBy("category").agg(
+        F.sum("total_installs").alias("total_installs"), F.sum("n_apps").alias("n_apps")
     )
-    return _complete_to_table(result, out_dir, checkpoint_dir, every_seconds)
 
 
 def monthly_totals_stream(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, every_seconds: int | None = None
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """Installs per category and update month, kept current."""
-    result = TR.monthly_totals(CL.clean_listings(once_per_line(stream, delay)))
-    return _complete_to_table(result, out_dir, checkpoint_dir, every_seconds)
+    """Keep installs per category and update month current."""
+    columns = ("category", "last_updated", "installs")
+    return _sums_stream(stream, out_dir, checkpoint_dir, every_seconds, columns, TR.monthly_totals)
+
+
+def monthly_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The series that a `monthly_totals_stream` keeps."""
+    return written(spark, f"{out_dir}/sums", MONTHLY_SUMS).groupBy("category", "month").agg(F.sum("installs").alias("installs"))

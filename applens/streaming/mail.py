@@ -1,9 +1,9 @@
 """Land CSV attachments of unread mail as messages arrive.
 
-The latest attachment per file name is a streaming aggregation (max_by on
-(uid, part_no)), so its state holds one row per file name, and the
-checkpoint guarantees each message is handled once across restarts. Each
-micro-batch replaces the landed table with the complete, current result.
+Each micro-batch writes the latest attachment per file name among its own
+messages; a reader takes the latest of those by (uid, part_no). So a batch
+writes only names that its mail brought, and one that is run again after a
+crash replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from applens.sources import mail as ML
-from applens.streaming.common import overwrite_sink, run
+from applens.streaming.common import PART, part_name, run, written
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -36,9 +36,15 @@ def message_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 def attachment_stream(
     stream: DataFrame, out_dir: str, checkpoint_dir: str, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep, per file name, the CSV attachment of the latest unread message."""
-    latest = ML.latest_attachments(ML.csv_attachments(ML.unread(stream)))
-    writer = latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        overwrite_sink(out_dir)
-    )
-    return run(writer, every_seconds)
+    """Land the CSV attachments of unread messages."""
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        latest = ML.latest_attachments(ML.csv_attachments(ML.unread(batch)))
+        latest.write.mode("overwrite").parquet(f"{out_dir}/{PART}={part_name(batch.sparkSession, batch_id)}")
+
+    return run(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(take), every_seconds)
+
+
+def landed_attachments(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per file name, the attachment of the latest message landed so far."""
+    return ML.latest_attachments(written(spark, out_dir, ML.ATTACHMENT_SCHEMA))

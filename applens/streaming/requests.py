@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from applens.functions import formatting as FMT
-from applens.streaming.common import overwrite_sink, run
+from applens.streaming.common import PART, part_name, run, take_new, written
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -30,20 +30,26 @@ def request_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-# requested_at is the request's own time and log shipping can lag by weeks; Spark drops requests later than
-# this behind the newest one seen, and keeps request ids this long to count repeats once.
-DEFAULT_DELAY = "45 days"
-
-
 def requests_by_hour_stream(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, zone: str = FMT.INDIA_ZONE,
-    every_seconds: int | None = None,
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, zone: str = FMT.INDIA_ZONE, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """Distinct requests per front end and local hour; a request logged twice counts once."""
-    once = stream.withWatermark("requested_at", delay).dropDuplicatesWithinWatermark(["request_id"])
-    hour = FMT.local_hour(F.col("requested_at"), zone).cast("int")
-    counts = once.groupBy("front_end", hour.alias("hour")).agg(F.count(F.lit(1)).cast("long").alias("n_requests"))
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        overwrite_sink(out_dir)
-    )
-    return run(writer, every_seconds)
+    """Keep distinct requests per front end and local hour current; a request logged twice counts once."""
+
+    def keep(new: DataFrame) -> DataFrame:
+        return new.select("request_id", "requested_at", "front_end")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        part = part_name(batch.sparkSession, batch_id)
+        new = take_new(batch, f"{out_dir}/requests", part, ["request_id"], "requested_at", keep)
+        if new is not None:
+            hour = FMT.local_hour(F.col("requested_at"), zone).cast("int").alias("hour")
+            counts = new.groupBy("front_end", hour).agg(F.count(F.lit(1)).alias("n_requests"))
+            counts.write.mode("overwrite").parquet(f"{out_dir}/sums/{PART}={part}")
+
+    return run(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(take), every_seconds)
+
+
+def requests_by_hour(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counts that a `requests_by_hour_stream` keeps."""
+    parts = written(spark, f"{out_dir}/sums", "front_end string, hour int, n_requests bigint")
+    return parts.groupBy("front_end", "hour").agg(F.sum("n_requests").alias("n_requests"))

@@ -3,25 +3,29 @@
 Snapshots replace each other; they are never appended. Each micro-batch
 picks its newest file by (snapshot_at, path) and publishes it only if it
 is newer than the one published now, so a late-arriving older export
-never brings back old data. Every publication goes to its own version
-folder; then one row naming it is appended to a small pointer table, whose
+never brings back old data. Every publication goes to its own new version
+folder, with the quality counts of its listings and the status of its reports (rows written, or null for one that
+failed); then one row naming it is appended to a small pointer table, whose
 newest row names the current version. Appending never removes the row a
 reader relies on, so readers never see a half-written or missing table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from applens.operators import filters as FL
+from applens.operators import quality as QA
 from applens.operators.cleaning import collapse_copies
-from applens.plans.bundle import write_reports
+from applens.plans.bundle import bundle_status, write_reports
 from applens.schema import PAGE_MIN_INSTALLS, PAGE_MIN_RATING
 from applens.sources import snapshots as SN
-from applens.streaming.common import run
+from applens.streaming.common import part_name, run
 
 DROP_SCHEMA = T.StructType(
     [
@@ -63,6 +67,14 @@ def published_listings(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{current[2]}/listings")
 
 
+def published_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Reports published with the current snapshot: rows written, or null for a report that failed."""
+    current = published(spark, out_dir)
+    if current is None:
+        raise FileNotFoundError(f"nothing published under {out_dir}")
+    return spark.read.parquet(f"{current[2]}/status")
+
+
 def as_listings(landed: DataFrame) -> DataFrame:
     """Snapshot rows shaped like landed listings, so the dashboard reports apply unchanged."""
     return landed.select(
@@ -83,18 +95,16 @@ def publish_newest(out_dir: str):
         current = published(spark, out_dir)
         if current is not None and (snap_at, path) <= (current[0], current[1]):
             return
-        version = f"{out_dir}/versions/batch={batch_id}"
+        version = f"{out_dir}/versions/{part_name(spark, batch_id)}-{uuid.uuid4().hex[:8]}"
         records = SN.split_snapshots(batch.where(F.col("path") == path))
         records.write.mode("overwrite").parquet(f"{version}/records")
         records = spark.read.parquet(f"{version}/records")
         SN.quarantine_records(records).write.mode("overwrite").parquet(f"{version}/quarantine")
-        landed = SN.land_records(records)
-        landed.write.mode("overwrite").parquet(f"{version}/listings")
-        listings = as_listings(
-            spark.read.parquet(f"{version}/listings").withColumn("snapshot_at", F.lit(snap_at).cast("timestamp"))
-        )
+        landed = QA.write_listings(records.where(F.col("status") == "ok"), SN.land_records, version)
+        listings = as_listings(landed.withColumn("snapshot_at", F.lit(snap_at).cast("timestamp")))
         filtered = collapse_copies(FL.filter_minimums(listings, PAGE_MIN_RATING, PAGE_MIN_INSTALLS))
-        write_reports(spark, filtered, version)
+        status = bundle_status(spark, write_reports(spark, filtered, version))
+        status.coalesce(1).write.parquet(f"{version}/status")
         pointer = spark.createDataFrame([(snap_at, path, version)], "snapshot_at timestamp, path string, version string")
         pointer.coalesce(1).write.mode("append").parquet(_pointer_path(out_dir))
 

@@ -5,6 +5,7 @@ import os
 
 from applens.operators import aggregates as AG
 from applens.operators import cleaning as CL
+from applens.plans import bundle
 from applens.schema import RAW_LISTINGS_SCHEMA
 from applens.streaming import listings as SL
 from applens.streaming import snapshots as SS
@@ -28,11 +29,11 @@ def test_incremental_clean_with_copy_in_later_batch_and_restart(spark, scratch):
     second = [listing("f1", 2, T0), listing("f2", 2, T0 + dt.timedelta(hours=1), rating="NaN")]
     land(spark, f"{landing}/b0", first)
     SL.incremental_clean(SL.listing_stream(spark, f"{landing}/*", 1), out, ck)
-    assert spark.read.parquet(out).count() == 2
+    assert SL.cleaned_listings(spark, out).count() == 2
     land(spark, f"{landing}/b1", second)
     SL.incremental_clean(SL.listing_stream(spark, f"{landing}/*", 1), out, ck)
     SL.incremental_clean(SL.listing_stream(spark, f"{landing}/*", 1), out, ck)  # nothing new: no rows repeated
-    got = spark.read.parquet(out)
+    got = SL.cleaned_listings(spark, out)
     want = CL.listings_table(spark.createDataFrame(first + second, RAW_LISTINGS_SCHEMA))
     assert rows_of_spark(got) == rows_of_spark(want)
 
@@ -45,7 +46,7 @@ def test_kpi_stream_equals_batch(spark, scratch):
     SL.kpi_stream(SL.listing_stream(spark, f"{landing}/*", 1), out, ck)
     land(spark, f"{landing}/b1", b1)
     SL.kpi_stream(SL.listing_stream(spark, f"{landing}/*", 1), out, ck)
-    got = SL.kpi_table(spark.read.parquet(out))
+    got = SL.kpis(spark, out)
     u = CL.collapse_copies(CL.clean_listings(spark.createDataFrame(b0 + b1, RAW_LISTINGS_SCHEMA)))
     want = AG.kpi_summary(u.where("rating >= 3.5 and installs >= 10000"))
     assert rows_of_spark(got) == rows_of_spark(want)
@@ -79,7 +80,7 @@ def test_continuous_trigger_picks_up_new_files(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    rows = [(r.category, r.total_installs, r.n_apps) for r in spark.read.parquet(out).collect()]
+    rows = [(r.category, r.total_installs, r.n_apps) for r in SL.category_installs(spark, out).collect()]
     assert rows == [("GAME", 20000, 2)]
 
 
@@ -88,14 +89,14 @@ def test_incremental_clean_publishes_quality_per_batch(spark, scratch):
 
     from applens.operators import quality as QA
 
-    landing, out, ck, quality = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", f"{scratch}/quality"
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
     first = [listing("f1", 2, T0, rating="NaN"), listing("f1", 3, T0, installs="Free")]
     second = [listing("f1", 3, T0, installs="Free"), listing("f2", 2, T0 + dt.timedelta(hours=1), rating="4,5")]
     land(spark, f"{landing}/b0", first)
     land(spark, f"{landing}/b1", second)
-    SL.incremental_clean(SL.listing_stream(spark, f"{landing}/*", 1), out, ck, quality_dir=quality)
-    per_batch = spark.read.parquet(quality)
-    assert per_batch.select("batch_id").distinct().count() == 2
+    SL.incremental_clean(SL.listing_stream(spark, f"{landing}/*", 1), out, ck)
+    per_batch = SL.quality_counts(spark, out)
+    assert per_batch.select("part").distinct().count() == 2
     totals = {r.field: (r.n, r.m, r.i) for r in per_batch.groupBy("field").agg(
         F.sum("n_rows").alias("n"), F.sum("n_missing").alias("m"), F.sum("n_invalid").alias("i")).collect()}
     want = {r.field: (r.n_rows, r.n_missing, r.n_invalid)
@@ -117,4 +118,36 @@ def test_requests_stream_counts_late_requests_once(spark, scratch):
     for i, rows in enumerate([[req(1, newer)], [req(2, older)], [req(2, older)]]):
         spark.createDataFrame(rows, SR.REQUEST_SCHEMA).coalesce(1).write.parquet(f"{landing}/b{i}")
     SR.requests_by_hour_stream(SR.request_stream(spark, f"{landing}/*", 1), out, ck)
-    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("api", 9, 2)]
+    assert [tuple(r) for r in SR.requests_by_hour(spark, out).collect()] == [("api", 9, 2)]
+
+
+def test_lines_a_year_late_count_once_after_a_restart(spark, scratch):
+    landing, out, ck, clean, clean_ck = (f"{scratch}/{name}" for name in ("landing", "out", "ck", "clean", "clean-ck"))
+    late = listing("old", 2, T0 - dt.timedelta(days=400))
+    for i, rows in enumerate([[listing("f1", 2, T0)], [late, late], [late, listing("f1", 2, T0)]]):
+        land(spark, f"{landing}/b{i}", rows)
+        SL.kpi_stream(SL.listing_stream(spark, f"{landing}/*"), out, ck)
+        SL.incremental_clean(SL.listing_stream(spark, f"{landing}/*"), clean, clean_ck)
+    assert SL.kpis(spark, out).first()["total_apps"] == 2
+    assert sorted(r.src_file for r in SL.cleaned_listings(spark, clean).collect()) == ["f1", "old"]
+
+
+def test_new_checkpoint_on_existing_output_repeats_no_line(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, f"{landing}/b0", [listing("f1", 2, T0), listing("f1", 3, T0)])
+    for run in range(2):
+        SL.incremental_clean(SL.listing_stream(spark, f"{landing}/*"), out, f"{scratch}/ck{run}")
+    assert SL.cleaned_listings(spark, out).count() == 2
+
+
+def test_new_checkpoint_and_failing_report_leave_a_readable_snapshot(spark, scratch, monkeypatch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    monkeypatch.setitem(bundle.REPORTS, "broken", lambda u: u.select("no_such_column"))  # fails on purpose
+    for i, rows in enumerate([[drop("s1.csv", 1, 1, "One")], [drop("s2.csv", 2, 2, "Two")]]):
+        spark.createDataFrame(rows, SS.DROP_SCHEMA).write.parquet(f"{landing}/b{i}")
+        SS.refresh_stream(SS.drop_stream(spark, f"{landing}/b{i}"), out, f"{scratch}/ck{i}")
+    assert [r.app for r in SS.published_listings(spark, out).collect()] == ["Two"]
+    status = {r.report: r.n_rows for r in SS.published_status(spark, out).collect()}
+    assert status["broken"] is None and status["kpi_summary"] == 1
+    folder = SS.published(spark, out)[2]
+    assert {r.n_rows for r in spark.read.parquet(f"{folder}/quality").collect()} == {1}
