@@ -1,14 +1,17 @@
 """Jobs over the landed listings (app_listings): cleaning, filters, measures and charts.
 
 Every job reads app_listings from `tables_dir`. L is the cleaned table
-(one row per file line); U is L under the page's default user filter
-(rating >= 3.5, installs >= 10000). Jobs filter and project before they
+(one row per file line); U is L under the user filter, by default the
+page's (rating >= 3.5, installs >= 10000). Jobs over U take `categories`,
+`min_rating` and `min_installs` by name. Jobs filter and project before they
 collapse landed copies, so the one shuffle on the line key carries only
 the rows and columns the job needs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from applens.operators import trends as TR
 from applens.operators import quality as QA
 from applens.operators import sketches as SK
 from applens.plans import reports as RP
+from applens.plans.bundle import COLUMNS, bundle_measures, bundle_status, write_reports
 from applens.schema import PAGE_MIN_INSTALLS, PAGE_MIN_RATING
 from applens.session import run_folder
 from applens.sources.tables import read_table, scan_or_empty as _scan_or_empty, table_path
@@ -48,7 +52,7 @@ def listings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
 
 
 def user_filtered(
-    spark: SparkSession, tables_dir: str, *columns: str,
+    spark: SparkSession, tables_dir: str, *columns: str, categories: Sequence[str] = (),
     min_rating: float = PAGE_MIN_RATING, min_installs: int = PAGE_MIN_INSTALLS,
 ) -> DataFrame:
     """U: the user filter applied before copies are collapsed, so only passing rows are shuffled.
@@ -56,7 +60,8 @@ def user_filtered(
     `columns` names the cleaned columns the caller needs (all when none are
     named); only they and the line key take part in the shuffle.
     """
-    passing = FL.filter_minimums(cleaned_rows(spark, tables_dir), min_rating, min_installs)
+    picked = FL.filter_categories(cleaned_rows(spark, tables_dir), list(categories))
+    passing = FL.filter_minimums(picked, min_rating, min_installs)
     return CL.collapse_copies(passing, columns)
 
 
@@ -145,13 +150,9 @@ CLEAN_LAST_UPDATED_SQL = (
 
 def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Android-version and content-rating texts as stored, with missing values written as nan."""
-    raw = raw_listings(spark, tables_dir)
-    parts = [
-        raw.select(F.lit(name).alias("field"), F.col(name).alias("raw")).distinct()
-        for name in ("android_ver", "content_rating")
-    ]
-    both = parts[0].unionByName(parts[1])
-    return both.select("field", "raw", P.text_or_nan("raw").alias("cleaned"))
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("raw")) for c in ("android_ver", "content_rating")])
+    texts = raw_listings(spark, tables_dir).select(F.inline(fields)).distinct()
+    return texts.select("field", "raw", P.text_or_nan("raw").alias("cleaned"))
 
 
 CLEAN_TEXT_FIELDS_SQL = f"""
@@ -319,9 +320,9 @@ FILTER_TARGET_CATEGORIES_SQL = _keys_sql(
 # ---------------------------------------------------------------- measures over U
 
 
-def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """The four KPI tiles (apps, installs, mean rating, reviews) under the page-default user filter."""
-    return AG.kpi_summary(user_filtered(spark, tables_dir, *KPI_COLUMNS))
+    return AG.kpi_summary(user_filtered(spark, tables_dir, *KPI_COLUMNS, **picked))
 
 
 KPI_SUMMARY_SQL = f"""WITH {FILTERED_CTE}
@@ -331,9 +332,9 @@ SELECT count(*) AS total_apps, CAST(COALESCE(sum(installs), 0) AS BIGINT) AS tot
 FROM U"""
 
 
-def kpi_by_category_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_by_category_country(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """The four KPI tiles per category and country, for drill-down."""
-    return AG.kpi_by(user_filtered(spark, tables_dir, "category", "country", *KPI_COLUMNS), "category", "country")
+    return AG.kpi_by(user_filtered(spark, tables_dir, "category", "country", *KPI_COLUMNS, **picked), "category", "country")
 
 
 KPI_BY_CATEGORY_COUNTRY_SQL = f"""WITH {FILTERED_CTE}
@@ -342,9 +343,9 @@ SELECT category, country, count(*) AS total_apps, CAST(sum(installs) AS BIGINT)
 FROM U WHERE category IS NOT NULL AND country IS NOT NULL GROUP BY category, country"""
 
 
-def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_categories(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """The ten categories of U with most installs, ranked."""
-    top = AG.top_groups(user_filtered(spark, tables_dir, "category", "installs"), "category", "installs", 10)
+    top = AG.top_groups(user_filtered(spark, tables_dir, "category", "installs", **picked), "category", "installs", 10)
     return top.select("category", F.col("total").alias("total_installs"), "rank")
 
 
@@ -354,9 +355,9 @@ SELECT category, total_installs, CAST(row_number() OVER (ORDER BY total_installs
 FROM T ORDER BY total_installs DESC, category LIMIT 10"""
 
 
-def keep_top_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keep_top_groups(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """File lines of U in the three categories with most installs."""
-    u = user_filtered(spark, tables_dir, "category", "installs")
+    u = user_filtered(spark, tables_dir, "category", "installs", **picked)
     return AG.keep_top_groups(u, "category", "installs", 3).select("src_file", "src_line")
 
 
@@ -366,18 +367,18 @@ KEEP_TOP_GROUPS_SQL = f"""WITH {FILTERED_CTE}, T AS (
 SELECT src_file, src_line FROM U WHERE category IN (SELECT category FROM T)"""
 
 
-def installs_by_country_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def installs_by_country_all(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Installs per country over U."""
-    return RP.installs_by_country_all(user_filtered(spark, tables_dir, "country", "installs"))
+    return RP.installs_by_country_all(user_filtered(spark, tables_dir, "country", "installs", **picked))
 
 
 INSTALLS_BY_COUNTRY_ALL_SQL = f"""WITH {FILTERED_CTE}
 SELECT country, CAST(sum(installs) AS BIGINT) AS total_installs FROM U WHERE country IS NOT NULL GROUP BY country"""
 
 
-def category_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_measures(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Per category of U: listings, installs sum and mean, mean rating, review and revenue sums."""
-    return AG.category_measures(user_filtered(spark, tables_dir, "category", "installs", "rating", "reviews", "revenue"))
+    return AG.category_measures(user_filtered(spark, tables_dir, "category", "installs", "rating", "reviews", "revenue", **picked))
 
 
 CATEGORY_MEASURES_SQL = f"""WITH {FILTERED_CTE}
@@ -387,9 +388,9 @@ SELECT category, count(*) AS n_apps, CAST(sum(installs) AS BIGINT) AS total_inst
 FROM U WHERE category IS NOT NULL GROUP BY category"""
 
 
-def type_install_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def type_install_share(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Installs and install share per app type over U."""
-    return AG.share_of_total(user_filtered(spark, tables_dir, "type", "installs"), "type", "installs")
+    return AG.share_of_total(user_filtered(spark, tables_dir, "type", "installs", **picked), "type", "installs")
 
 
 TYPE_INSTALL_SHARE_SQL = f"""WITH {FILTERED_CTE}, T AS (
@@ -399,9 +400,9 @@ SELECT type, total_installs,
 FROM T"""
 
 
-def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def preview_rows(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """The first twenty rows of U in file order, as the dashboard preview shows them."""
-    return RP.preview_rows(user_filtered(spark, tables_dir, "loaded_at", *RP.PREVIEW_COLUMNS), 20)
+    return RP.preview_rows(user_filtered(spark, tables_dir, "loaded_at", *RP.PREVIEW_COLUMNS, **picked), 20)
 
 
 PREVIEW_ROWS_SQL = f"""WITH {FILTERED_CTE}
@@ -549,9 +550,9 @@ FROM L WHERE category IS NOT NULL AND rating IS NOT NULL GROUP BY category"""
 # ---------------------------------------------------------------- charts
 
 
-def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_performance(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Chart 1: mean rating and reviews of the ten categories with most installs among well-rated, larger apps updated in January."""
-    return RP.category_performance(user_filtered(spark, tables_dir, *RP.CATEGORY_PERFORMANCE_COLUMNS), 10)
+    return RP.category_performance(user_filtered(spark, tables_dir, *RP.CATEGORY_PERFORMANCE_COLUMNS, **picked), 10)
 
 
 _C1_CTE = f"""{FILTERED_CTE}, K AS (
@@ -565,18 +566,18 @@ CATEGORY_PERFORMANCE_SQL = f"""WITH {_C1_CTE}
 SELECT category, avg_rating, total_reviews, format('{{:,}}', total_reviews) || ' Reviews' AS reviews_label FROM C"""
 
 
-def sort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sort_report(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Chart 1 ordered by mean rating, numbered, as the bar chart draws it."""
-    return RP.sort_report(category_performance(spark, tables_dir), "avg_rating", "category")
+    return RP.sort_report(category_performance(spark, tables_dir, **picked), "avg_rating", "category")
 
 
 SORT_REPORT_SQL = f"""WITH {_C1_CTE}
 SELECT category, avg_rating, CAST(row_number() OVER (ORDER BY avg_rating, category) AS INTEGER) AS position FROM C"""
 
 
-def free_vs_paid_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def free_vs_paid_share(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Chart 2 (page): installs, revenue and install share of free versus paid apps among larger, broadly rated apps."""
-    return RP.free_vs_paid_share(user_filtered(spark, tables_dir, *RP.FREE_VS_PAID_COLUMNS))
+    return RP.free_vs_paid_share(user_filtered(spark, tables_dir, *RP.FREE_VS_PAID_COLUMNS, **picked))
 
 
 _C2_WHERE = (
@@ -592,9 +593,9 @@ SELECT type, total_installs, total_revenue,
 FROM T"""
 
 
-def free_vs_paid_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def free_vs_paid_top_categories(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Chart 2 (app): mean installs and revenue of free versus paid apps within the three leading categories."""
-    return RP.free_vs_paid_top_categories(user_filtered(spark, tables_dir, "app", "category", *RP.FREE_VS_PAID_COLUMNS), 3, 30)
+    return RP.free_vs_paid_top_categories(user_filtered(spark, tables_dir, "app", "category", *RP.FREE_VS_PAID_COLUMNS, **picked), 3, 30)
 
 
 FREE_VS_PAID_TOP_CATEGORIES_SQL = f"""WITH {FILTERED_CTE}, K AS (SELECT * FROM U WHERE {_C2_WHERE} AND length(app) <= 30),
@@ -603,9 +604,9 @@ SELECT type, avg(installs) AS avg_installs, CAST(sum(CAST(revenue AS DECIMAL(38,
 FROM K WHERE category IN (SELECT category FROM T) AND type IS NOT NULL GROUP BY type"""
 
 
-def installs_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+def installs_by_country(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Chart 3: installs per country for the five leading categories not starting with A, C, G or S."""
-    return RP.installs_by_country(user_filtered(spark, tables_dir, "category", "country", "installs"), 5)
+    return RP.installs_by_country(user_filtered(spark, tables_dir, "category", "country", "installs", **picked), 5)
 
 
 INSTALLS_BY_COUNTRY_SQL = f"""WITH {FILTERED_CTE}, K AS (
@@ -615,9 +616,9 @@ SELECT country, CAST(sum(installs) AS BIGINT) AS total_installs
 FROM K WHERE category IN (SELECT category FROM T) AND country IS NOT NULL GROUP BY country"""
 
 
-def cumulative_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cumulative_installs(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Chart 4: monthly installs, running totals and growth of T and P categories, with high-growth months flagged."""
-    return RP.cumulative_installs(user_filtered(spark, tables_dir, *RP.CUMULATIVE_COLUMNS), 0.25)
+    return RP.cumulative_installs(user_filtered(spark, tables_dir, *RP.CUMULATIVE_COLUMNS, **picked), 0.25)
 
 
 CUMULATIVE_INSTALLS_SQL = f"""WITH {FILTERED_CTE}, {_series_sql(
@@ -627,9 +628,9 @@ CUMULATIVE_INSTALLS_SQL = f"""WITH {FILTERED_CTE}, {_series_sql(
 SELECT category, month, installs, cumulative_installs, growth, growth > 0.25 AS high_growth FROM GR"""
 
 
-def size_vs_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+def size_vs_rating(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Chart 5: size, rating and installs of well-rated, popular apps in nine categories, one row per app line."""
-    return RP.size_vs_rating(user_filtered(spark, tables_dir, *RP.SIZE_VS_RATING_COLUMNS))
+    return RP.size_vs_rating(user_filtered(spark, tables_dir, *RP.SIZE_VS_RATING_COLUMNS, **picked))
 
 
 SIZE_VS_RATING_SQL = f"""WITH {FILTERED_CTE}
@@ -640,9 +641,9 @@ FROM U WHERE rating > 3.5 AND reviews > 500 AND sentiment_subjectivity > 0.5 AND
   AND (app IS NULL OR NOT regexp_matches(app, '[sSſ]'))"""
 
 
-def growth_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+def growth_trends(spark: SparkSession, tables_dir: str, **picked) -> DataFrame:
     """Chart 6: monthly installs of E, C and B categories, growth, and 30-day intervals where growth tops 20%."""
-    return RP.growth_trends(user_filtered(spark, tables_dir, *RP.GROWTH_TRENDS_COLUMNS), 0.20, 30)
+    return RP.growth_trends(user_filtered(spark, tables_dir, *RP.GROWTH_TRENDS_COLUMNS, **picked), 0.20, 30)
 
 
 GROWTH_TRENDS_SQL = f"""WITH {FILTERED_CTE}, {_series_sql(
@@ -700,12 +701,22 @@ UNION ALL SELECT 'last_updated', count(*), count(*) FILTER (WHERE m_last_updated
   count(*) FILTER (WHERE NOT m_last_updated AND {Q.last_updated('last_updated')} IS NULL) FROM M"""
 
 
-def dashboard_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Filter once under the page defaults, write every report table, return (report, n_rows)."""
-    from applens.plans.bundle import bundle_status, write_reports
-
+def dashboard_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **picked) -> DataFrame:
+    """Filter once, write every report table, return (report, n_rows)."""
     out = out_dir or run_folder(spark, "dashboard")
-    return bundle_status(spark, write_reports(spark, user_filtered(spark, tables_dir), out))
+    return bundle_status(spark, write_reports(spark, user_filtered(spark, tables_dir, *COLUMNS, **picked), out))
+
+
+def dashboard_for_filter(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+    categories: Sequence[str] = ("GAME", "FAMILY", "TOOLS", "BUSINESS", "PHOTOGRAPHY", "EDUCATION", "MEDICAL"),
+    min_rating: float = 4.0, min_installs: int = 50000,
+) -> DataFrame:
+    """The whole dashboard for a user's pick: writes every report and returns their numbers in one long table."""
+    out = out_dir or run_folder(spark, "picked-dashboard")
+    picked = {"categories": categories, "min_rating": min_rating, "min_installs": min_installs}
+    status = write_reports(spark, user_filtered(spark, tables_dir, *COLUMNS, **picked), out)
+    return bundle_measures(spark, status, out)
 
 
 def category_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from applens.jobs import catalogue, mail, requests, snapshots
+from applens.jobs import catalogue, intake, mail, requests, snapshots
 
 # Helpers in the job modules that read inputs rather than answer a question.
 _READERS = {"raw_listings", "cleaned_rows", "listings", "user_filtered", "raw_requests", "drops", "messages"}
@@ -16,7 +16,7 @@ _READERS = {"raw_listings", "cleaned_rows", "listings", "user_filtered", "raw_re
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """name -> job(spark, tables_dir) for every public job function."""
     found = {}
-    for module in (catalogue, requests, snapshots, mail):
+    for module in (catalogue, requests, snapshots, mail, intake):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name in _READERS:
                 continue

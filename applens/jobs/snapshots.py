@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from applens.functions import formatting as FMT
 from applens.operators import aggregates as AG
 from applens.operators import filters as FL
 from applens.operators import quality as QA
+from applens.operators import trends as TR
+from applens.plans import reports as RP
+from applens.plans.bundle import bundle_measures, write_reports
 from applens.schema import PAGE_MIN_INSTALLS, PAGE_MIN_RATING
 from applens.session import run_folder
 from applens.sources import snapshots as SN
@@ -63,3 +68,35 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the catalogue changed between consecutive exports: listing records added and removed per snapshot file."""
     files = drops(spark, tables_dir)
     return SN.snapshot_changes(files, SN.split_snapshots(files))
+
+
+# The dashboard's charts, each made from one file's listings alone.
+FILE_KEY = ("path", "snapshot_at")
+CHARTS = {
+    chart.__name__: partial(chart, by=FILE_KEY)
+    for chart in (
+        RP.category_performance, RP.free_vs_paid_share, RP.free_vs_paid_top_categories, RP.installs_by_country,
+        RP.cumulative_installs, RP.size_vs_rating, RP.growth_trends,
+    )
+}
+
+
+def reports_per_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The chart tables of every snapshot file, so that exports can be compared: one table per chart for all files.
+
+    Returns their numbers in one long table. A single listing is named by its record number.
+    """
+    out = out_dir or run_folder(spark, "snapshot-reports")
+    landed = FL.filter_minimums(land_snapshot_files(spark, tables_dir, out), PAGE_MIN_RATING, PAGE_MIN_INSTALLS)
+    filtered = landed.join(drops(spark, tables_dir).select(*FILE_KEY), "path").select(
+        "*", F.col("path").alias("src_file"), F.col("record_no").alias("src_line")
+    )
+    status = write_reports(spark, filtered, out, reports=CHARTS)
+    return bundle_measures(spark, status, out, FILE_KEY, F.col("src_line").cast("string"))
+
+
+def app_install_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apps whose installs changed since the last export that listed them."""
+    landed = SN.land_records(SN.split_snapshots(drops(spark, tables_dir)))
+    dated = landed.select("path", "app", "installs").join(drops(spark, tables_dir).select(*FILE_KEY), "path")
+    return TR.changes_between_exports(dated)

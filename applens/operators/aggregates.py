@@ -69,9 +69,11 @@ def installs_upper_bound(df: DataFrame, default: int = 1_000_000_000) -> DataFra
     return df.agg(F.coalesce(F.max("installs"), F.lit(default)).cast("long").alias("max_installs"))
 
 
-def group_sum(df: DataFrame, key: str, measure: str = "installs", alias: str = "total_installs") -> DataFrame:
-    """Sum of `measure` per non-null key."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(_long_sum(measure).alias(alias))
+def group_sum(
+    df: DataFrame, key: str, measure: str = "installs", alias: str = "total_installs", by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Sum of `measure` per non-null key, apart for each value of `by`."""
+    return df.where(F.col(key).isNotNull()).groupBy(*by, key).agg(_long_sum(measure).alias(alias))
 
 
 def group_totals(df: DataFrame, key: str, measure: str = "installs") -> DataFrame:
@@ -95,14 +97,16 @@ def keep_top_groups(df: DataFrame, key: str = "category", measure: str = "instal
     return df.join(F.broadcast(top), on=key, how="left_semi")
 
 
-def keep_top_cells(cells: DataFrame, key: str, measure: str, k: int) -> DataFrame:
-    """Of a table already summed by `key` and another column, the rows of the top k non-null keys.
+def keep_top_cells(cells: DataFrame, key: str, measure: str, k: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """Of a table already summed by `key` and maybe another column, the rows of the top k non-null keys.
+
+    With `by`, each of its values has its own top k.
 
     Ranks as `top_groups` does, but in one pass: the windows only see one row for each pair of values.
     """
-    total = F.coalesce(F.sum(measure).over(Window.partitionBy(key)), F.lit(0))
+    total = F.coalesce(F.sum(measure).over(Window.partitionBy(*by, key)), F.lit(0))
     ranked = cells.where(F.col(key).isNotNull()).withColumn("key_total", total)
-    ranked = ranked.withColumn("key_rank", F.dense_rank().over(Window.orderBy(F.desc("key_total"), F.asc(key))))
+    ranked = ranked.withColumn("key_rank", F.dense_rank().over(Window.partitionBy(*by).orderBy(F.desc("key_total"), F.asc(key))))
     return ranked.where(F.col("key_rank") <= k).drop("key_total", "key_rank")
 
 

@@ -3,12 +3,13 @@
 Each report takes U, the cleaned listings after the user filter (one row
 per file line), and returns the table behind one chart. The chart's own
 filters come first so Catalyst can push them to the scan; ranked top-k
-subsets are semi joins against at most k broadcast keys.
+subsets rank the summed categories, never single listings. With `by`, a
+report is made apart for each value of those columns, which lead its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from applens.functions import formatting as FMT
@@ -27,7 +28,7 @@ SIZE_VS_RATING_COLUMNS = ("app", "category", "rating", "reviews", "sentiment_sub
 GROWTH_TRENDS_COLUMNS = ("app", "category", "reviews", "last_updated", "installs")
 
 
-def category_performance(u: DataFrame, k: int = 10) -> DataFrame:
+def category_performance(u: DataFrame, k: int = 10, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 1: top k categories by installs among rating >= 4.0, size >= 10 MB, updated in January.
 
     One aggregate gives installs (for ranking), mean rating and reviews.
@@ -35,14 +36,17 @@ def category_performance(u: DataFrame, k: int = 10) -> DataFrame:
     kept = u.where(
         FL.thresholds(("rating", ">=", 4.0), ("size_mb", ">=", 10.0)) & (F.month("last_updated") == 1)
     ).where(F.col("category").isNotNull())
-    per_cat = kept.groupBy("category").agg(
+    per_cat = kept.groupBy(*by, "category").agg(
         F.coalesce(F.sum("installs"), F.lit(0)).cast("long").alias("total"),
         AG.exact_rating_mean("rating").alias("avg_rating"),
         F.coalesce(F.sum("reviews"), F.lit(0)).cast("long").alias("total_reviews"),
     )
-    top = per_cat.orderBy(F.desc("total"), F.asc("category")).limit(k)
+    if by:
+        top = AG.keep_top_cells(per_cat, "category", "total", k, by)
+    else:
+        top = per_cat.orderBy(F.desc("total"), F.asc("category")).limit(k)
     return top.select(
-        "category", "avg_rating", "total_reviews", FMT.reviews_label(F.col("total_reviews")).alias("reviews_label")
+        *by, "category", "avg_rating", "total_reviews", FMT.reviews_label(F.col("total_reviews")).alias("reviews_label")
     )
 
 
@@ -60,44 +64,46 @@ def _broad_free_vs_paid(u: DataFrame) -> DataFrame:
     )
 
 
-def free_vs_paid_share(u: DataFrame) -> DataFrame:
+def free_vs_paid_share(u: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 2, page version: installs, revenue and install share per type."""
     kept = _broad_free_vs_paid(u).where(F.col("type").isNotNull())
-    totals = kept.groupBy("type").agg(
+    totals = kept.groupBy(*by, "type").agg(
         F.coalesce(F.sum("installs"), F.lit(0)).cast("long").alias("total_installs"),
         AG.exact_double_sum("revenue").alias("total_revenue"),
     )
-    grand = F.sum("total_installs").over(Window.partitionBy())
+    grand = F.sum("total_installs").over(Window.partitionBy(*by))
     return totals.select(
-        "type", "total_installs", "total_revenue",
+        *by, "type", "total_installs", "total_revenue",
         F.when(grand != 0, F.col("total_installs") / grand).alias("install_share"),
     )
 
 
-def free_vs_paid_top_categories(u: DataFrame, k: int = 3, max_name: int = 30) -> DataFrame:
+def free_vs_paid_top_categories(u: DataFrame, k: int = 3, max_name: int = 30, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 2, app version: mean installs and revenue per type within the top k categories."""
     kept = FL.filter_name_length(_broad_free_vs_paid(u), max_name)
-    cells = kept.groupBy("category", "type").agg(
+    cells = kept.groupBy(*by, "category", "type").agg(
         F.sum("installs").alias("installs"), F.count("installs").alias("n"), F.sum(F.col("revenue").cast("decimal(38,6)")).alias("revenue")
     )
-    in_top = AG.keep_top_cells(cells, "category", "installs", k).where(F.col("type").isNotNull())
-    return in_top.groupBy("type").agg(
+    in_top = AG.keep_top_cells(cells, "category", "installs", k, by).where(F.col("type").isNotNull())
+    return in_top.groupBy(*by, "type").agg(
         F.try_divide(F.sum("installs"), F.sum("n")).alias("avg_installs"), AG.exact_double_sum("revenue").alias("total_revenue")
     )
 
 
-def installs_by_country(u: DataFrame, k: int = 5, excluded_prefixes: tuple[str, ...] = ("A", "C", "G", "S")) -> DataFrame:
+def installs_by_country(
+    u: DataFrame, k: int = 5, excluded_prefixes: tuple[str, ...] = ("A", "C", "G", "S"), by: tuple[str, ...] = ()
+) -> DataFrame:
     """Chart 3: installs per country for the top k categories not starting with the excluded letters."""
     kept = FL.filter_not_prefix(u, "category", list(excluded_prefixes))
-    cells = kept.groupBy("category", "country").agg(F.sum("installs").alias("installs"))
-    return AG.group_sum(AG.keep_top_cells(cells, "category", "installs", k), "country", "installs", "total_installs")
+    cells = kept.groupBy(*by, "category", "country").agg(F.sum("installs").alias("installs"))
+    return AG.group_sum(AG.keep_top_cells(cells, "category", "installs", k, by), "country", "installs", "total_installs", by)
 
 
 def installs_by_country_all(u: DataFrame) -> DataFrame:
     return AG.group_sum(u, "country", "installs", "total_installs")
 
 
-def cumulative_installs(u: DataFrame, threshold: float = 0.25) -> DataFrame:
+def cumulative_installs(u: DataFrame, threshold: float = 0.25, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 4: monthly installs, running total and growth for T and P categories."""
     kept = (
         u.where(FL.thresholds(("rating", ">=", 4.2), ("reviews", ">", 1000)) & F.col("size_mb").between(20.0, 80.0))
@@ -105,14 +111,14 @@ def cumulative_installs(u: DataFrame, threshold: float = 0.25) -> DataFrame:
         .where(F.coalesce(TX.starts_with_any(F.col("category"), ["T", "P"]), F.lit(False)))
         .withColumn("category", LB.translate(F.col("category"), LB.TREND_LABELS))
     )
-    series = TR.monthly_totals(kept)
-    growth = TR.growth_column()
+    series = TR.monthly_totals(kept, by=by)
+    growth = TR.growth_column(by=by)
     return series.select(
-        "category", "month", "installs", TR.running_column().alias("cumulative_installs"), growth.alias("growth")
+        *by, "category", "month", "installs", TR.running_column(by=by).alias("cumulative_installs"), growth.alias("growth")
     ).withColumn("high_growth", F.col("growth") > threshold)
 
 
-def size_vs_rating(u: DataFrame) -> DataFrame:
+def size_vs_rating(u: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 5: one row per well-rated popular app in the nine bubble categories; not aggregated."""
     kept = (
         u.where(
@@ -122,14 +128,14 @@ def size_vs_rating(u: DataFrame) -> DataFrame:
         .where(TX.has_no_letter_s(F.col("app")))
     )
     return kept.select(
-        "src_file", "src_line", "app", "category",
+        *by, "src_file", "src_line", "app", "category",
         LB.translate(F.col("category"), LB.BUBBLE_LABELS).alias("label_category"),
         "size_mb", "rating", "installs",
         (F.col("category") == "GAME").alias("highlight"),
     )
 
 
-def growth_trends(u: DataFrame, threshold: float = 0.20, days: int = 30) -> DataFrame:
+def growth_trends(u: DataFrame, threshold: float = 0.20, days: int = 30, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 6: monthly installs of E, C and B categories, growth and 30-day high-growth intervals."""
     kept = (
         u.where(F.coalesce(F.col("reviews") > 500, F.lit(False)))
@@ -138,8 +144,8 @@ def growth_trends(u: DataFrame, threshold: float = 0.20, days: int = 30) -> Data
         .where(F.coalesce(TX.starts_with_any(F.col("category"), ["E", "C", "B"]), F.lit(False)))
         .withColumn("category", LB.translate(F.col("category"), LB.BUBBLE_LABELS))
     )
-    series = TR.monthly_totals(kept)
-    marked = series.select("category", "month", "installs", TR.growth_column().alias("growth")).withColumn(
+    series = TR.monthly_totals(kept, by=by)
+    marked = series.select(*by, "category", "month", "installs", TR.growth_column(by=by).alias("growth")).withColumn(
         "high_growth", F.col("growth") > threshold
     )
     return marked.withColumn("interval_end", F.when(F.col("high_growth"), F.date_add("month", days)))
@@ -158,3 +164,20 @@ def preview_rows(u: DataFrame, n: int = 20) -> DataFrame:
     first = u.orderBy(*order).limit(n)
     pos = F.row_number().over(Window.orderBy(*order)).cast("int")
     return first.select(pos.alias("position"), *PREVIEW_COLUMNS)
+
+
+def measures(report: DataFrame, name: str, by: tuple[str, ...] = (), listing: Column | None = None) -> DataFrame:
+    """A report in long form: one row for each of its rows and numeric columns, so that all reports fit one table.
+
+    `item` names the row: its category, type or country, or `listing` for reports of single listings
+    (by default the file and line).
+    """
+    kinds = dict(report.dtypes)
+    if "src_file" in kinds:
+        item = F.concat_ws(":", "src_file", "src_line") if listing is None else listing
+    else:
+        item = next((F.col(c) for c in ("category", "type", "country") if c in kinds), F.lit(None).cast("string"))
+    month = F.col("month") if "month" in kinds else F.lit(None).cast("date")
+    numbers = [c for c, kind in kinds.items() if kind in ("bigint", "double")]
+    values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
+    return report.select(*by, F.lit(name).alias("report"), item.alias("item"), month.alias("month"), F.inline(values))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ["app_listings", "csv_drops", "mail_messages", "dashboard_requests"]
+TABLE_NAMES = ["app_listings", "csv_drops", "mail_messages", "dashboard_requests", "dashboard_responses"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
