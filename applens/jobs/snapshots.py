@@ -65,9 +65,13 @@ def snapshot_kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How the catalogue changed between consecutive exports: listing records added and removed per snapshot file."""
-    files = drops(spark, tables_dir)
-    return SN.snapshot_changes(files, SN.split_snapshots(files))
+    """How the catalogue changed between consecutive exports: listing records added and removed per snapshot file.
+
+    The split records are written first, so the Python split runs once per file.
+    """
+    files, records = drops(spark, tables_dir), f"{run_folder(spark, 'snapshot-changes')}/records"
+    SN.split_snapshots(files).write.parquet(records)
+    return SN.snapshot_changes(files, spark.read.parquet(records))
 
 
 # The dashboard's charts, each made from one file's listings alone.

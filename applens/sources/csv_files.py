@@ -1,75 +1,43 @@
-"""Listing CSV files on a file system, read with Spark's CSV reader.
+"""Listing CSV files on a file system, such as the dashboard's `apps_data.csv`.
 
-For a folder of exports that share one header layout (the dashboard's
-`apps_data.csv`), Spark's reader splits files across tasks and needs no
-Python. Quotes are escaped by doubling. `multi_line` allows quoted line
-breaks, at the price of reading each file in one task. Exports whose
-header order differs from file to file are read as binary snapshots
-instead (see `applens.sources.snapshots`).
+Every file is read by its own header, so exports with different column
+orders can lie in one folder. Spark spreads the files over tasks; a file
+is read whole by one task and must fit in its memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from applens.functions.parsing import missing_to_null
-from applens.schema import HEADER_TO_COLUMN, LISTING_TEXT_FIELDS, OPTIONAL_TEXT_FIELDS
+from applens.schema import LISTING_TEXT_FIELDS, OPTIONAL_TEXT_FIELDS
+from applens.sources.csv_records import split_csv_files
 
 
-CORRUPT = "_corrupt_record"
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path)
 
 
-def _read(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """All-text rows under the header of the first file, with Spark's malformed-row column.
+def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Text listings of the CSV file or folder at `path`, in the form that cleaning takes; missing tokens are null.
 
-    In permissive mode a row with too few or too many fields keeps its raw
-    text in `_corrupt_record`, so it can be set aside instead of being padded
-    or cut silently.
+    src_line counts the file's records, the header being 1; loaded_at is the file's modification time. An optional
+    column that the header lacks is null, so cleaning synthesizes it. `malformed_csv_rows` lists what is left out.
     """
-    options = {"header": True, "quote": '"', "escape": '"', "multiLine": multi_line}
-    header = spark.read.options(**options, inferSchema=False).csv(path).columns
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header] + [T.StructField(CORRUPT, T.StringType())])
-    return (
-        spark.read.options(**options, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
-        .schema(schema)
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_mtime"))
+    files = _files(spark, path)
+    good = split_csv_files(files, "path", "content").where(F.col("status") == "ok")
+    times = files.select(F.col("path").alias("source"), F.col("modificationTime").alias("loaded_at"))
+    return good.join(times, "source").select(
+        F.col("source").alias("src_file"), (F.col("record_no") + 1).alias("src_line"), "loaded_at",
+        *[missing_to_null(c).alias(c) for c in LISTING_TEXT_FIELDS], *OPTIONAL_TEXT_FIELDS,
     )
 
 
-def _fields(raw: DataFrame) -> list:
-    present = {HEADER_TO_COLUMN[c]: c for c in raw.columns if c in HEADER_TO_COLUMN}
-    fields = []
-    for name in LISTING_TEXT_FIELDS + OPTIONAL_TEXT_FIELDS:
-        if name in present:
-            value = F.col(f"`{present[name]}`")
-            fields.append((value if name in OPTIONAL_TEXT_FIELDS else missing_to_null(value)).alias(name))
-        else:
-            fields.append(F.lit(None).cast("string").alias(name))
-    return fields
-
-
-def read_listing_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Text listings of the CSV files at `path`, columns named as in applens, missing tokens as null.
-
-    src_file is the file each row came from and loaded_at its modification
-    time. An optional column absent from the header is null, so cleaning
-    synthesizes it. Malformed rows are left out; `malformed_csv_rows` lists them.
-    """
-    raw = _read(spark, path, multi_line)
-    good = raw.where(F.col(CORRUPT).isNull())
-    return good.select(F.col("_file").alias("src_file"), F.col("_mtime").alias("loaded_at"), *_fields(raw))
-
-
-def malformed_csv_rows(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Rows of the CSV files at `path` whose field count differs from the header's: raw text and readable fields.
-
-    Spark checks a row's field count against the columns a query reads, so
-    this reads every header column.
-    """
-    raw = _read(spark, path, multi_line)
-    every = [F.col(f"`{c}`") for c in raw.columns if c not in (CORRUPT, "_file", "_mtime")]
-    bad = raw.where(F.col(CORRUPT).isNotNull() & F.concat_ws("", *every).isNotNull())
-    return bad.select(F.col("_file").alias("src_file"), F.col(CORRUPT).alias("record"), *_fields(raw))
+def malformed_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Records with another number of fields than their file's header ('short', 'long'), and files that are not UTF-8."""
+    bad = split_csv_files(_files(spark, path), "path", "content").where(F.col("status") != "ok")
+    return bad.select(
+        F.col("source").alias("src_file"), (F.col("record_no") + 1).alias("src_line"), F.col("status").alias("reason"),
+        "n_fields", "n_header",
+    )

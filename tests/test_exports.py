@@ -1,6 +1,7 @@
 """Reports over exports and arrivals, against plain Python over the same listings and against single-file runs."""
 
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 
@@ -98,3 +99,26 @@ def test_daily_intake_counts_everything_once(spark, folder):
     assert total["mail", "n_files"] == mail.mail_csv_attachments(spark, tables(folder)).count()
     lines = rows_of_duck(duck(tables(folder)), "SELECT count(DISTINCT (src_file, src_line)), count(DISTINCT src_file) FROM app_listings")
     assert [(total["landed", "n_records"], total["landed", "n_files"])] == lines
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_kpi_history_equals_sums_over_each_file(spark, folder):
+    want = {r.path: [0, 0, 0, []] for r in snapshots.drops(spark, tables(folder)).select("path").collect()}
+    for r in snapshots.land_snapshot_files(spark, tables(folder)).collect():
+        if r.rating is not None and r.rating >= 3.5 and r.installs >= 10000:
+            sums = want[r.path]
+            sums[0], sums[1], sums[2] = sums[0] + 1, sums[1] + r.installs, sums[2] + r.reviews
+            sums[3].append(Decimal(str(r.rating)))
+    for r in snapshots.snapshot_kpi_history(spark, tables(folder)).collect():
+        apps, installs, reviews, ratings = want.pop(r.path)
+        mean = (sum(ratings) / len(ratings)).quantize(Decimal("0.01"), ROUND_HALF_EVEN) if ratings else 0
+        assert (r.total_apps, r.total_installs, r.total_reviews, r.avg_rating) == (apps, installs, reviews, float(mean))
+    assert not want
+
+
+def test_missing_dashboard_attachment_is_noted(spark, scratch):
+    messages = mail.messages(spark, tables("sf0.001"))
+    messages.limit(0).write.parquet(f"{scratch}/mail_messages.parquet")
+    assert mail.mail_attachments_to_listings(spark, scratch, f"{scratch}/out").count() == 0
+    noted = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert [(r.filename, r.record_no, r.reason) for r in noted] == [("apps_data.csv", None, "absent")]

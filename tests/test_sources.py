@@ -3,6 +3,8 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from applens.operators.cleaning import listings_table
+from applens.plans.reports import category_performance
 from applens.schema import CLEANED_LISTINGS_SCHEMA
 from applens.sources.csv_files import malformed_csv_rows, read_listing_csv
 from applens.sources.tables import scan_or_empty
@@ -19,7 +21,7 @@ ROWS = [
 def test_csv_round_trip(spark, scratch):
     src = spark.createDataFrame(ROWS, HEADER)
     src.coalesce(1).write.option("header", True).option("quote", '"').option("escape", '"').csv(f"{scratch}/csv")
-    got = read_listing_csv(spark, f"{scratch}/csv", multi_line=True)
+    got = read_listing_csv(spark, f"{scratch}/csv")
     rows = sorted((r.app, r.category, r.rating, r.reviews, r.installs, r.type, r.genres) for r in got.collect())
     assert rows == sorted([
         ('Note, "Pro"', "PRODUCTIVITY", "4.2", "1001", "5,000+", "Paid", "Tools"),
@@ -42,8 +44,20 @@ def test_csv_malformed_rows_are_set_aside(spark, scratch):
         f.write("Long,GAME,4.5,10,1M,100+,Free,0,Everyone,Game,\"May 1, 2023\",1,4.1 and up,extra\n")
     assert [r.app for r in read_listing_csv(spark, folder).collect()] == ["Good"]
     bad = malformed_csv_rows(spark, folder).collect()
-    assert sorted(r.app for r in bad) == ["Long", "Short"]
-    assert all(r.record.startswith(r.app) for r in bad)
+    assert sorted((r.src_line, r.reason, r.n_fields, r.n_header) for r in bad) == [(3, "short", 3, 13), (4, "long", 14, 13)]
+
+
+def test_csv_folder_with_two_header_orders_reaches_the_charts(spark, scratch):
+    row = {"App": "Good", "Category": "GAME", "Rating": "4.5", "Reviews": "10", "Size": "20M", "Installs": "10000+", "Type": "Free",
+           "Price": "0", "Content Rating": "Everyone", "Genres": "Game", "Last Updated": "2018-01-07", "Current Ver": "1", "Android Ver": "4.1"}
+    for name, order in [("a", HEADER), ("b", HEADER[::-1])]:
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write("\n".join([",".join(order), ",".join(row[c] for c in order), "Short,GAME", ""]))
+    raw = read_listing_csv(spark, scratch)
+    assert raw.count() == raw.select("app").count() == raw.groupBy("category").count().first()["count"] == 2
+    assert {(r.app, r.category) for r in raw.collect()} == {("Good", "GAME")}
+    chart = category_performance(listings_table(raw)).collect()
+    assert [(r.category, r.avg_rating, r.total_reviews) for r in chart] == [("GAME", 4.5, 20)]
 
 
 def test_scan_or_empty_on_missing_path(spark, scratch):
