@@ -102,8 +102,8 @@ def stretch_rows(docs: DataFrame, windows: Windows, wanted: Callable[[np.ndarray
 def repeated_spans(docs: DataFrame, stretches: DataFrame, windows: Windows) -> DataFrame:
     """The repeated windows of each document, as `key` and `spans`, an array of the first and last start of windows.
 
-    `stretches` has the columns of `stretch_rows`, with the hash of the whole core as `core`. It must hold all stretches whose core occurs twice or more; others do no harm. Stretches that are equal as a
-    whole repeat as a whole. Where the stretches with one core differ, one of each kind is taken apart into its windows,
+    `stretches` has the columns of `stretch_rows`, with the hash of the whole core as `core`. It must hold all stretches
+    whose core occurs twice or more; others do no harm. Stretches that are equal as a whole repeat as a whole. Where the stretches with one core differ, one of each kind is taken apart into its windows,
     which are then counted. Counts are summed before each shuffle, and no step needs all stretches of a core together.
     """
     place = F.struct("key", "start", "windows")
