@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applens.llm.common import BLOCKS, arrow_map, doc_field, merged_blocks, texts_of
+from applens.llm.common import BLOCKS, arrow_map, merged_blocks, stored, texts_of
 
-#: Words are told apart by `GROUPS` groups of as many members: frequent ones each by itself, the rest by their ends and length.
+#: The network tells apart `GROUPS` groups of as many tokens: a frequent word is a token by itself, the rest share tokens by
+#: their ends and length. Within a shared token, a word is as likely as its share of the counts of all words there.
 GROUPS = 32
 FREQUENT, TOKENS = 768, GROUPS * GROUPS
 #: Places of the words that a prediction sees, from the predicted one, and the width of the network.
@@ -19,6 +23,8 @@ CONTEXT, WIDTH = (-2, -1, 1, 2), 16
 BATCH, RATE = 4096, 0.15
 #: Words that a task counts before it passes their counts on, and words of text that it handles at a time.
 COUNTED, CHUNK_WORDS = 400_000, 400_000
+#: How often a word counts that isn't among the counted ones: less than any that is.
+UNSEEN = 0.5
 
 SHAPES = {
     "words": (len(CONTEXT), TOKENS + 1, WIDTH),
@@ -32,8 +38,20 @@ def initial() -> dict[str, np.ndarray]:
     return {name: (draw.standard_normal(shape) * 0.1).astype(np.float32) for name, shape in SHAPES.items()}
 
 
-def frequent_words(docs: DataFrame) -> dict[bytes, int]:
-    """The most frequent words of all documents, numbered by falling count; of equal counts, the smaller word first."""
+class Vocabulary(NamedTuple):
+    """All words of a table of documents; only `counts` grows with the table."""
+
+    frequent: dict[bytes, int]  #: tokens of the words that have one by themselves
+    shared: np.ndarray  #: for each token, the logarithm of the count of all its words; 0 if it is a single word
+    counts: DataFrame  #: `word` and `n` of every word
+
+
+def shared_tokens(words: list[bytes]) -> list[int]:
+    return [FREQUENT + (w[0] * 31 + w[-1] * 7 + len(w) * 101) % (TOKENS - FREQUENT) for w in words]
+
+
+def count_words(docs: DataFrame) -> Vocabulary:
+    """The words of all documents. Frequent ones are numbered by falling count; of equal counts, the smaller word first."""
 
     def count(batches):
         counts: Counter[bytes] = Counter()
@@ -46,21 +64,32 @@ def frequent_words(docs: DataFrame) -> dict[bytes, int]:
         yield {"word": list(counts), "n": list(counts.values())}
 
     parts = arrow_map(docs.select("text"), count, "word binary, n long")
-    top = parts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    return {bytes(row["word"]): k for k, row in enumerate(top)}
+    counts = stored(parts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    frequent = {bytes(row["word"]): k for k, row in enumerate(counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect())}
+
+    def add_up(batches):
+        sums = np.zeros(TOKENS, np.int64)
+        for batch in batches:
+            rows = zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True)
+            rare = [(word, n) for word, n in rows if word not in frequent]
+            np.add.at(sums, shared_tokens([word for word, _ in rare]), [n for _, n in rare])
+        yield {"block": [0], "data": [sums.tobytes()]}
+
+    sums = dict(merged_blocks(arrow_map(counts, add_up, BLOCKS), np.add, np.int64)).get(0, np.zeros(TOKENS, np.int64))
+    return Vocabulary(frequent, np.where(np.arange(TOKENS) < FREQUENT, 0, np.log(sums + UNSEEN)), counts)
 
 
 class Texts:
     """Word numbers of many texts in one array, with padding between them."""
 
     def __init__(self, texts: list[bytes], known: dict[bytes, int]):
-        pad, tail = max(map(abs, CONTEXT)), TOKENS - FREQUENT
+        pad = max(map(abs, CONTEXT))
         words = [t.split() for t in texts]
         self.sizes = np.array([len(w) for w in words], np.int64)
         found = map(known.get, chain.from_iterable(words), repeat(-1))
         flat = np.fromiter(found, np.int64, self.sizes.sum())
-        rare = [w for w, k in zip(chain.from_iterable(words), flat.tolist()) if k < 0]
-        flat[flat < 0] = [FREQUENT + (w[0] * 31 + w[-1] * 7 + len(w) * 101) % tail for w in rare]
+        self.rare = [w for w, k in zip(chain.from_iterable(words), flat.tolist()) if k < 0]
+        flat[flat < 0] = shared_tokens(self.rare)
         self.at = np.arange(len(flat)) + pad * (1 + np.repeat(np.arange(len(texts)), self.sizes))
         self.tokens = np.full(len(flat) + pad * (len(texts) + 1), TOKENS, np.uint16)  # numbers of 16 bits are sorted fast
         self.tokens[self.at] = flat
@@ -117,12 +146,13 @@ def predict(net: dict[str, np.ndarray], tokens: np.ndarray, at: np.ndarray, grad
     return score, slopes
 
 
-def train(docs: DataFrame, known: dict[bytes, int]) -> dict[str, np.ndarray]:
+def train(docs: DataFrame, words: Vocabulary) -> dict[str, np.ndarray]:
     """A network trained on every word of all documents.
 
     Each partition starts from the same network and goes through its texts once, in batches of words drawn across many
     texts. The networks are then averaged, each weighted by its number of words.
     """
+    known = words.frequent
 
     def learn(batches):
         net, words = initial(), 0
@@ -152,27 +182,53 @@ def train(docs: DataFrame, known: dict[bytes, int]) -> dict[str, np.ndarray]:
     return net
 
 
-def score(docs: DataFrame, known: dict[bytes, int], net: dict[str, np.ndarray]) -> DataFrame:
-    """All columns of `docs` as the struct `doc`, with `n_words`, `log_likelihood` and `mean_log_likelihood`.
+def score(docs: DataFrame, words: Vocabulary, net: dict[str, np.ndarray], columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    """The `columns` of `docs` as the struct `doc`, with `n_words`, `log_likelihood` and `mean_log_likelihood`.
+
+    The log-likelihood is the sum of the log-probabilities of all words, each given the two words before and behind it:
+    the network's for the word's token, and for the word its share of that token. A word that `words` lacks has the share
+    of half an occurrence. A null or empty text has 0 words, the sum 0 and a null mean. Rows are scored one by one,
+    whatever else the table holds. Only the column `text` plays a part.
 
-    The log-likelihood is the sum of the log-probabilities of all words, each given the two words before and behind it.
-    A null or empty text has 0 words, the sum 0 and a null mean. Rows are scored one by one, whatever else the table
-    holds. Only the column `text` plays a part.
+    Texts are scored in parts. A part lists each of its rare words once, to be joined to the counts; its documents refer to
+    the words by their place in that list.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((known, net))
+    shared = docs.sparkSession.sparkContext.broadcast((words.frequent, words.shared, net))
+    docs = docs.select(F.struct(*columns).alias("doc"), "text")
 
     def run(batches):
-        known, net = shared.value
+        (known, outside, net), part = shared.value, TaskContext.get().partitionId() << 32
         for batch in batches:
-            sizes, sums = [], []
-            for texts in text_chunks(texts_of(doc_field(batch)), known):
-                scores = np.concatenate([np.zeros(1), *(predict(net, texts.tokens, texts.at[k : k + BATCH]) for k in range(0, len(texts.at), BATCH))]).cumsum()
-                ends = texts.sizes.cumsum()
-                sizes.append(texts.sizes)
-                sums.append(scores[ends] - scores[ends - texts.sizes])
-            n, total = np.concatenate(sizes or [[]]), np.concatenate(sums or [[]])
-            mean = [t / k if k else None for t, k in zip(total.tolist(), n.tolist(), strict=True)]
-            yield {"doc": batch.column("doc"), "n_words": n.astype(np.int64), "log_likelihood": total, "mean_log_likelihood": mean}
-
-    schema = f"doc {docs.schema.simpleString()}, n_words long, log_likelihood double, mean_log_likelihood double"
-    return arrow_map(docs.select(F.struct("*").alias("doc")), run, schema)
+            first = 0
+            for texts in text_chunks(texts_of(batch.column("text")), known):
+                places = (texts.at[k : k + BATCH] for k in range(0, len(texts.at), BATCH))
+                scores = np.concatenate([np.zeros(1), *(predict(net, texts.tokens, at) - outside[texts.tokens[at]] for at in places)]).cumsum()
+                ends, n, listed = texts.sizes.cumsum(), len(texts.sizes), {}
+                rare = np.fromiter((listed.setdefault(w, len(listed)) for w in texts.rare), np.uint32, len(texts.rare))
+                rare_ends = np.append(0, (texts.tokens[texts.at] >= FREQUENT).cumsum())[np.append(0, ends)].tolist()
+                yield {
+                    "doc": batch.column("doc").slice(first, n),
+                    "n_words": texts.sizes,
+                    "log_likelihood": scores[ends] - scores[ends - texts.sizes],
+                    "part": [part] * n,
+                    "rare": [rare[a:b].tobytes() for a, b in zip(rare_ends, rare_ends[1:])],
+                    "listed": [list(listed)] + [None] * (n - 1),
+                }
+                first, part = first + n, part + 1
+
+    doc = f"doc {docs.schema['doc'].dataType.simpleString()}, n_words long, log_likelihood double"
+    scored = stored(arrow_map(docs, run, f"{doc}, part long, rare binary, listed array<binary>"), "scored-texts")
+    listed = scored.select(F.col("part").alias("of"), F.posexplode("listed").alias("place", "word"))
+    log_count = F.coalesce(F.log("n"), F.lit(float(np.log(UNSEEN)))).alias("log_count")
+    counted = listed.join(words.counts, "word", "left").select("of", "place", log_count)
+
+    def add_counts(rows: pa.Table, counted: pa.Table) -> pa.Table:
+        logs = np.zeros(len(counted))
+        logs[counted["place"].to_numpy()] = counted["log_count"].to_numpy()
+        rare = rows["rare"].to_pylist()
+        owner = np.repeat(np.arange(len(rare)), [len(x) // 4 for x in rare])
+        total = rows["log_likelihood"].to_numpy() + np.bincount(owner, logs[np.frombuffer(b"".join(rare), np.uint32)], len(rare))
+        mean = [t / k if k else None for t, k in zip(total.tolist(), rows["n_words"].to_pylist(), strict=True)]
+        return pa.table({"doc": rows["doc"], "n_words": rows["n_words"], "log_likelihood": total, "mean_log_likelihood": pa.array(mean, pa.float64())})
+
+    return scored.drop("listed").groupBy("part").cogroup(counted.groupBy("of")).applyInArrow(add_counts, f"{doc}, mean_log_likelihood double")

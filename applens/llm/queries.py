@@ -29,8 +29,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well a network trained on all documents predicts each document's words from both sides."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    known = pseudo_likelihood.frequent_words(docs)
-    scored = pseudo_likelihood.score(docs, known, pseudo_likelihood.train(docs, known))
+    words = pseudo_likelihood.count_words(docs)
+    scored = pseudo_likelihood.score(docs, words, pseudo_likelihood.train(docs, words), columns=("doc_id",))
     return scored.select("doc.doc_id", "n_words", "log_likelihood", "mean_log_likelihood")
 
 
