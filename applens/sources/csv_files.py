@@ -1,8 +1,8 @@
 """Listing CSV files on a file system, such as the dashboard's `apps_data.csv`.
 
 Every file is read by its own header, so exports with different column
-orders can lie in one folder. Spark spreads the files over tasks; a file
-is read whole by one task and must fit in its memory.
+orders can lie in one folder. Spark spreads the files, and the blocks of
+large files, over tasks.
 """
 
 from __future__ import annotations
@@ -12,11 +12,23 @@ from pyspark.sql import functions as F
 
 from applens.functions.parsing import missing_to_null
 from applens.schema import LISTING_TEXT_FIELDS, OPTIONAL_TEXT_FIELDS
-from applens.sources.csv_records import split_csv_files
+from applens.session import checkpoint_root
+from applens.sources.csv_lines import split_csv_lines
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path)
+    """The path of each file and when it was changed, without its content; `source` is the path as text readers give it."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(F.col("_metadata.file_path").alias("source"), F.col("path").alias("src_file"), F.col("modificationTime").alias("loaded_at"))
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all files; their lines are kept as a checkpoint, so that blocks stay the same in each pass."""
+    checkpoint_root(spark)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source"), F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("line")
+    )
+    return split_csv_lines(lines.checkpoint()).join(F.broadcast(_files(spark, path)), "source")
 
 
 def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -25,19 +37,15 @@ def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     src_line counts the file's records, the header being 1; loaded_at is the file's modification time. An optional
     column that the header lacks is null, so cleaning synthesizes it. `malformed_csv_rows` lists what is left out.
     """
-    files = _files(spark, path)
-    good = split_csv_files(files, "path", "content").where(F.col("status") == "ok")
-    times = files.select(F.col("path").alias("source"), F.col("modificationTime").alias("loaded_at"))
-    return good.join(times, "source").select(
-        F.col("source").alias("src_file"), (F.col("record_no") + 1).alias("src_line"), "loaded_at",
+    return _records(spark, path).where(F.col("status") == "ok").select(
+        "src_file", (F.col("record_no") + 1).alias("src_line"), "loaded_at",
         *[missing_to_null(c).alias(c) for c in LISTING_TEXT_FIELDS], *OPTIONAL_TEXT_FIELDS,
     )
 
 
 def malformed_csv_rows(spark: SparkSession, path: str) -> DataFrame:
     """Records with another number of fields than their file's header ('short', 'long'), and files that are not UTF-8."""
-    bad = split_csv_files(_files(spark, path), "path", "content").where(F.col("status") != "ok")
-    return bad.select(
-        F.col("source").alias("src_file"), (F.col("record_no") + 1).alias("src_line"), F.col("status").alias("reason"),
+    return _records(spark, path).where(F.col("status") != "ok").select(
+        "src_file", (F.col("record_no") + 1).alias("src_line"), F.col("status").alias("reason"),
         "n_fields", "n_header",
     )

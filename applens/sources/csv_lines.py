@@ -1,0 +1,143 @@
+"""Split CSV files of any size into listing records, many tasks to a file.
+
+A file is read as blocks of lines. Whether a block begins within a quoted
+field depends on all blocks before it, so a first pass finds, for either
+case, how each block ends and how many records begin in it. From one such
+row per block follow the state and the record number at every block's
+start, and a second pass splits all blocks at the same time. Only records
+that lie across the border of two blocks are put together by a shuffle.
+"""
+
+from __future__ import annotations
+
+import csv
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from applens.sources.csv_records import ARROW_SCHEMA, BOM, MAX_FIELD, RECORD_SCHEMA, column_positions, parse_rows, to_record
+
+ROWS = 5000
+OUTLINE = "source string, start long, open array<boolean>, begun array<long>, filled array<long>, valid boolean, header string"
+PIECES = "source string, record_no int, start long, text string"
+
+
+def stays_open(line: str, is_open: bool) -> bool:
+    """Whether a quoted field goes on behind `line`, if one does (or doesn't) go on at its start."""
+    if '"' not in line:
+        return is_open
+    asked = []
+
+    def feed():
+        yield ('"' if is_open else "") + line.rstrip("\r\n").replace("\r", " ") + "\n"
+        asked.append(True)  # the parser wants another line for the same record
+
+    next(csv.reader(feed()))
+    return bool(asked)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[bytes]]]:
+    """The lines of each block, with line ends; a byte order mark at a file's start is left out."""
+    csv.field_size_limit(MAX_FIELD)
+    rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("source", "start", "line")), strict=True))
+    for block, lines in groupby(rows, lambda row: row[:2]):
+        mark = BOM.encode() if block[1] == 0 else b""
+        yield block, ((line.removeprefix(mark) if i == 0 else line) + b"\n" for i, (_, _, line) in enumerate(lines))
+
+
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (source, start), lines in _blocks(batches):
+        is_open, begun, filled, valid, header = [False, True], [0, 0], [0, 0], True, []
+        for line in lines:
+            try:
+                text = line.decode("utf-8")
+            except UnicodeDecodeError:
+                valid, text = False, ""
+            if start == 0 and begun[0] + (not is_open[0]) == 1:
+                header.append(text)
+            for k in (0, 1):
+                begun[k] += not is_open[k]
+                if is_open[k] or text.rstrip("\r\n"):
+                    filled[k] = begun[k]
+                is_open[k] = stays_open(text, is_open[k])
+        row = {"source": source, "start": start, "open": is_open, "begun": begun, "filled": filled, "valid": valid, "header": "".join(header)}
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def split_csv_lines(lines: DataFrame) -> DataFrame:
+    """One row per record (or per undecodable file), as `split_csv_files` gives for whole files.
+
+    `lines` has `source`, `start` (of the block in its file) and `line` (bytes), each block's lines in order in one
+    partition. It is read more than once and must have the same blocks each time. A header lies in its file's first block.
+    """
+    entries, headers, last, invalid, cut = {}, {}, {}, set(), False
+    outline = lines.mapInArrow(_outline, OUTLINE).collect()
+    for source, blocks in groupby(sorted(outline, key=lambda b: (b.source, b.start)), lambda b: b.source):
+        is_open, before = False, -1  # the header is record 0
+        for b in blocks:
+            entries[source, b.start] = is_open, before
+            if b.start == 0:
+                header = (parse_rows(b.header) or [[]])[0]
+                headers[source] = len(header), column_positions(header)
+            if b.filled[is_open]:
+                last[source] = before + b.filled[is_open]
+            if not b.valid:
+                invalid.add(source)
+            is_open, before = b.open[is_open], before + b.begun[is_open]
+            cut |= is_open
+    spark = lines.sparkSession
+    known = spark.sparkContext.broadcast((entries, headers, last, invalid))
+
+    def numbered(batches):
+        """Each record's text or, at the border of a block, the part of it that lies in the block."""
+        entries, _, last, invalid = known.value
+        for (source, start), lines in _blocks(batches):
+            if source in invalid:
+                continue
+            is_open, no = entries[source, start]
+            part, text = is_open, []
+            for line in lines:
+                line = line.decode("utf-8")
+                no += not is_open
+                text.append(line)
+                is_open = stays_open(line, is_open)
+                if not is_open:
+                    if 0 < no <= last.get(source, 0):
+                        yield source, no, start, "".join(text), part
+                    part, text = False, []
+            if text and no > 0:
+                yield source, no, start, "".join(text), True
+
+    def to_batches(rows):
+        headers, found = known.value[1], []
+        for source, no, text in rows:
+            found.append(to_record(source, no, (parse_rows(text) or [[]])[0], *headers[source]))
+            if len(found) == ROWS:
+                yield pa.RecordBatch.from_pylist(found, schema=ARROW_SCHEMA)
+                found = []
+        yield pa.RecordBatch.from_pylist(found, schema=ARROW_SCHEMA)
+
+    def whole(batches):
+        yield from to_batches((source, no, text) for source, no, _, text, part in numbered(batches) if not part)
+
+    def pieces(batches):
+        for source, no, start, text, part in numbered(batches):
+            if part:
+                yield pa.RecordBatch.from_pydict({"source": [source], "record_no": pa.array([no], pa.int32()), "start": [start], "text": [text]})
+
+    def joined(batches):
+        csv.field_size_limit(MAX_FIELD)
+        yield from to_batches(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+
+    records = lines.mapInArrow(whole, RECORD_SCHEMA)
+    if cut:
+        parts = F.sort_array(F.collect_list(F.struct("start", "text")))
+        text = F.array_join(F.transform(parts, lambda p: p["text"]), "").alias("text")
+        records = records.union(lines.mapInArrow(pieces, PIECES).groupBy("source", "record_no").agg(text).mapInArrow(joined, RECORD_SCHEMA))
+    if invalid:
+        bad = spark.createDataFrame([(source, None, "encoding") for source in sorted(invalid)], "source string, record_no int, status string")
+        records = records.unionByName(bad, allowMissingColumns=True)
+    return records

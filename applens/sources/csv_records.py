@@ -39,7 +39,37 @@ RECORD_SCHEMA = T.StructType(
 
 # The largest field size that the parser can be told.
 MAX_FIELD = 2 ** (8 * struct.calcsize("l") - 1) - 1
-_BOM = "﻿"
+BOM = "﻿"
+
+
+def parse_rows(text: str) -> list[list[str]]:
+    """The fields of each record. Records end at a line feed; a carriage return elsewhere is data."""
+    # The parser sees a carriage return within a line as an unused character.
+    mark = next(chr(c) for c in range(0xFDD0, 0xFDF0) if chr(c) not in text)
+    lines = io.StringIO(re.sub(r"\r(?!\n)", mark, text), newline="\n")
+    return [[field.replace(mark, "\r") for field in row] for row in csv.reader(lines)]
+
+
+def column_positions(header: list[str]) -> dict[str, int]:
+    position: dict[str, int] = {}
+    for i, name in enumerate(header):
+        col = HEADER_TO_COLUMN.get(name)
+        if col is not None and col not in position:
+            position[col] = i
+    return position
+
+
+def to_record(source: str, no: int, fields: list[str], n_header: int, position: dict[str, int]) -> dict:
+    n = len(fields)
+    rec = {"source": source, "record_no": no, "n_fields": n, "n_header": n_header}
+    if n == n_header:
+        rec["status"] = "ok"
+        for col in RECORD_FIELDS:
+            i = position.get(col)
+            rec[col] = fields[i] if i is not None else None
+    else:
+        rec["status"] = "short" if n < n_header else "long"
+    return rec
 
 
 def split_file(source: str, content: bytes) -> list[dict]:
@@ -52,39 +82,18 @@ def split_file(source: str, content: bytes) -> list[dict]:
         text = bytes(content).decode("utf-8")
     except UnicodeDecodeError:
         return [{"source": source, "record_no": None, "status": "encoding", "n_fields": None, "n_header": None}]
-    if text.startswith(_BOM):
+    if text.startswith(BOM):
         text = text[1:]
-    # Records end at a line feed; a carriage return elsewhere is data, which the parser sees as an unused character.
-    mark = next(chr(c) for c in range(0xFDD0, 0xFDF0) if chr(c) not in text)
-    lines = io.StringIO(re.sub(r"\r(?!\n)", mark, text), newline="\n")
-    rows = [[field.replace(mark, "\r") for field in row] for row in csv.reader(lines)]
+    rows = parse_rows(text)
     while rows and rows[-1] == []:
         rows.pop()
     if not rows:
         return []
-    header = rows[0]
-    position: dict[str, int] = {}
-    for i, name in enumerate(header):
-        col = HEADER_TO_COLUMN.get(name)
-        if col is not None and col not in position:
-            position[col] = i
-    n_header = len(header)
-    out = []
-    for no, fields in enumerate(rows[1:], start=1):
-        n = len(fields)
-        rec = {"source": source, "record_no": no, "n_fields": n, "n_header": n_header}
-        if n == n_header:
-            rec["status"] = "ok"
-            for col in RECORD_FIELDS:
-                i = position.get(col)
-                rec[col] = fields[i] if i is not None else None
-        else:
-            rec["status"] = "short" if n < n_header else "long"
-        out.append(rec)
-    return out
-
-
-_ARROW_SCHEMA = pa.schema(
+    position = column_positions(rows[0])
+    return [to_record(source, no, fields, len(rows[0]), position) for no, fields in enumerate(rows[1:], start=1)]
+
+
+ARROW_SCHEMA = pa.schema(
     [pa.field(f.name, pa.int32() if isinstance(f.dataType, T.IntegerType) else pa.string()) for f in RECORD_SCHEMA.fields]
 )
 
@@ -97,7 +106,7 @@ def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for i, source in enumerate(sources):
             recs = split_file(source, contents[i].as_py())
             if recs:
-                yield pa.RecordBatch.from_pylist(recs, schema=_ARROW_SCHEMA)
+                yield pa.RecordBatch.from_pylist(recs, schema=ARROW_SCHEMA)
 
 
 def split_csv_files(files: DataFrame, source_col: str, content_col: str) -> DataFrame:

@@ -7,6 +7,7 @@ from applens.operators.cleaning import listings_table
 from applens.plans.reports import category_performance
 from applens.schema import CLEANED_LISTINGS_SCHEMA
 from applens.sources.csv_files import malformed_csv_rows, read_listing_csv
+from applens.sources.csv_records import split_file
 from applens.sources.tables import scan_or_empty
 
 HEADER = ["App", "Category", "Rating", "Reviews", "Size", "Installs", "Type", "Price", "Content Rating", "Genres",
@@ -60,6 +61,32 @@ def test_csv_folder_with_two_header_orders_reaches_the_charts(spark, scratch):
     assert [(r.category, r.avg_rating, r.total_reviews) for r in chart] == [("GAME", 4.5, 20)]
 
 
+def test_large_csv_files_are_split_over_tasks(spark, scratch):
+    files = {
+        "a.csv": "\ufeff" + "App,Category,Genres\r\n" + "".join(f'"A{k}, ""x""","G{k}\nmore\n\nlines",5" wide\r\n' for k in range(300)) + "short,1\n\nlast,2,3\n\n\n",
+        "b.csv": "Category,App\n" + "".join(f"C{k},plain\rtext {k}\n" for k in range(300)) + "no,end",
+        "c.csv": 'App,Category\nx,y\n"' + "never closed\n" * 200,
+        "d e.csv": "App,Category\nx,\udcff\n",  # deliberately not UTF-8, for the test
+        "e.csv": "",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(text.encode("utf-8", "surrogateescape"))
+    want = {name: split_file(name, text.encode("utf-8", "surrogateescape")) for name, text in files.items()}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        good, bad = read_listing_csv(spark, scratch), malformed_csv_rows(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert good.rdd.getNumPartitions() > len(files)
+    name = lambda r: r.src_file.rsplit("/", 1)[1]
+    got = sorted((name(r), r.src_line, r.app, r.category or "", r.genres) for r in good.collect())
+    assert got == sorted((n, r["record_no"] + 1, r["app"], r["category"], r["genres"]) for n, rows in want.items() for r in rows if r["status"] == "ok")
+    got = sorted((name(r), r.src_line or 0, r.reason, r.n_fields) for r in bad.collect())
+    assert got == sorted((n, (r["record_no"] or -1) + 1, r["status"], r["n_fields"]) for n, rows in want.items() for r in rows if r["status"] != "ok")
+
+
 def test_scan_or_empty_on_missing_path(spark, scratch):
     empty = scan_or_empty(spark, f"{scratch}/no-such-table.parquet")
     assert empty.count() == 0 and empty.schema == CLEANED_LISTINGS_SCHEMA
