@@ -99,7 +99,7 @@ def pack(
     pieces = sized.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece")).select(
         "doc_id", "piece", F.least(F.col("length") - F.col("piece") * capacity, F.lit(capacity)).alias("n_words"), "source", "cluster"
     )
-    groups = max(1, -(-docs.count() // group_rows))
+    groups = max(1, -(-(sized.agg(F.sum(last + 1)).first()[0] or 0) // group_rows))
 
     def pack_group(batches):
         rows = pa.Table.from_batches(batches).to_pydict() if (batches := list(batches)) else None
