@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applens.llm import byte_pairs, chat, exact_copies, packing, passages, pseudo_likelihood, quality, sharding, simhash, strings
+from applens.llm import byte_pairs, chat, exact_copies, lines, middles, negatives, packing, passages, pseudo_likelihood, quality
+from applens.llm import sharding, simhash, strings
 from applens.llm.common import read_table
 
 #: Shards that documents are placed on.
@@ -83,3 +84,24 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     left = strings.remove_strings(docs, length=400)
     return left.select("doc.doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middles_moved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document with its middle moved to the end, and of the text put together again from that."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return middles.fill_in_middle(docs).select(
+        "doc.doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(middles.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """The hardest negatives for every hundredth vector and each of its positives."""
+    found = negatives.hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+    return found.select("anchor_id", "positive_id", F.col("rank").cast("int"), "negative_id", "positive_score", "negative_score")
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without lines that five documents or more hold."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.drop_shared_lines(docs).select("doc.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
