@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applens.functions import formatting as FMT
 from applens.operators import aggregates as AG
 from applens.operators import filters as FL
 from applens.operators import quality as QA
@@ -56,12 +55,7 @@ def snapshot_kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     passing = FL.filter_minimums(landed, PAGE_MIN_RATING, PAGE_MIN_INSTALLS)
     per_file = passing.groupBy("path").agg(*AG.kpi_columns())
     joined = files.select("path", "snapshot_at").join(per_file, "path", "left")
-    filled = joined.select(
-        "path", "snapshot_at",
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("total_apps", "total_installs", "total_reviews", "rated_rows")],
-        F.coalesce(F.col("rating_sum"), F.lit(0).cast(FMT.RATING_SUM_DECIMAL)).alias("rating_sum"),
-    )
-    return AG.kpi_tiles(filled)
+    return AG.kpi_tiles(joined)
 
 
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

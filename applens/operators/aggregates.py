@@ -8,9 +8,12 @@ Grouping drops null keys, as the dashboard does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from applens.functions import exact as EX
 from applens.functions import formatting as FMT
 
 
@@ -18,31 +21,45 @@ def _long_sum(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
 
+# Partial sums behind the KPI tiles, with their types. Install and review totals may exceed the range of BIGINT.
+KPI_SUMS = {
+    "total_apps": "bigint", "total_installs": "decimal(38,0)", "total_reviews": "decimal(38,0)", "rated_rows": "bigint", **EX.RATING_SUMS,
+}
+
+
 def kpi_columns(rating: str = "rating") -> list[Column]:
-    """Partial KPI state: rows, installs, reviews, exact rating sum and rated rows."""
+    """Partial KPI state: rows, installs, reviews, rated rows and the parts of the exact rating sum."""
     return [
         F.count(F.lit(1)).alias("total_apps"),
-        _long_sum("installs").alias("total_installs"),
-        _long_sum("reviews").alias("total_reviews"),
-        F.sum(FMT.exact_rating(F.col(rating))).alias("rating_sum"),
+        *[F.coalesce(F.sum(F.col(c).cast("decimal(19,0)")), F.lit(0)).cast("decimal(38,0)").alias(f"total_{c}") for c in ("installs", "reviews")],
         F.count(rating).alias("rated_rows"),
+        *EX.rating_sums(F.col(rating)),
     ]
 
 
-def kpi_tiles(df: DataFrame) -> DataFrame:
-    """Turn partial KPI state into the four tiles (avg_rating half-even to 2 places)."""
+def kpi_sums(add: Callable[[Column], Column] = F.sum) -> list[Column]:
+    """The KPI state of rows that hold KPI states."""
+    return [add(F.col(name)).cast(kind).alias(name) for name, kind in KPI_SUMS.items()]
+
+
+def kpi_tiles(df: DataFrame, totals: str = "bigint") -> DataFrame:
+    """Turn partial KPI state into the four tiles (avg_rating half-even to 2 places); missing state counts as none.
+
+    Totals have the type `totals`, and are null where it can't hold them.
+    """
+    total = lambda c: F.coalesce(F.col(c), F.lit(0).cast("decimal(38,0)")).try_cast(totals).alias(c)
     return df.select(
-        *[c for c in df.columns if c not in ("total_apps", "total_installs", "total_reviews", "rating_sum", "rated_rows")],
-        F.col("total_apps").cast("long").alias("total_apps"),
-        F.col("total_installs").cast("long").alias("total_installs"),
-        FMT.mean_half_even(F.col("rating_sum"), F.col("rated_rows")).alias("avg_rating"),
-        F.col("total_reviews").cast("long").alias("total_reviews"),
+        *[c for c in df.columns if c not in KPI_SUMS],
+        F.coalesce("total_apps", F.lit(0)).cast("long").alias("total_apps"),
+        total("total_installs"),
+        F.coalesce(EX.rounded_mean(F.col("rated_rows")), F.lit(0.0)).alias("avg_rating"),
+        total("total_reviews"),
     )
 
 
 def kpi_summary(df: DataFrame) -> DataFrame:
     """One row: row count, summed installs, mean rating (half-even, 2 places), summed reviews; 0s when empty."""
-    return kpi_tiles(df.agg(*kpi_columns()))
+    return kpi_tiles(df.agg(*kpi_columns()), "decimal(38,0)")
 
 
 def kpi_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -128,30 +145,28 @@ def exact_double_sum(c: str, dtype: str = "decimal(38,6)") -> Column:
     return F.coalesce(F.sum(F.col(c).cast(dtype)), F.lit(0)).cast("double")
 
 
-def exact_rating_mean(c: str) -> Column:
-    """Mean of a rating column from an exact decimal sum, rounded once to the nearest double.
-
-    The quotient keeps 20 places (fewer for sums beyond 18 digits), so the result does not depend on row order and
-    equals the correctly rounded mean. Null when no values.
-    """
-    total = F.sum(FMT.exact_rating(F.col(c)))
-    return F.coalesce(F.try_divide(total.try_cast("decimal(28,10)"), F.count(c)).cast("double"), F.try_divide(total, F.count(c)).cast("double"))
+def with_mean_rating(sums: DataFrame, *columns: str) -> DataFrame:
+    """`columns` of a table with rated_rows and the parts of their sum; the column avg_rating is their plain mean."""
+    mean = EX.plain_mean(F.col("rated_rows")).alias("avg_rating")
+    return sums.select(*[mean if c == "avg_rating" else F.col(c) for c in columns])
 
 
 def category_measures(df: DataFrame) -> DataFrame:
     """Per non-null category: rows, installs sum and mean, mean rating, reviews and revenue sums."""
-    return (
+    sums = (
         df.where(F.col("category").isNotNull())
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("n_apps"),
             _long_sum("installs").alias("total_installs"),
             F.avg("installs").alias("avg_installs"),
-            exact_rating_mean("rating").alias("avg_rating"),
             _long_sum("reviews").alias("total_reviews"),
             exact_double_sum("revenue").alias("total_revenue"),
+            F.count("rating").alias("rated_rows"),
+            *EX.rating_sums(F.col("rating")),
         )
     )
+    return with_mean_rating(sums, "category", "n_apps", "total_installs", "avg_installs", "avg_rating", "total_reviews", "total_revenue")
 
 
 def format_counts(df: DataFrame) -> DataFrame:
@@ -167,9 +182,9 @@ def round_rating(df: DataFrame) -> DataFrame:
     sums = (
         df.where(F.col("category").isNotNull() & F.col("rating").isNotNull())
         .groupBy("category")
-        .agg(F.sum(FMT.exact_rating(F.col("rating"))).alias("s"), F.count("rating").alias("n"))
+        .agg(F.count("rating").alias("n"), *EX.rating_sums(F.col("rating")))
     )
-    return sums.select("category", FMT.mean_half_even(F.col("s"), F.col("n")).alias("avg_rating"))
+    return sums.select("category", EX.rounded_mean(F.col("n")).alias("avg_rating"))
 
 
 def rating_histogram(df: DataFrame, step: float = 0.5) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from applens.functions import exact as EX
 from applens.functions import formatting as FMT
 from applens.functions import labels as LB
 from applens.functions import text as TX
@@ -38,15 +39,16 @@ def category_performance(u: DataFrame, k: int = 10, by: tuple[str, ...] = ()) ->
     ).where(F.col("category").isNotNull())
     per_cat = kept.groupBy(*by, "category").agg(
         F.coalesce(F.sum("installs"), F.lit(0)).cast("long").alias("total"),
-        AG.exact_rating_mean("rating").alias("avg_rating"),
+        F.count("rating").alias("rated_rows"),
+        *EX.rating_sums(F.col("rating")),
         F.coalesce(F.sum("reviews"), F.lit(0)).cast("long").alias("total_reviews"),
     )
     if by:
         top = AG.keep_top_cells(per_cat, "category", "total", k, by)
     else:
         top = per_cat.orderBy(F.desc("total"), F.asc("category")).limit(k)
-    return top.select(
-        *by, "category", "avg_rating", "total_reviews", FMT.reviews_label(F.col("total_reviews")).alias("reviews_label")
+    return AG.with_mean_rating(top, *by, "category", "avg_rating", "total_reviews").select(
+        "*", FMT.reviews_label(F.col("total_reviews")).alias("reviews_label")
     )
 
 
@@ -178,6 +180,6 @@ def measures(report: DataFrame, name: str, by: tuple[str, ...] = (), listing: Co
     else:
         item = next((F.col(c) for c in ("category", "type", "country") if c in kinds), F.lit(None).cast("string"))
     month = F.col("month") if "month" in kinds else F.lit(None).cast("date")
-    numbers = [c for c, kind in kinds.items() if kind in ("bigint", "double")]
+    numbers = [c for c, kind in kinds.items() if kind in ("bigint", "double", "decimal(38,0)")]
     values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
     return report.select(*by, F.lit(name).alias("report"), item.alias("item"), month.alias("month"), F.inline(values))

@@ -53,7 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if context is None or not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running applens jobs on a cluster")
     root = tempfile.mkdtemp(prefix="applens-")
-    spark.conf.set("spark.checkpoint.dir", root)
     context.setCheckpointDir(root)
     return root
 

@@ -43,11 +43,25 @@ BOM = "﻿"
 
 
 def parse_rows(text: str) -> list[list[str]]:
-    """The fields of each record. Records end at a line feed; a carriage return elsewhere is data."""
+    """The fields of each record. Records end at a line feed; a carriage return elsewhere is data.
+
+    A line outside quotes that is empty or holds only spaces and tabs is no record.
+    """
     # The parser sees a carriage return within a line as an unused character.
     mark = next(chr(c) for c in range(0xFDD0, 0xFDF0) if chr(c) not in text)
-    lines = io.StringIO(re.sub(r"\r(?!\n)", mark, text), newline="\n")
-    return [[field.replace(mark, "\r") for field in row] for row in csv.reader(lines)]
+    lines, rows, begins = io.StringIO(re.sub(r"\r(?!\n)", mark, text), newline="\n"), [], True
+
+    def filled():
+        nonlocal begins
+        for line in lines:
+            if not begins or line.strip(" \t\r\n"):
+                begins = False
+                yield line
+
+    for row in csv.reader(filled()):
+        rows.append([field.replace(mark, "\r") for field in row])
+        begins = True  # the next line that the parser takes begins a record
+    return rows
 
 
 def column_positions(header: list[str]) -> dict[str, int]:
@@ -75,8 +89,7 @@ def to_record(source: str, no: int, fields: list[str], n_header: int, position:
 def split_file(source: str, content: bytes) -> list[dict]:
     """Records of one headed CSV file, numbered from 1, with raw (untouched) text values.
 
-    A field is None only when the header lacks its column. A trailing empty
-    line is not a record.
+    A field is None only when the header lacks its column.
     """
     try:
         text = bytes(content).decode("utf-8")
@@ -85,8 +98,6 @@ def split_file(source: str, content: bytes) -> list[dict]:
     if text.startswith(BOM):
         text = text[1:]
     rows = parse_rows(text)
-    while rows and rows[-1] == []:
-        rows.pop()
     if not rows:
         return []
     position = column_positions(rows[0])

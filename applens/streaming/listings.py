@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from applens.functions import formatting as FMT
 from applens.operators import aggregates as AG
 from applens.operators import cleaning as CL
 from applens.operators import filters as FL
@@ -22,9 +21,7 @@ from applens.operators import trends as TR
 from applens.schema import CLEANED_LISTINGS_SCHEMA, LISTING_KEY, PAGE_MIN_INSTALLS, PAGE_MIN_RATING, RAW_LISTINGS_SCHEMA
 from applens.streaming.common import PART, part_name, run, take_new, written
 
-KPI_SUMS = (
-    f"total_apps bigint, total_installs bigint, total_reviews bigint, rating_sum {FMT.RATING_SUM_DECIMAL}, rated_rows bigint"
-)
+KPI_SUMS = ", ".join(f"{name} {kind}" for name, kind in AG.KPI_SUMS.items())
 CATEGORY_SUMS = "category string, total_installs bigint, n_apps bigint"
 MONTHLY_SUMS = "category string, month date, installs bigint"
 
@@ -101,10 +98,7 @@ def kpi_stream(
 
 def kpis(spark: SparkSession, out_dir: str) -> DataFrame:
     """The tiles that a `kpi_stream` keeps (0s before any row passes)."""
-    parts = written(spark, f"{out_dir}/sums", KPI_SUMS)
-    counts = ("total_apps", "total_installs", "total_reviews", "rated_rows")
-    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts]
-    return AG.kpi_tiles(parts.agg(*totals, F.sum("rating_sum").cast(FMT.RATING_SUM_DECIMAL).alias("rating_sum")))
+    return AG.kpi_tiles(written(spark, f"{out_dir}/sums", KPI_SUMS).agg(*AG.kpi_sums()))
 
 
 def category_installs_stream(

@@ -20,7 +20,6 @@ def spark():
     session = local_session("applens-tests", cores=8, shuffle_partitions=8)
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         root = tempfile.mkdtemp(prefix="applens-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
         session.sparkContext.setCheckpointDir(root)
     yield session
     session.stop()

@@ -1,11 +1,12 @@
 """Grouped measures: ties, empty input, exact half-even rounding, shares."""
 
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from applens.functions import formatting as FMT
+from applens.functions import exact as EX
 from applens.operators import aggregates as AG
 
 
@@ -27,23 +28,47 @@ def test_kpi_summary_of_nothing(spark):
     assert (row.total_apps, row.total_installs, row.avg_rating, row.total_reviews) == (0, 0, 0.0, 0)
 
 
-@pytest.mark.parametrize("ratings, want", [
-    ([4.125], 4.12), ([4.135], 4.14), ([4.0, 4.25], 4.12), ([4.1, 4.2, 4.2], 4.17), ([5.0], 5.0), ([4.015], 4.02),
-])
-def test_mean_half_even(spark, ratings, want):
-    df = spark.createDataFrame([(r,) for r in ratings], "rating double")
-    got = df.agg(FMT.mean_half_even(F.sum(FMT.exact_rating(F.col("rating"))), F.count("rating")).alias("m")).first().m
-    assert got == want
+RATINGS = [
+    [4.125], [4.135], [4.0, 4.25], [4.1, 4.2, 4.2], [5.0], [4.015], [None], [None, 3.0], [-4.125], [-0.015, 0.005],
+    [1e15, 4.1], [1e15, 1e15, 4.125], [123456.78, 4.1, -3.3], [1e-7, 4.125], [4.12499999999], [1e17, -1e17, 4.135], [0.1] * 7, [2**53 + 2.0, 1.0],
+]
 
 
-def test_mean_half_even_tells_ties_apart_at_scale(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_mean_ratings_are_exact_whatever_their_size(spark, ansi):
+    rows = [(k, r) for k, ratings in enumerate(RATINGS) for r in ratings]
+    df = spark.createDataFrame(rows, "k int, rating double").repartition(3)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        sums = df.groupBy("k").agg(F.count("rating").alias("n"), *EX.rating_sums(F.col("rating")))
+        got = {r.k: (r.rounded, r.plain) for r in sums.select("k", EX.rounded_mean(F.col("n")).alias("rounded"), EX.plain_mean(F.col("n")).alias("plain")).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    for k, ratings in enumerate(RATINGS):
+        exact = [Fraction(Decimal(repr(r))) for r in ratings if r is not None]
+        mean = sum(exact) / len(exact) if exact else None
+        assert got[k] == ((0.0, None) if mean is None else (float(round(mean, 2)), float(mean))), ratings
+
+
+def test_huge_ratings_give_a_mean(spark):
+    df = spark.createDataFrame([(1e300, 1, 1), (4.0, 1, 1)], "rating double, installs long, reviews long")
+    assert AG.kpi_summary(df).first().avg_rating == 5e299
+
+
+def test_mean_tells_ties_apart_at_scale(spark):
     # 2.125 on average over many rows is an exact tie; one step of 1e-10 above it is not
     n = 400_000_000
-    df = spark.createDataFrame(
-        [(Decimal("2.125") * n, n), (Decimal("2.125") * n + Decimal("0.0000000001"), n)], "s decimal(28,10), n long"
-    )
-    got = [r.m for r in df.select(FMT.mean_half_even(F.col("s"), F.col("n")).alias("m")).collect()]
-    assert got == [2.12, 2.13]
+    schema = "rating_units long, rating_fine decimal(38,20), rating_coarse decimal(38,10), rating_huge double, n long"
+    df = spark.createDataFrame([(21250 * n, None, None, None, n), (21250 * n, Decimal("0.0000000001"), None, None, n)], schema)
+    assert [r.m for r in df.select(EX.rounded_mean(F.col("n")).alias("m")).collect()] == [2.12, 2.13]
+
+
+def test_totals_exceed_the_range_of_bigint(spark):
+    most = 2**63 - 1
+    df = spark.createDataFrame([(4.0, most, most, "A")] * 3, "rating double, installs long, reviews long, category string")
+    assert AG.kpi_summary(df).first().total_installs == 3 * most
+    assert AG.kpi_by(df, "category").first().total_installs is None
 
 
 def test_share_of_total(spark):

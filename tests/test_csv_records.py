@@ -30,6 +30,15 @@ def test_header_order_extra_column_and_field_counts():
     assert split_file("h.csv", b"App,Country\nA,\n")[0]["country"] == ""
 
 
+def test_blank_lines_outside_quotes_are_no_records():
+    text = " \t\r\n\nApp,Genres\n\nA,x\n \t\nB,\"one\n\n \nfour\"\r\n\r\nC\n\" \"\n\n"
+    recs = split_file("f.csv", text.encode())
+    assert [(r["record_no"], r["status"], r.get("app"), r.get("genres")) for r in recs] == [
+        (1, "ok", "A", "x"), (2, "ok", "B", "one\n\n \nfour"), (3, "short", None, None), (4, "short", None, None),
+    ]
+    assert split_file("g.csv", b"\n \n") == []
+
+
 def test_invalid_utf8_is_one_encoding_row():
     recs = split_file("bad.csv", (HEADER13 + "\nA\xff\n").encode("latin-1"))
     assert recs == [{"source": "bad.csv", "record_no": None, "status": "encoding", "n_fields": None, "n_header": None}]

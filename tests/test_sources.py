@@ -68,6 +68,9 @@ def test_large_csv_files_are_split_over_tasks(spark, scratch):
         "c.csv": 'App,Category\nx,y\n"' + "never closed\n" * 200,
         "d e.csv": "App,Category\nx,\udcff\n",  # deliberately not UTF-8, for the test
         "e.csv": "",
+        "f.csv": "\r\n \t\nApp,Category,Genres\r\n\r\n" + "".join(f'"A {k}",x, y\r\n \t\r\n"",,""\r\n\n' for k in range(100)) + 'a,"b,c"\r\n1,2,3,"4,5"\n',
+        "g+h [1].csv": "App\n\n \none\n\ntwo",
+        "i.csv": " \n\n",
     }
     for name, text in files.items():
         with open(f"{scratch}/{name}", "wb") as f:
@@ -77,14 +80,22 @@ def test_large_csv_files_are_split_over_tasks(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     try:
         good, bad = read_listing_csv(spark, scratch), malformed_csv_rows(spark, scratch)
+        assert good.rdd.getNumPartitions() > len(files)
+        good, bad = good.collect(), bad.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert good.rdd.getNumPartitions() > len(files)
     name = lambda r: r.src_file.rsplit("/", 1)[1]
-    got = sorted((name(r), r.src_line, r.app, r.category or "", r.genres) for r in good.collect())
-    assert got == sorted((n, r["record_no"] + 1, r["app"], r["category"], r["genres"]) for n, rows in want.items() for r in rows if r["status"] == "ok")
-    got = sorted((name(r), r.src_line or 0, r.reason, r.n_fields) for r in bad.collect())
-    assert got == sorted((n, (r["record_no"] or -1) + 1, r["status"], r["n_fields"]) for n, rows in want.items() for r in rows if r["status"] != "ok")
+    got = sorted((name(r), r.src_line, r.app or "", r.category or "", r.genres or "") for r in good)
+    assert got == sorted((n, r["record_no"] + 1, r["app"], r["category"] or "", r["genres"] or "") for n, rows in want.items() for r in rows if r["status"] == "ok")
+    got = sorted((name(r), r.src_line or 0, r.reason, r.n_fields or 0) for r in bad)
+    assert got == sorted((n, (r["record_no"] or -1) + 1, r["status"], r["n_fields"] or 0) for n, rows in want.items() for r in rows if r["status"] != "ok")
+
+
+def test_files_without_line_breaks_in_fields_need_no_python(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write('App,Category,Genres\n"A, ""b""",GAME,"x, y"\n')
+    plan = read_listing_csv(spark, scratch)._jdf.queryExecution().toString()
+    assert "FileScan csv" in plan and "MapInArrow" not in plan
 
 
 def test_scan_or_empty_on_missing_path(spark, scratch):
