@@ -1,6 +1,7 @@
 """Run one applens job from the command line.
 
     python -m applens JOB TABLES_DIR [--out PATH] [--show N] [--master URL]
+    python -m applens dashboard_from_csv /exports/apps
     spark-submit --py-files applens.zip -m applens kpi_summary /data/catalogue --out /tables/kpis
 
 Without --out the first rows are shown; with --out the result is written
@@ -21,7 +22,7 @@ from applens.jobs.registry import jobs
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="applens", description="Run one applens job over a folder of tables.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("tables_dir", nargs="?", help="folder holding app_listings.parquet and the other tables")
+    parser.add_argument("tables_dir", nargs="?", help="folder holding app_listings.parquet and the other tables, or the CSV files for dashboard_from_csv")
     parser.add_argument("--out", help="write the result here as parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     parser.add_argument("--master", help="Spark master, when not launched by spark-submit")

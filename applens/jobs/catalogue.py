@@ -23,9 +23,10 @@ from applens.operators import filters as FL
 from applens.operators import trends as TR
 from applens.operators import quality as QA
 from applens.operators import sketches as SK
+from applens.operators.repair import repaired_listings
 from applens.plans import reports as RP
 from applens.plans.bundle import COLUMNS, bundle_measures, bundle_status, write_reports
-from applens.schema import PAGE_MIN_INSTALLS, PAGE_MIN_RATING
+from applens.schema import CLEANED_LISTINGS_SCHEMA, PAGE_MIN_INSTALLS, PAGE_MIN_RATING
 from applens.session import run_folder
 from applens.sources.tables import read_table, scan_or_empty as _scan_or_empty, table_path
 from applens.jobs.sql_common import FILTERED_CTE, LISTINGS_CTE, half_even_mean, rating_sum
@@ -84,6 +85,30 @@ def clean_listings_table(spark: SparkSession, tables_dir: str, out_dir: str | No
 CLEAN_LISTINGS_TABLE_SQL = f"WITH {LISTINGS_CTE} SELECT * FROM L"
 
 
+def repair_shifted_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines that lost their category, moved back and with the category recovered from the app's other lines.
+
+    Writes the whole cleaned table with these lines in place, those that were repaired in files of their own.
+    """
+    out = out_dir or run_folder(spark, "repaired-listings")
+    repaired_listings(raw_listings(spark, tables_dir).distinct()).write.mode("overwrite").partitionBy("repaired").parquet(f"{out}/listings")
+    table = spark.read.schema(CLEANED_LISTINGS_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", repaired boolean").parquet(f"{out}/listings")
+    return table.where("repaired").drop("repaired")
+
+
+_MOVED_BACK = dict(zip(
+    ("rating", "reviews", "size", "installs", "type", "price", "content_rating", "genres", "last_updated", "current_ver", "android_ver"),
+    ("category", "rating", "reviews", "size", "installs", "type", "price", "content_rating", "genres", "last_updated", "current_ver"), strict=True,
+))
+REPAIR_SHIFTED_LISTINGS_SQL = f"""WITH R AS (SELECT DISTINCT * FROM app_listings),
+S AS (SELECT *, {Q.num('category')} IS NOT NULL AND {Q.missing('android_ver')} IS NULL AS shifted FROM R),
+C AS (SELECT {Q.missing('app')} AS app, {Q.missing('category')} AS category, count(*) AS n FROM S WHERE NOT shifted GROUP BY ALL),
+M AS (SELECT DISTINCT ON (app) app, category FROM C WHERE app IS NOT NULL AND category IS NOT NULL ORDER BY app, n DESC, category),
+B AS (SELECT * REPLACE ({', '.join(f'{old} AS {new}' for new, old in _MOVED_BACK.items())}) FROM S WHERE shifted),
+L AS (SELECT src_file, src_line, loaded_at, {Q.cleaned_select()} FROM B)
+SELECT L.* REPLACE (M.category AS category) FROM L LEFT JOIN M USING (app)"""
+
+
 def scan_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned listings, or an empty table of the same shape when the landed table is missing."""
     return _scan_or_empty(spark, table_path(tables_dir, "app_listings"))

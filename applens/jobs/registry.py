@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from applens.jobs import catalogue, intake, mail, requests, snapshots
 
 # Helpers in the job modules that read inputs rather than answer a question.
-_READERS = {"raw_listings", "cleaned_rows", "listings", "user_filtered", "raw_requests", "drops", "messages"}
+_READERS = {"raw_listings", "cleaned_rows", "listings", "user_filtered", "raw_requests", "drops", "messages", "arrivals"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """name -> job(spark, tables_dir) for every public job function."""
+    """name -> job(spark, tables_dir) for every public job function; those over plain CSV files take their path instead."""
     found = {}
     for module in (catalogue, requests, snapshots, mail, intake):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name in _READERS:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            if params[:2] in (["spark", "tables_dir"], ["spark", "csv_path"]):
                 found[name] = fn
     return dict(sorted(found.items()))

@@ -3,7 +3,9 @@
 Every stream writes what it takes from a micro-batch to folders named
 after the stream and the batch. A batch that is run again after a crash
 replaces its own folders and touches nothing else, and a published table
-is the sum of its parts, so readers never find it missing.
+is the sum of its parts, so readers never find it missing. `compact` puts
+the parts of many small batches together; a manifest tells readers which
+parts count.
 
 Landed copies count once however late they arrive: a batch is compared
 with the keys taken before, on the days that the batch itself holds.
@@ -13,6 +15,7 @@ day, and a batch reads only the days it needs. No row is ever too late.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -49,9 +52,7 @@ def part_name(spark: SparkSession, batch_id: int) -> str:
     return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:09d}"
 
 
-def written(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """The rows that streams have written under `path`, with their part and day; empty before the first batch."""
-    empty = spark.createDataFrame([], schema).select("*", F.lit("").alias(PART), F.lit(0).alias(DAY))
+def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
     try:
         return spark.read.schema(empty.schema).parquet(path)
     except AnalysisException as err:
@@ -60,6 +61,51 @@ def written(spark: SparkSession, path: str, schema: str | T.StructType) -> DataF
         raise
 
 
+MERGED = "merged-"
+MANIFEST_SCHEMA = "merged string, replaced array<string>"
+
+
+def _manifest(spark: SparkSession, path: str) -> DataFrame:
+    return _read_or_empty(spark, f"{path}-manifest", spark.createDataFrame([], MANIFEST_SCHEMA))
+
+
+def written(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The rows that streams have written under `path`, with their part and day; empty before the first batch.
+
+    Of parts that `compact` has put together, only the merged one counts, and that only once the manifest names it.
+    """
+    merges = _manifest(spark, path).collect()  # one row per compaction
+    rows = _read_or_empty(spark, path, spark.createDataFrame([], schema).select("*", F.lit("").alias(PART), F.lit(0).alias(DAY)))
+    replaced = {part for m in merges for part in m.replaced}
+    current = [m.merged for m in merges if m.merged not in replaced]
+    return rows.where((~F.col(PART).startswith(MERGED) & ~F.col(PART).isin(list(replaced))) | F.col(PART).isin(current))
+
+
+def compact(spark: SparkSession, path: str, schema: str | T.StructType, by_day: bool) -> int:
+    """Put the parts under `path` together in fewer, larger files; returns how many were merged.
+
+    `by_day` tells whether the parts are laid out by day. A stream may go on meanwhile: its latest part is left alone, as
+    a restart could write it again. Readers see every row once at any time, since they change over when the manifest gets
+    its new row. The merged parts' files are no longer read; they stay until the folder's owner removes them.
+    """
+    rows = written(spark, path, schema)
+    parts = [r[0] for r in rows.select(PART).distinct().collect()]
+    latest: dict[str, str] = {}
+    for part in parts:
+        stream = part.rpartition("-")[0]
+        latest[stream] = max(part, latest.get(stream, ""))
+    old = sorted(p for p in parts if p.startswith(MERGED) or latest[p.rpartition("-")[0]] != p)
+    if len(old) < 2:
+        return 0
+    merged = f"{MERGED}{uuid.uuid4().hex}"
+    kept = rows.where(F.col(PART).isin(old)).drop(PART)
+    out = kept.hint("rebalance", DAY).write.partitionBy(DAY) if by_day else kept.drop(DAY).hint("rebalance").write
+    out.parquet(f"{path}/{PART}={merged}")
+    row = spark.createDataFrame([(merged, old)], MANIFEST_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{path}-manifest")
+    return len(old)
+
+
 def _day(at: str) -> Column:
     return F.coalesce(F.floor(F.unix_micros(at) / F.lit(DAY_MICROS)), F.lit(-1)).cast("int")
 

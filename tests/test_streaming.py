@@ -6,8 +6,10 @@ import os
 from applens.operators import aggregates as AG
 from applens.operators import cleaning as CL
 from applens.plans import bundle
-from applens.schema import RAW_LISTINGS_SCHEMA
+from applens.schema import CLEANED_LISTINGS_SCHEMA, RAW_LISTINGS_SCHEMA
+from applens.streaming import common
 from applens.streaming import listings as SL
+from applens.streaming import requests as SR
 from applens.streaming import snapshots as SS
 from tests.compare import rows_of_spark
 
@@ -151,3 +153,36 @@ def test_new_checkpoint_and_failing_report_leave_a_readable_snapshot(spark, scra
     assert status["broken"] is None and status["kpi_summary"] == 1
     folder = SS.published(spark, out)[2]
     assert {r.n_rows for r in spark.read.parquet(f"{folder}/quality").collect()} == {1}
+
+
+def test_readers_see_every_row_once_around_a_compaction(spark, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for k in range(4):
+        land(spark, f"{landing}/b{k}", [listing("f1", 10 * k + i, T0 + dt.timedelta(days=k)) for i in range(3)])
+    SL.incremental_clean(SL.listing_stream(spark, f"{landing}/*", 1), out, ck)
+    before = SL.cleaned_listings(spark, out)
+    want = rows_of_spark(before)
+    assert len(want) == 12
+    merged = common.compact(spark, f"{out}/listings", CLEANED_LISTINGS_SCHEMA, by_day=True)
+    assert merged == 3  # the latest part stays
+    assert rows_of_spark(before) == rows_of_spark(SL.cleaned_listings(spark, out)) == want
+    land(spark, f"{landing}/b9", [listing("f1", 0, T0), listing("f1", 99, T0)])  # one line is an old copy
+    SL.incremental_clean(SL.listing_stream(spark, f"{landing}/*", 1), out, ck)
+    assert common.compact(spark, f"{out}/listings", CLEANED_LISTINGS_SCHEMA, by_day=True) == 2
+    assert SL.cleaned_listings(spark, out).count() == 13
+    SL.cleaned_listings(spark, out).limit(1).write.parquet(f"{out}/listings/part=merged-unfinished/key_day=0")  # a compaction that was stopped
+    assert SL.cleaned_listings(spark, out).count() == 13
+
+
+def test_late_answers_leave_the_report_when_they_come(spark, scratch):
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    asked = [(1, at(0), "api", "s", None, None, None), (2, at(0), "api", "s", None, None, None), (3, at(5), "page", "t", None, None, None)]
+    answers = [[(1, at(10)), (9, at(1))], [(2, at(10.5)), (1, at(10)), (3, None)], [(3, at(4))]]
+    spark.createDataFrame(asked + asked[:1], SR.REQUEST_SCHEMA).write.parquet(f"{scratch}/requests/0")
+    seen = []
+    for k, rows in enumerate(answers):
+        spark.createDataFrame(rows, SR.RESPONSE_SCHEMA).write.parquet(f"{scratch}/responses/{k}")
+        SR.answer_log_stream(SR.response_stream(spark, f"{scratch}/responses/*"), f"{scratch}/out", f"{scratch}/ck-responses")
+        SR.answer_log_stream(SR.request_stream(spark, f"{scratch}/requests/*"), f"{scratch}/out", f"{scratch}/ck-requests")
+        seen.append({r.request_id: (r.reason, r.wait_ms) for r in SR.unanswered_requests(spark, f"{scratch}/out").collect()})
+    assert seen == [{2: ("none", None), 3: ("none", None)}, {2: ("late", 10500.0), 3: ("none", None)}, {2: ("late", 10500.0)}]
