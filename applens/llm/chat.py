@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +30,12 @@ def unescape_role(role: Column) -> Column:
     return F.replace(F.replace(unescape(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
-def about_tokens(text: Column) -> Column:
-    """An estimate of a turn's tokens: one for four bytes, and four for its marks."""
-    return (F.octet_length(text) / 4).cast("long") + 4
+def most_tokens(role: Column, text: Column) -> Column:
+    """As many tokens as a turn can have: one for each byte, and four for its marks and line ends."""
+    return F.octet_length(escape_role(role)).cast("long") + F.octet_length(escape(text)) + 4
 
 
-def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens=about_tokens) -> DataFrame:
+def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: Callable[[Column, Column], Column] = most_tokens) -> DataFrame:
     """One row for each window: `conv_id`, `window`, `formatted`, `n_context`, `n_turns` and `loss_spans`.
 
     A conversation is ordered by `turn`, then role and text. The running sum of its tokens is cut into cells of the size
@@ -44,12 +46,15 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     repetitions, and `n_turns` are new. `loss_spans` has the start (from 1) and length, in characters of `formatted`, of
     the texts of new assistant turns; every assistant text is under the mask in exactly one window.
 
+    `tokens` gives the number of tokens in a turn from its role and text. By default it is a bound that no byte-level
+    vocabulary exceeds, so windows hold fewer tokens than the budget; pass a column of exact counts to fill them.
+
     Null roles and texts count as empty, null turns come first, repeated rows are turns of their own, and rows with a null
     `conv_id` form one conversation. An empty table gives an empty result. Other columns play no part.
     """
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).withColumn("tokens", tokens(F.col("text")))
+    ).withColumn("tokens", tokens(F.col("role"), F.col("text")))
     talk = Window.partitionBy("conv_id")
     in_order = talk.orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.withColumn("seq", F.row_number().over(talk.orderBy("turn", "role", "text")))

@@ -103,8 +103,10 @@ def repeated_spans(docs: DataFrame, stretches: DataFrame, windows: Windows) -> D
     """The repeated windows of each document, as `key` and `spans`, an array of the first and last start of windows.
 
     `stretches` has the columns of `stretch_rows`, with the hash of the whole core as `core`. It must hold all stretches
-    whose core occurs twice or more; others do no harm. Stretches that are equal as a whole repeat as a whole. Where the stretches with one core differ, one of each kind is taken apart into its windows,
-    which are then counted. Counts are summed before each shuffle, and no step needs all stretches of a core together.
+    whose core occurs twice or more; others do no harm. Stretches that are equal as a whole repeat as a whole. Where the
+    stretches with one core differ, one of each kind is taken apart into its windows, which are then counted. Counts are
+    summed before each shuffle, and no step needs all stretches of a core together. Rows that are equal in id and text
+    share one entry, whose spans are distinct.
     """
     place = F.struct("key", "start", "windows")
     kinds = stored(stretches.groupBy("core", "span").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one")), "stretch-kinds")
@@ -127,11 +129,11 @@ def repeated_spans(docs: DataFrame, stretches: DataFrame, windows: Windows) -> D
 
     asked = stored(apart.groupBy("key").agg(F.collect_list("stretch").alias("stretches")), "mixed-stretches")
     texts, _ = may_have_key(docs.select(row_key().alias("key"), "text"), asked)
-    single = arrow_map(texts.join(asked, "key"), take_apart, f"key {asked.schema['key'].dataType.simpleString()}, start int, core long, window long, lone boolean")
+    single = arrow_map(texts.dropDuplicates(["key"]).join(asked, "key"), take_apart, f"key {asked.schema['key'].dataType.simpleString()}, start int, core long, window long, lone boolean")
     single = stored(single, "single-windows")
     twice = single.groupBy("core", "window").count().where("count > 1").select("core", "window")
     alone = single.where("lone").join(twice, ["core", "window"]).select("key", "start", F.col("start").alias("last"))
-    return whole.unionByName(alone).groupBy("key").agg(F.collect_list(F.struct("start", "last")).alias("spans"))
+    return whole.unionByName(alone).groupBy("key").agg(F.collect_set(F.struct("start", "last")).alias("spans"))
 
 
 def cut(docs: DataFrame, spans: DataFrame, length: int, parts: Callable[[bytes], list[bytes]], joint: bytes) -> DataFrame:

@@ -35,7 +35,8 @@ def rank_repeated(positions: DataFrame, parts: int) -> DataFrame:
     """
     ranked = positions.withColumnRenamed("part0", "core")
     for k in range(1, parts):
-        again = ranked.groupBy("core").count().where("count > 1").select("core")
+        # Stored, so that the join below deals both sides itself and can split a string that is very frequent.
+        again = stored(ranked.groupBy("core").count().where("count > 1").select("core"), f"repeated-ranks-{k}")
         ranked = ranked.join(again, "core").withColumn("core", F.xxhash64("core", f"part{k}")).drop(f"part{k}")
         ranked = stored(ranked, f"repeated-positions-{k}")
     return ranked
