@@ -109,7 +109,9 @@ def pack(
         source_bit = {v: 1 << i for i, v in enumerate(dict.fromkeys(rows["source"]))}
         cluster_bit = {v: 1 << i for i, v in enumerate(v for v, n in seen.items() if n > 1)}  # a lone piece has no conflicts
         first = TaskContext.get().partitionId() << 32
-        order = sorted(range(len(rows["doc_id"])), key=lambda i: (-rows["n_words"][i], rows["cluster"][i], rows["source"][i]))
+        # The id and piece make the order, and so the result, the same when a task runs again.
+        place = lambda i: (rows["doc_id"][i] is not None, rows["doc_id"][i], rows["piece"][i])
+        order = sorted(range(len(rows["doc_id"])), key=lambda i: (-rows["n_words"][i], rows["cluster"][i], rows["source"][i], *place(i)))
         alike = lambda i: (rows["n_words"][i], rows["cluster"][i], rows["source"][i])
         bins, sequence, start = Bins(capacity), [None] * len(order), [None] * len(order)
         for (n_words, cluster, source), same in groupby(order, alike):

@@ -113,7 +113,9 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
             yield {"doc_id": batch.column("doc_id").filter(fine), "quality": batch.column("quality").filter(fine), "features": list(features[fine])}
 
     known = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", F.col("quality").cast("double").alias("quality"))
-    rows = arrow_map(known, measure, "doc_id long, quality double, features array<double>").toPandas().sort_values("doc_id")
+    measured = arrow_map(known, measure, "doc_id long, quality double, features array<double>")
+    # One row for each id, as rows may repeat it.
+    rows = measured.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("features").alias("features")).toPandas().sort_values("doc_id")
     y = rows["quality"].to_numpy() > 0.5
     if len(set(y)) < 2:
         return None

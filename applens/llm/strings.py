@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from applens.llm.common import stored
@@ -22,24 +22,30 @@ def byte_windows(length: int) -> Windows:
     return Windows(byte_hashes, length, reach, min(24, length - reach + 1))
 
 
-#: Ranks that a position gets from the text itself, each for a string as long as all before it.
+#: Strings, one behind the other, that each position is first named by.
 PARTS = 2
+#: The leading bits of a rank tell the range of names that is sorted apart from the others.
+RANGE_BITS = 48
 
 
 def rank_repeated(positions: DataFrame, parts: int) -> DataFrame:
     """Ranks text positions by prefix doubling, and drops those that turn out to be unique.
 
-    A position's first rank (`part0`) stands for the string that begins there. Each round sorts the positions by rank and
-    drops those whose rank no other has. The rest are ranked anew by the pair of their rank and that of the string
-    behind it (`part1` and so on). The last rank, not yet compared, is returned as `core`.
+    At first a position's rank (`part0`) names the string that begins there. Each round pairs it with the name of the string
+    behind (`part1` and so on), at an offset as long as all strings compared so far. The pairs are sorted, each
+    gets its place as its new rank, and positions whose pair no other has are dropped. The last rank is returned as
+    `core`. Only one row for each pair that occurs twice or more is sorted, however many positions share it.
     """
     ranked = positions.withColumnRenamed("part0", "core")
-    for k in range(1, parts):
-        # Stored, so that the join below deals both sides itself and can split a string that is very frequent.
-        again = stored(ranked.groupBy("core").count().where("count > 1").select("core"), f"repeated-ranks-{k}")
-        ranked = ranked.join(again, "core").withColumn("core", F.xxhash64("core", f"part{k}")).drop(f"part{k}")
-        ranked = stored(ranked, f"repeated-positions-{k}")
-    return ranked
+    for k in range(parts):
+        pair = ["core", f"part{k}"] if k else ["core"]
+        again = ranked.groupBy(*pair).count().where("count > 1")
+        names = F.shiftright("core", RANGE_BITS)
+        rank = F.shiftleft(names, RANGE_BITS) + F.dense_rank().over(Window.partitionBy(names).orderBy(*pair))
+        # Stored, so that the join deals both sides itself and can split the positions of a very frequent string.
+        ranks = stored(again.select(*pair, rank.alias("rank")), f"position-ranks-{k}")
+        ranked = ranked.join(ranks, pair).drop(*pair).withColumnRenamed("rank", "core")
+    return stored(ranked, "repeated-positions")
 
 
 def remove_strings(docs: DataFrame, length: int = 400) -> DataFrame:
