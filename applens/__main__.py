@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--categories", help="comma-separated categories to keep, for jobs over the user filter")
     parser.add_argument("--min-rating", type=float, help="lowest rating to keep, for the same jobs")
     parser.add_argument("--min-installs", type=int, help="fewest installs to keep, for the same jobs")
+    parser.add_argument("--cleaned", help="table written by listings_by_category to read instead of the landed text, for the same jobs")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
 
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.tables_dir:
         parser.error(f"give a job ({', '.join(available)}) and a tables folder")
 
-    picked = {name: getattr(args, name) for name in ("min_rating", "min_installs") if getattr(args, name) is not None}
+    picked = {name: getattr(args, name) for name in ("min_rating", "min_installs", "cleaned") if getattr(args, name) is not None}
     if args.categories:
         picked["categories"] = args.categories.split(",")
     accepted = inspect.signature(available[args.job]).parameters

@@ -3,7 +3,7 @@
 Every job reads app_listings from `tables_dir`. L is the cleaned table
 (one row per file line); U is L under the user filter, by default the
 page's (rating >= 3.5, installs >= 10000). Jobs over U take `categories`,
-`min_rating` and `min_installs` by name. Jobs filter and project before they
+`min_rating` and `min_installs` by name, and `cleaned`, a table to read L from. Jobs filter and project before they
 collapse landed copies, so the one shuffle on the line key carries only
 the rows and columns the job needs.
 """
@@ -26,7 +26,7 @@ from applens.operators import sketches as SK
 from applens.operators.repair import repaired_listings
 from applens.plans import reports as RP
 from applens.plans.bundle import COLUMNS, bundle_measures, bundle_status, write_reports
-from applens.schema import CLEANED_LISTINGS_SCHEMA, PAGE_MIN_INSTALLS, PAGE_MIN_RATING
+from applens.schema import CLEANED_LISTINGS_SCHEMA, LISTING_KEY, PAGE_MIN_INSTALLS, PAGE_MIN_RATING
 from applens.session import run_folder
 from applens.sources.tables import read_table, scan_or_empty as _scan_or_empty, table_path
 from applens.jobs.sql_common import FILTERED_CTE, LISTINGS_CTE, half_even_mean, rating_sum
@@ -54,15 +54,19 @@ def listings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
 
 def user_filtered(
     spark: SparkSession, tables_dir: str, *columns: str, categories: Sequence[str] = (),
-    min_rating: float = PAGE_MIN_RATING, min_installs: int = PAGE_MIN_INSTALLS,
+    min_rating: float = PAGE_MIN_RATING, min_installs: int = PAGE_MIN_INSTALLS, cleaned: str | None = None,
 ) -> DataFrame:
     """U: the user filter applied before copies are collapsed, so only passing rows are shuffled.
 
     `columns` names the cleaned columns the caller needs (all when none are
-    named); only they and the line key take part in the shuffle.
+    named); only they and the line key take part in the shuffle. `cleaned`
+    is the path of a table that `listings_by_category` wrote. Reading it
+    takes no parsing and no shuffle, and the filter skips what can't pass.
     """
-    picked = FL.filter_categories(cleaned_rows(spark, tables_dir), list(categories))
-    passing = FL.filter_minimums(picked, min_rating, min_installs)
+    rows = spark.read.parquet(cleaned) if cleaned else cleaned_rows(spark, tables_dir)
+    passing = FL.filter_minimums(FL.filter_categories(rows, list(categories)), min_rating, min_installs)
+    if cleaned:  # one row per line already
+        return passing.select(*LISTING_KEY, *[c for c in columns if c not in LISTING_KEY]) if columns else passing
     return CL.collapse_copies(passing, columns)
 
 
@@ -85,6 +89,19 @@ def clean_listings_table(spark: SparkSession, tables_dir: str, out_dir: str | No
 CLEAN_LISTINGS_TABLE_SQL = f"WITH {LISTINGS_CTE} SELECT * FROM L"
 
 
+def listings_by_category(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write L once for many reports: sorted by category and installs, so that their filters skip files and row groups.
+
+    Jobs over the user filter read it when given its path as `cleaned`. A category with very many listings is spread over
+    several files. Returns the written table; its path is `<out_dir>/by_category`.
+    """
+    out = out_dir or run_folder(spark, "listings-by-category")
+    order = ["category", "installs", F.xxhash64(*LISTING_KEY)]
+    table = clean_listings_table(spark, tables_dir, out).repartitionByRange(*order).sortWithinPartitions(*order)
+    table.write.mode("overwrite").parquet(f"{out}/by_category")
+    return spark.read.parquet(f"{out}/by_category")
+
+
 def repair_shifted_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines that lost their category, moved back and with the category recovered from the app's other lines.
 
