@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import duckdb
@@ -19,7 +19,9 @@ from applens.llm.common import arrow_map, doc_field, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces up to so many characters take the query that merges one pair of a word in each step.
 SHORT = 48
-#: Steps that a query for a longer piece takes before the next one goes on, to bound the steps held in memory.
+#: Longer pieces are merged in parts of so many bytes, each of which begins in the middle of the one before.
+PART = 96
+#: Steps that a query for a stretch without recognisable parts takes before the next one goes on, to bound the steps held in memory.
 STEPS = 32
 #: Pieces whose tokens a worker remembers, and bytes of text that it cuts at a time.
 REMEMBERED, CHUNK_BYTES = 300_000, 1_500_000
@@ -86,6 +88,8 @@ class Merger:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.known = ranks, {}
         self.byte = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(t) for t in ranks]
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         early = {part for a, b, merged in merges for part in (a, b) if merged < part}  # what these form may merge before they do
         pairs = pa.table({"first": [m[0] for m in merges], "second": [m[1] for m in merges], "merged": [m[2] for m in merges], "only_first": [m[2] in early for m in merges]})
@@ -125,11 +129,46 @@ class Merger:
             tokens = self._merge([in_bytes(p) for p in group], MERGE_SHORT)["tokens"].combine_chunks()
             self._keep(group, tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy())
         for piece in [p for p in rest if len(p) > SHORT]:
-            step, state = STEPS, in_bytes(piece)
-            while step == STEPS:
-                found = self._merge([state], MERGE_LONG)
-                step, state = found["step"][0].as_py(), np.array(found["tokens"][0].as_py(), np.int32)
-            self._keep([piece], state, np.array([len(state)]))
+            tokens = self._merge_long(in_bytes(piece))
+            self._keep([piece], tokens, np.array([len(tokens)]))
+
+    def _merge_long(self, data: np.ndarray) -> np.ndarray:
+        """The tokens of a long piece, put together from those of its parts; the time grows with the length.
+
+        No merge crosses the border of two tokens if none does in their own bytes alone. So tokens are right if every two
+        neighbours are neighbours in some part. That holds if parts are joined at a token that both have in the same
+        place. Where two parts have none, as in a long run of one character, they are merged again as one.
+        """
+        half = PART // 2
+        starts = range(0, max(1, len(data) - half), half)
+        parts = []
+        for first in range(0, len(starts), GROUP // 4):
+            group = starts[first : first + GROUP // 4]
+            tokens = self._merge([data[a : a + PART] for a in group], MERGE_SHORT)["tokens"]
+            parts += [(a, min(a + PART, len(data)), self._placed(a, np.array(t, np.int64))) for a, t in zip(group, tokens.to_pylist(), strict=True)]
+        while True:
+            shared = [np.intersect1d(a[2][a[2] >> 32 >= b[0]], b[2][b[2] >> 32 < a[1]], assume_unique=True)[:1] for a, b in pairwise(parts)]
+            if all(map(len, shared)):
+                break
+            groups = [[parts[0]]]
+            for part, joint in zip(parts[1:], shared, strict=True):
+                groups.append([part]) if len(joint) else groups[-1].append(part)
+            parts = [g[0] if len(g) == 1 else self._merge_stretch(data, g[0][0], g[-1][1]) for g in groups]
+        edges = [0, *(int(joint[0]) for joint in shared), 1 << 62]
+        placed = np.concatenate([p[2][(p[2] >= a) & (p[2] < b)] for p, (a, b) in zip(parts, pairwise(edges), strict=True)])
+        return placed & 0xFFFFFFFF
+
+    def _placed(self, start: int, tokens: np.ndarray) -> np.ndarray:
+        """Tokens with the place of their first byte in the upper half of each number."""
+        sizes = self.sizes[tokens]
+        return (start + sizes.cumsum() - sizes) << 32 | tokens
+
+    def _merge_stretch(self, data: np.ndarray, start: int, end: int) -> tuple[int, int, np.ndarray]:
+        step, state = STEPS, data[start:end]
+        while step == STEPS:
+            found = self._merge([state], MERGE_LONG)
+            step, state = found["step"][0].as_py(), np.array(found["tokens"][0].as_py(), np.int32)
+        return start, end, self._placed(start, state.astype(np.int64))
 
     def encode(self, texts: list[str], cut: regex.Pattern) -> pa.ListArray:
         """A list of token ids for each text."""
