@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,8 @@ from applens.llm.common import BLOCKS, arrow_map, merged_blocks, stored, texts_o
 #: their ends and length. Within a shared token, a word is as likely as its share of the counts of all words there.
 GROUPS = 32
 FREQUENT, TOKENS = 768, GROUPS * GROUPS
+#: The most frequent of the words that share tokens; every task has their counts at hand, and looks up only those of others.
+USUAL = 1 << 16
 #: Places of the words that a prediction sees, from the predicted one, and the width of the network.
 CONTEXT, WIDTH = (-2, -1, 1, 2), 16
 BATCH, RATE = 4096, 0.15
@@ -42,6 +44,7 @@ class Vocabulary(NamedTuple):
     """All words of a table of documents; only `counts` grows with the table."""
 
     frequent: dict[bytes, int]  #: tokens of the words that have one by themselves
+    usual: dict[bytes, float]  #: logarithms of the counts of the next most frequent words
     shared: np.ndarray  #: for each token, the logarithm of the count of all its words; 0 if it is a single word
     counts: DataFrame  #: `word` and `n` of every word
 
@@ -65,7 +68,9 @@ def count_words(docs: DataFrame) -> Vocabulary:
 
     parts = arrow_map(docs.select("text"), count, "word binary, n long")
     counts = stored(parts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    frequent = {bytes(row["word"]): k for k, row in enumerate(counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect())}
+    first = [(bytes(row["word"]), row["n"]) for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT + USUAL).collect()]
+    frequent = {word: k for k, (word, _) in enumerate(first[:FREQUENT])}
+    usual = {word: float(np.log(n)) for word, n in first[FREQUENT:]}
 
     def add_up(batches):
         sums = np.zeros(TOKENS, np.int64)
@@ -76,7 +81,7 @@ def count_words(docs: DataFrame) -> Vocabulary:
         yield {"block": [0], "data": [sums.tobytes()]}
 
     sums = dict(merged_blocks(arrow_map(counts, add_up, BLOCKS), np.add, np.int64)).get(0, np.zeros(TOKENS, np.int64))
-    return Vocabulary(frequent, np.where(np.arange(TOKENS) < FREQUENT, 0, np.log(sums + UNSEEN)), counts)
+    return Vocabulary(frequent, usual, np.where(np.arange(TOKENS) < FREQUENT, 0, np.log(sums + UNSEEN)), counts)
 
 
 class Texts:
@@ -190,22 +195,26 @@ def score(docs: DataFrame, words: Vocabulary, net: dict[str, np.ndarray], column
     of half an occurrence. A null or empty text has 0 words, the sum 0 and a null mean. Rows are scored one by one,
     whatever else the table holds. Only the column `text` plays a part.
 
-    Texts are scored in parts. A part lists each of its rare words once, to be joined to the counts; its documents refer to
-    the words by their place in that list.
+    Texts are scored in parts. A part lists once each word whose count isn't at hand, to be joined to the counts; its
+    documents refer to the words by their place in that list.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((words.frequent, words.shared, net))
+    shared = docs.sparkSession.sparkContext.broadcast((words.frequent, words.usual, words.shared, net))
     docs = docs.select(F.struct(*columns).alias("doc"), "text")
 
     def run(batches):
-        (known, outside, net), part = shared.value, TaskContext.get().partitionId() << 32
+        (known, usual, outside, net), part = shared.value, TaskContext.get().partitionId() << 32
         for batch in batches:
             first = 0
             for texts in text_chunks(texts_of(batch.column("text")), known):
                 places = (texts.at[k : k + BATCH] for k in range(0, len(texts.at), BATCH))
-                scores = np.concatenate([np.zeros(1), *(predict(net, texts.tokens, at) - outside[texts.tokens[at]] for at in places)]).cumsum()
+                scores = np.concatenate([np.zeros(1), *(predict(net, texts.tokens, at) - outside[texts.tokens[at]] for at in places)])
                 ends, n, listed = texts.sizes.cumsum(), len(texts.sizes), {}
-                rare = np.fromiter((listed.setdefault(w, len(listed)) for w in texts.rare), np.uint32, len(texts.rare))
-                rare_ends = np.append(0, (texts.tokens[texts.at] >= FREQUENT).cumsum())[np.append(0, ends)].tolist()
+                log_counts = np.fromiter(map(usual.get, texts.rare, repeat(np.nan)), np.float64, len(texts.rare))
+                rare_at, unknown = np.flatnonzero(texts.tokens[texts.at] >= FREQUENT), np.isnan(log_counts)
+                scores[rare_at + 1] += np.where(unknown, 0, log_counts)
+                scores = scores.cumsum()
+                rare = np.array([listed.setdefault(w, len(listed)) for w in compress(texts.rare, unknown.tolist())], np.uint32)
+                rare_ends = np.searchsorted(rare_at[unknown], np.append(0, ends)).tolist()
                 yield {
                     "doc": batch.column("doc").slice(first, n),
                     "n_words": texts.sizes,
