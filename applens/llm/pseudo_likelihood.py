@@ -18,7 +18,7 @@ from applens.llm.common import BLOCKS, arrow_map, merged_blocks, stored, texts_o
 #: their ends and length. Within a shared token, a word is as likely as its share of the counts of all words there.
 GROUPS = 32
 FREQUENT, TOKENS = 768, GROUPS * GROUPS
-#: The most frequent of the words that share tokens; every task has their counts at hand, and looks up only those of others.
+#: At most so many words, the most frequent ones, have their counts at hand in every task; only those of others are looked up.
 USUAL = 1 << 16
 #: Places of the words that a prediction sees, from the predicted one, and the width of the network.
 CONTEXT, WIDTH = (-2, -1, 1, 2), 16
@@ -44,7 +44,7 @@ class Vocabulary(NamedTuple):
     """All words of a table of documents; only `counts` grows with the table."""
 
     frequent: dict[bytes, int]  #: tokens of the words that have one by themselves
-    usual: dict[bytes, float]  #: logarithms of the counts of the next most frequent words
+    usual: dict[bytes, float]  #: logarithms of the counts of the most frequent words
     shared: np.ndarray  #: for each token, the logarithm of the count of all its words; 0 if it is a single word
     counts: DataFrame  #: `word` and `n` of every word
 
@@ -53,6 +53,18 @@ def shared_tokens(words: list[bytes]) -> list[int]:
     return [FREQUENT + (w[0] * 31 + w[-1] * 7 + len(w) * 101) % (TOKENS - FREQUENT) for w in words]
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """At most `most` words, all more frequent than the others. Words of about equal frequency are taken or left together.
+
+    No task or driver holds more rows than that: the numbers of words by order of magnitude tell where to stop.
+    """
+    magnitude = F.floor(F.log2("n") * 8)
+    sizes = sorted(map(tuple, counts.groupBy(magnitude.alias("magnitude")).count().collect()), reverse=True)
+    totals = np.cumsum([n for _, n in sizes])
+    taken = [size for (size, _), total in zip(sizes, totals, strict=True) if total <= most]
+    return counts.where(magnitude >= taken[-1]) if taken else counts.where("false")
+
+
 def count_words(docs: DataFrame) -> Vocabulary:
     """The words of all documents. Frequent ones are numbered by falling count; of equal counts, the smaller word first."""
 
@@ -68,9 +80,8 @@ def count_words(docs: DataFrame) -> Vocabulary:
 
     parts = arrow_map(docs.select("text"), count, "word binary, n long")
     counts = stored(parts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    first = [(bytes(row["word"]), row["n"]) for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT + USUAL).collect()]
-    frequent = {word: k for k, (word, _) in enumerate(first[:FREQUENT])}
-    usual = {word: float(np.log(n)) for word, n in first[FREQUENT:]}
+    frequent = {bytes(row["word"]): k for k, row in enumerate(counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect())}
+    usual = {bytes(row["word"]): float(np.log(row["n"])) for row in most_frequent(counts, USUAL).collect()}
 
     def add_up(batches):
         sums = np.zeros(TOKENS, np.int64)
