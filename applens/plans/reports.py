@@ -29,20 +29,27 @@ SIZE_VS_RATING_COLUMNS = ("app", "category", "rating", "reviews", "sentiment_sub
 GROWTH_TRENDS_COLUMNS = ("app", "category", "reviews", "last_updated", "installs")
 
 
+def in_category_performance() -> Column:
+    return FL.thresholds(("rating", ">=", 4.0), ("size_mb", ">=", 10.0)) & (F.month("last_updated") == 1)
+
+
 def category_performance(u: DataFrame, k: int = 10, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 1: top k categories by installs among rating >= 4.0, size >= 10 MB, updated in January.
 
     One aggregate gives installs (for ranking), mean rating and reviews.
     """
-    kept = u.where(
-        FL.thresholds(("rating", ">=", 4.0), ("size_mb", ">=", 10.0)) & (F.month("last_updated") == 1)
-    ).where(F.col("category").isNotNull())
+    kept = u.where(in_category_performance()).where(F.col("category").isNotNull())
     per_cat = kept.groupBy(*by, "category").agg(
         F.coalesce(F.sum("installs"), F.lit(0)).cast("long").alias("total"),
         F.count("rating").alias("rated_rows"),
         *EX.rating_sums(F.col("rating")),
         F.coalesce(F.sum("reviews"), F.lit(0)).cast("long").alias("total_reviews"),
     )
+    return performance_of_categories(per_cat, k, by)
+
+
+def performance_of_categories(per_cat: DataFrame, k: int = 10, by: tuple[str, ...] = ()) -> DataFrame:
+    """Chart 1 from one row per category."""
     if by:
         top = AG.keep_top_cells(per_cat, "category", "total", k, by)
     else:
@@ -58,8 +65,8 @@ def sort_report(report: DataFrame, by: str = "avg_rating", key: str = "category"
     return report.select(key, by, pos.alias("position"))
 
 
-def _broad_free_vs_paid(u: DataFrame) -> DataFrame:
-    return u.where(
+def in_free_vs_paid() -> Column:
+    return (
         FL.installs_or_revenue(10000)
         & TX.android_4_to_9(F.col("android_ver"))
         & FL.thresholds(("size_mb", ">", 15.0), ("content_rating", "==", "Everyone"))
@@ -68,11 +75,16 @@ def _broad_free_vs_paid(u: DataFrame) -> DataFrame:
 
 def free_vs_paid_share(u: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 2, page version: installs, revenue and install share per type."""
-    kept = _broad_free_vs_paid(u).where(F.col("type").isNotNull())
+    kept = u.where(in_free_vs_paid()).where(F.col("type").isNotNull())
     totals = kept.groupBy(*by, "type").agg(
         F.coalesce(F.sum("installs"), F.lit(0)).cast("long").alias("total_installs"),
         AG.exact_double_sum("revenue").alias("total_revenue"),
     )
+    return shares_of_types(totals, by)
+
+
+def shares_of_types(totals: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Chart 2, page version, from one row per type."""
     grand = F.sum("total_installs").over(Window.partitionBy(*by))
     return totals.select(
         *by, "type", "total_installs", "total_revenue",
@@ -82,10 +94,15 @@ def free_vs_paid_share(u: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def free_vs_paid_top_categories(u: DataFrame, k: int = 3, max_name: int = 30, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 2, app version: mean installs and revenue per type within the top k categories."""
-    kept = FL.filter_name_length(_broad_free_vs_paid(u), max_name)
+    kept = FL.filter_name_length(u.where(in_free_vs_paid()), max_name)
     cells = kept.groupBy(*by, "category", "type").agg(
         F.sum("installs").alias("installs"), F.count("installs").alias("n"), F.sum(F.col("revenue").cast("decimal(38,6)")).alias("revenue")
     )
+    return means_of_types(cells, k, by)
+
+
+def means_of_types(cells: DataFrame, k: int = 3, by: tuple[str, ...] = ()) -> DataFrame:
+    """Chart 2, app version, from one row per category and type."""
     in_top = AG.keep_top_cells(cells, "category", "installs", k, by).where(F.col("type").isNotNull())
     return in_top.groupBy(*by, "type").agg(
         F.try_divide(F.sum("installs"), F.sum("n")).alias("avg_installs"), AG.exact_double_sum("revenue").alias("total_revenue")
@@ -105,15 +122,22 @@ def installs_by_country_all(u: DataFrame) -> DataFrame:
     return AG.group_sum(u, "country", "installs", "total_installs")
 
 
+def in_cumulative_installs() -> Column:
+    return (
+        FL.thresholds(("rating", ">=", 4.2), ("reviews", ">", 1000)) & F.col("size_mb").between(20.0, 80.0)
+        & TX.has_no_digit(F.col("app"))
+        & F.coalesce(TX.starts_with_any(F.col("category"), ["T", "P"]), F.lit(False))
+    )
+
+
 def cumulative_installs(u: DataFrame, threshold: float = 0.25, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 4: monthly installs, running total and growth for T and P categories."""
-    kept = (
-        u.where(FL.thresholds(("rating", ">=", 4.2), ("reviews", ">", 1000)) & F.col("size_mb").between(20.0, 80.0))
-        .where(TX.has_no_digit(F.col("app")))
-        .where(F.coalesce(TX.starts_with_any(F.col("category"), ["T", "P"]), F.lit(False)))
-        .withColumn("category", LB.translate(F.col("category"), LB.TREND_LABELS))
-    )
-    series = TR.monthly_totals(kept, by=by)
+    kept = u.where(in_cumulative_installs()).withColumn("category", LB.translate(F.col("category"), LB.TREND_LABELS))
+    return running_series(TR.monthly_totals(kept, by=by), threshold, by)
+
+
+def running_series(series: DataFrame, threshold: float = 0.25, by: tuple[str, ...] = ()) -> DataFrame:
+    """Chart 4 from one row per category and month."""
     growth = TR.growth_column(by=by)
     return series.select(
         *by, "category", "month", "installs", TR.running_column(by=by).alias("cumulative_installs"), growth.alias("growth")
@@ -137,16 +161,23 @@ def size_vs_rating(u: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def in_growth_trends() -> Column:
+    return (
+        F.coalesce(F.col("reviews") > 500, F.lit(False))
+        & TX.not_starting_with_any(F.col("app"), ["x", "y", "z", "X", "Y", "Z"])
+        & TX.has_no_letter_s(F.col("app"))
+        & F.coalesce(TX.starts_with_any(F.col("category"), ["E", "C", "B"]), F.lit(False))
+    )
+
+
 def growth_trends(u: DataFrame, threshold: float = 0.20, days: int = 30, by: tuple[str, ...] = ()) -> DataFrame:
     """Chart 6: monthly installs of E, C and B categories, growth and 30-day high-growth intervals."""
-    kept = (
-        u.where(F.coalesce(F.col("reviews") > 500, F.lit(False)))
-        .where(TX.not_starting_with_any(F.col("app"), ["x", "y", "z", "X", "Y", "Z"]))
-        .where(TX.has_no_letter_s(F.col("app")))
-        .where(F.coalesce(TX.starts_with_any(F.col("category"), ["E", "C", "B"]), F.lit(False)))
-        .withColumn("category", LB.translate(F.col("category"), LB.BUBBLE_LABELS))
-    )
-    series = TR.monthly_totals(kept, by=by)
+    kept = u.where(in_growth_trends()).withColumn("category", LB.translate(F.col("category"), LB.BUBBLE_LABELS))
+    return growth_series(TR.monthly_totals(kept, by=by), threshold, days, by)
+
+
+def growth_series(series: DataFrame, threshold: float = 0.20, days: int = 30, by: tuple[str, ...] = ()) -> DataFrame:
+    """Chart 6 from one row per category and month."""
     marked = series.select(*by, "category", "month", "installs", TR.growth_column(by=by).alias("growth")).withColumn(
         "high_growth", F.col("growth") > threshold
     )
