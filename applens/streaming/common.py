@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from applens.operators.cleaning import repeated_slots, split_by_slots
+
 DAY_MICROS = 86_400_000_000
 # Folder levels of a table written by a stream: the batch that wrote the rows, and the day of their key.
 PART, DAY = "part", "key_day"
@@ -124,7 +126,10 @@ def take_new(
         return None
     taken = written(spark, path, T.StructType([batch.schema[name] for name in key]))
     taken = taken.where(F.col(DAY).isin(days) & (F.col(PART) != part)).select(DAY, *key)
-    fresh = keep(batch.distinct().withColumn(DAY, _day(at)).join(taken, [DAY, *key], "left_anti"))
+    # Only rows whose key may occur again, here or among those taken, are compared; the others need no shuffle.
+    slots = repeated_slots(key, batch, taken)
+    once, several = split_by_slots(batch.withColumn(DAY, _day(at)), key, slots)
+    fresh = keep(once.unionAll(several.distinct().join(split_by_slots(taken, key, slots)[1], [DAY, *key], "left_anti").select(*once.columns)))
     # Files follow the days; the hint splits a large day over tasks and joins small ones.
     out = fresh.withColumn(DAY, _day(at)).hint("rebalance", DAY)
     out.write.mode("overwrite").partitionBy(DAY).parquet(f"{path}/{PART}={part}")

@@ -48,8 +48,10 @@ def incremental_clean(
         def clean(new: DataFrame) -> DataFrame:
             return CL.clean_listings(new.observe(counts, *QA.quality_metrics()))
 
-        if take_new(batch, f"{out_dir}/listings", part, LISTING_KEY, "loaded_at", clean) is not None:
-            rows = batch.sparkSession.createDataFrame(QA.quality_rows(counts.get), QA.QUALITY_SCHEMA)
+        new = take_new(batch, f"{out_dir}/listings", part, LISTING_KEY, "loaded_at", clean)
+        if new is not None:
+            observed = {} if new.isEmpty() else counts.get  # Spark may leave the counts of no rows out
+            rows = batch.sparkSession.createDataFrame(QA.quality_rows(observed), QA.QUALITY_SCHEMA)
             rows.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/quality/{PART}={part}")
 
     return run(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(take), every_seconds)
