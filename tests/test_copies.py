@@ -3,6 +3,7 @@
 import re
 
 from applens.operators import cleaning as CL
+from applens.operators import quality as QA
 from applens.schema import LISTING_KEY, RAW_LISTINGS_SCHEMA
 from tests.compare import rows_of_spark
 
@@ -42,6 +43,6 @@ def _aggregated_widths(df) -> list[int]:
 def test_no_step_groups_all_lines_by_their_whole_text(spark, scratch):
     _lines(spark).write.parquet(f"{scratch}/lines")
     lines = spark.read.parquet(f"{scratch}/lines")
-    for result in (CL.listings_table(lines),):
+    for result in (CL.listings_table(lines), QA.listing_quality_report(lines)):
         widths = _aggregated_widths(result)
         assert widths and max(widths) == 1  # the hash of the key
