@@ -51,6 +51,21 @@ def test_a_value_that_returns_starts_a_new_version(spark):
     ]
 
 
+def test_only_listings_of_the_latest_exports_are_compared_whole(spark):
+    """Made-up listings of 50 apps: 40 exports each, the last in three files; one app has no export time, one has it once."""
+    rows = spark.range(50).crossJoin(spark.range(42).withColumnRenamed("id", "n")).selectExpr(
+        "concat('App ', id) AS app", "CASE WHEN id > 0 AND (id > 1 OR n = 5) THEN timestamp_seconds(86400 * least(n, 39)) END AS exported_at",
+        "'landed' AS source", "concat('f', n % 10) AS file", "CAST(n AS int) AS record", "'GAME' AS category", "'Free' AS type", "0.0D AS price",
+        "'x' AS content_rating", "n AS installs",
+    )
+    compared = VS.of_latest_exports(rows)
+    assert 48 * 3 + 42 + 1 <= compared.count() <= 200  # all of the latest exports, and few others by chance
+    first = VS.Window.partitionBy("app").orderBy(*[VS.F.desc_nulls_last(c) for c in VS.PRECEDENCE])
+    want = rows.withColumn("place", VS.F.row_number().over(first)).where("place = 1").drop("place")
+    assert rows_of_spark(VS.newest_listings(rows).select(*rows.columns)) == rows_of_spark(want)
+    assert {r.record for r in VS.newest_listings(rows).where("app > 'App 1'").collect()} == {39}
+
+
 def test_spellings_of_a_name_share_the_most_frequent_one(spark):
     names = ["Photo Editor"] * 2 + ["photo editor "] * 3 + ["Photo  Editor", "Photo Editor 2", "Fuß Tracker", "FUSS TRACKER", "ﬁx", "FIX", "fix", " \t", None, "x\x1cy", "x y"]
     got = {r.app: (r.main_app, r.n_listings, r.n_spellings) for r in VS.name_spellings(spark.createDataFrame([(n,) for n in names], "app string")).collect()}
