@@ -9,6 +9,7 @@ import pytest
 from applens.__main__ import main
 from applens.jobs import catalogue, intake
 from applens.operators import versions as VS
+from applens.schema import RAW_LISTINGS_SCHEMA
 from tests.compare import assert_same, duck, rows_of_spark
 from tests.conftest import tables
 
@@ -66,6 +67,26 @@ def test_only_listings_of_the_latest_exports_are_compared_whole(spark):
     assert {r.record for r in VS.newest_listings(rows).where("app > 'App 1'").collect()} == {39}
 
 
+def test_listings_of_exports_have_their_time_without_a_join(spark, scratch):
+    """Two made-up exports that both list app A; nothing was landed or mailed."""
+    exports = [("new.csv", "2024-02-01", b"App,Installs\nA,50+\nA,70+\n"), ("old.csv", "2024-01-01", b"Installs,App\n5+,B\n10+,A\n")]
+    spark.createDataFrame(exports, "path string, day string, content binary").selectExpr(
+        "path", "CAST(day AS timestamp) AS snapshot_at", "CAST(day AS timestamp) AS arrived_at", "content"
+    ).write.parquet(f"{scratch}/csv_drops.parquet")
+    spark.createDataFrame([], RAW_LISTINGS_SCHEMA).write.parquet(f"{scratch}/app_listings.parquet")
+    mail = "uid long, mailbox string, received_at timestamp, flags array<string>, raw binary"
+    spark.createDataFrame([], mail).write.parquet(f"{scratch}/mail_messages.parquet")
+    rows = intake.arrivals(spark, scratch, f"{scratch}/out", copies=True)
+    got = rows.where("source = 'snapshot'")
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.file, r.record, str(r.exported_at)[:10], r.app, r.installs) for r in got.collect()) == [
+        ("new.csv", 1, "2024-02-01", "A", 50), ("new.csv", 2, "2024-02-01", "A", 70),
+        ("old.csv", 1, "2024-01-01", "B", 5), ("old.csv", 2, "2024-01-01", "A", 10),
+    ]
+    newest = intake.current_catalogue(spark, scratch).collect()
+    assert {r.app: (r.file, r.record, r.installs) for r in newest} == {"A": ("new.csv", 2, 70), "B": ("old.csv", 1, 5)}
+
+
 def test_spellings_of_a_name_share_the_most_frequent_one(spark):
     names = ["Photo Editor"] * 2 + ["photo editor "] * 3 + ["Photo  Editor", "Photo Editor 2", "Fuß Tracker", "FUSS TRACKER", "ﬁx", "FIX", "fix", " \t", None, "x\x1cy", "x y"]
     got = {r.app: (r.main_app, r.n_listings, r.n_spellings) for r in VS.name_spellings(spark.createDataFrame([(n,) for n in names], "app string")).collect()}

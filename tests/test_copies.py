@@ -33,6 +33,12 @@ def test_only_lines_that_may_have_copies_are_set_apart(spark):
     assert 32 <= keys <= 40  # 30 with a copy, the one with forty, the one with another text, null keys, and chance hits
 
 
+def test_few_other_keys_are_set_apart_with_millions_of_keys(spark):
+    slots = CL.key_slots(["id"], spark.range(2_000_000))
+    assert CL.split_by_slots(spark.range(2_000_000), ["id"], slots)[0].count() == 0
+    assert CL.split_by_slots(spark.range(5_000_000, 5_200_000), ["id"], slots)[1].count() < 2_000
+
+
 def _aggregated_widths(df) -> list[int]:
     """How many columns each aggregate groups by that takes its rows straight from a scan, without a look-up of copies."""
     plan = df._jdf.queryExecution().optimizedPlan().toString()
